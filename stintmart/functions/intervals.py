@@ -28,8 +28,15 @@ def ts_literal(value: datetime | str) -> Column:
 
 
 def duration_micros(start: Column, end: Column) -> Column:
-    """``end - start`` in microseconds; NULL when either is NULL; negative when end precedes start."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+    """``end - start`` in microseconds; NULL when either is NULL; negative when end precedes start.
+
+    Subtracting two ``timestamp_ntz`` values gives a day-time interval without
+    consulting any time zone; ``timestamp_diff`` instead resolves wall-clock
+    values through the session zone, which moves a book-in that falls in a
+    daylight-saving gap by an hour.
+    """
+    seconds = (end - start).cast("interval second").cast("decimal(20,6)")
+    return (seconds * F.lit(1_000_000)).cast("bigint")
 
 
 def to_hours(micros: Column) -> Column:

@@ -29,6 +29,52 @@ FACT_COLUMNS = [
 ]
 FACILITY_KEY = ["detention_facility_code", "detention_facility", "state"]
 
+FACT_STINTS_SQL = """
+SELECT stint_id, stay_ID, unique_identifier, book_in_date_time, book_out_date_time, detention_facility_code,
+       state, bond_posted_date, bond_posted_amount, detention_release_reason
+FROM detention_stints WHERE likely_duplicate = false"""
+
+DIM_DETENTION_FACILITIES_SQL = """
+WITH s AS (SELECT *, epoch_us(book_out_date_time) - epoch_us(book_in_date_time) AS dur,
+                  year(book_in_date_time) - birth_year AS age FROM detention_stints),
+base AS (SELECT detention_facility_code, detention_facility AS detention_facility_name,
+                state AS detention_facility_state,
+                avg(CASE WHEN book_in_criminality LIKE '1%' THEN 1 ELSE 0 END) AS pct_non_criminal,
+                count(DISTINCT unique_identifier) AS total_unique_people,
+                count(DISTINCT unique_identifier) FILTER (WHERE age < 18) AS children,
+                count(DISTINCT unique_identifier) FILTER (WHERE age > 70) AS elderly_over_70,
+                avg(dur) / 86400e6 AS average_days, max(dur) / 86400e6 AS max_days,
+                min(book_in_date_time) AS earliest_book_in_time_in_data,
+                max(book_out_date_time) AS latest_book_out_time_in_data,
+                avg(CASE WHEN final_order_yes_no = 'YES' THEN 1 ELSE 0 END) AS pct_final_order_given
+         FROM s GROUP BY 1, 2, 3),
+pop AS (SELECT detention_facility_code, avg(n_detained) AS average_daily_population,
+               max(n_detained) AS max_daily_population FROM facility_population GROUP BY 1)
+SELECT base.*, pop.average_daily_population, pop.max_daily_population
+FROM base LEFT JOIN pop ON base.detention_facility_code IS NOT DISTINCT FROM pop.detention_facility_code
+ORDER BY detention_facility_state NULLS FIRST, base.detention_facility_code NULLS FIRST"""
+
+HOLD_ROOM_USAGE_SQL = """
+WITH s AS (SELECT *, epoch_us(book_out_date_time) - epoch_us(book_in_date_time) AS dur,
+                  year(book_in_date_time) - birth_year AS age FROM detention_stints
+           WHERE detention_facility_code ILIKE '%HOLD')
+SELECT detention_facility_code, detention_facility, state,
+       count(DISTINCT stint_id) AS total_times_used,
+       count(DISTINCT stint_id) FILTER (WHERE book_in_date_time < TIMESTAMP '2025-01-01') AS before_2025,
+       count(DISTINCT stint_id) FILTER (WHERE book_in_date_time >= TIMESTAMP '2025-01-01') AS since_2025,
+       count(DISTINCT unique_identifier) AS people,
+       count(DISTINCT unique_identifier) FILTER (WHERE age < 18) AS children,
+       count(DISTINCT unique_identifier) FILTER (WHERE age > 70) AS elderly,
+       count(DISTINCT stint_id) FILTER (WHERE dur >= 12 * 3600e6
+           AND book_out_date_time < TIMESTAMP '2025-06-24') AS b12,
+       count(DISTINCT stint_id) FILTER (WHERE dur >= 72 * 3600e6) AS b72,
+       count(DISTINCT stint_id) FILTER (WHERE dur >= 72 * 3600e6
+           AND book_out_date_time >= TIMESTAMP '2025-06-24') AS b72_post,
+       avg(dur) / 3600e6 AS average_hours,
+       count(DISTINCT stint_id) FILTER (WHERE dur >= 7 * 86400e6) AS d7,
+       count(DISTINCT stint_id) FILTER (WHERE dur >= 30 * 86400e6) AS d30
+FROM s GROUP BY 1, 2, 3"""
+
 
 def fact_stints(stints: DataFrame) -> DataFrame:
     """Unflagged stints (NULL flag dropped), ten columns, unreadable timestamps NULL; repeats kept."""

@@ -1,0 +1,68 @@
+"""Tables partitioned into hash buckets of a key, rewritten one bucket at a time.
+
+A change feed touches a small share of the stints. Storing a table in
+``_bucket=<pmod(xxhash64(key), n)>`` folders lets a refresh read and replace
+only the buckets that hold touched keys: the read is pruned by a semi-join on
+the partition column (dynamic partition pruning), and the write uses dynamic
+partition overwrite, so untouched buckets are never read or rewritten.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from stintmart.sources.tables import path_exists
+
+BUCKET = "_bucket"
+
+
+def bucket_of(key: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def write_bucketed(df: DataFrame, key: str, path: str, buckets: int) -> None:
+    """Write ``df`` as a bucketed table (one folder per bucket), replacing whatever is at ``path``."""
+    out = df.withColumn(BUCKET, bucket_of(F.col(key), buckets))
+    out.repartition(buckets, BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+
+
+def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path)
+
+
+def rewrite_buckets(spark: SparkSession, path: str, key: str, buckets: int, touched: DataFrame,
+                    rebuild: Callable[[DataFrame], DataFrame], staging: str,
+                    schema: StructType | None = None) -> None:
+    """Replace the buckets holding the keys in ``touched`` with ``rebuild(old rows of those buckets)``.
+
+    ``rebuild`` returns rows without the bucket column; each row goes to its
+    key's bucket, which must be one of the touched ones. The new rows are
+    written to ``staging`` first, so the table is never read and overwritten
+    by the same job. A touched bucket left without rows is overwritten with an
+    empty file. ``schema`` (without the bucket column) describes the rows when
+    the table does not exist yet; it then starts empty.
+    """
+    touched_buckets = touched.select(bucket_of(F.col(key), buckets).alias(BUCKET)).distinct()
+    if schema is not None and not path_exists(spark, path):
+        old = spark.createDataFrame([], schema)
+    else:
+        old = spark.read.parquet(path).join(touched_buckets, BUCKET, "left_semi").drop(BUCKET)
+    new = rebuild(old).withColumn(BUCKET, bucket_of(F.col(key), buckets))
+    new.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    staged = spark.read.schema(new.schema).parquet(staging)
+    (
+        staged.repartition(BUCKET)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
+    # Bounded by the bucket count, so the list of emptied buckets may be collected.
+    emptied = touched_buckets.join(staged.select(BUCKET).distinct(), BUCKET, "left_anti").collect()
+    schema = staged.drop(BUCKET).schema
+    for row in emptied:
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/{BUCKET}={row[BUCKET]}")

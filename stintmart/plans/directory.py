@@ -362,7 +362,14 @@ def current_directory_from(pages: DataFrame) -> DataFrame:
 
 
 def geocoded_directory_from(pages: DataFrame, cache: DataFrame, gazetteer: DataFrame, areas: DataFrame) -> DataFrame:
-    current = current_directory_from(pages)
+    """Pages to the geocoded current directory.
+
+    The current directory feeds both the lookup of new addresses and the final
+    join, so it is checkpointed once (to the session's checkpoint folder)
+    rather than parsing every page twice.
+    """
+    tables.work_root(pages.sparkSession)
+    current = current_directory_from(pages).checkpoint(eager=True)
     return geocoded_office_directory(current, geocode_candidates(current, cache, gazetteer), areas)
 
 

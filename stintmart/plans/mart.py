@@ -8,6 +8,7 @@ multiply the large side.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -289,7 +290,7 @@ def build_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
     audit = tables.sink_overwrite(table_audit(spark, out), f"{out}/_audit")
     for row in audit.orderBy("table_name").collect():
-        print(f"[build_mart] {row['table_name']}: {row['rows']}")
+        print(f"[build_mart] {row['table_name']}: {row['rows']}", file=sys.stderr)
     return audit
 
 

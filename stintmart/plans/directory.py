@@ -139,35 +139,46 @@ def current_office_directory(directory: DataFrame, crawls: DataFrame) -> DataFra
     )
 
 
-def geocode_candidates(directory: DataFrame, cache: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Fresh lookups of uncached addresses (priority 0) and cached coordinates (priority 1), complete only.
-
-    An address counts as cached whatever its coordinates (NULL-safe), so a
-    failed lookup is not retried; only new addresses reach the gazetteer.
-    """
+def new_addresses(directory: DataFrame, cache: DataFrame) -> DataFrame:
+    """Distinct directory addresses absent from the cache, NULL-safe (a cached failure counts as present)."""
     wanted = directory.select("address_full").distinct()
-    known = cache.select("address_full").distinct()
-    new = wanted.join(known, wanted["address_full"].eqNullSafe(known["address_full"]), "left_anti")
+    known = cache.select(F.col("address_full").alias("_known")).distinct()
+    return wanted.join(known, wanted["address_full"].eqNullSafe(known["_known"]), "left_anti")
+
+
+def geocode_lookup(addresses: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Coordinates of each address from the gazetteer (exact text); misses stay NULL."""
     gaz = gazetteer.select(
         F.col("address_full").alias("_g_address"),
         F.col("latitude").cast("double").alias("office_latitude"),
         F.col("longitude").cast("double").alias("office_longitude"),
     )
-    fresh = new.join(gaz, new["address_full"] == gaz["_g_address"], "left").select(
-        "address_full", "office_latitude", "office_longitude", F.lit(0).alias("priority")
-    )
-    cached = cache.select(
-        "address_full",
-        F.col("office_latitude").cast("double"),
-        F.col("office_longitude").cast("double"),
-        F.lit(1).alias("priority"),
+    return addresses.join(gaz, addresses["address_full"] == gaz["_g_address"], "left").select(
+        "address_full", "office_latitude", "office_longitude"
     )
-    both = fresh.unionByName(cached)
-    complete = (
-        F.col("office_latitude").isNotNull() & F.col("office_longitude").isNotNull()
-        & ~F.isnan("office_latitude") & ~F.isnan("office_longitude")
-    )
-    return both.where(complete)
+
+
+def filter_complete_coords(df: DataFrame) -> DataFrame:
+    """Rows with both coordinates present and not NaN."""
+    lat, lon = F.col("office_latitude"), F.col("office_longitude")
+    return df.where(lat.isNotNull() & lon.isNotNull() & ~F.isnan(lat) & ~F.isnan(lon))
+
+
+def union_fresh_cached(fresh: DataFrame, cache: DataFrame) -> DataFrame:
+    """Fresh lookups (priority 0) ahead of cached coordinates (priority 1); either may be empty."""
+    cols = ["address_full", F.col("office_latitude").cast("double"), F.col("office_longitude").cast("double")]
+    return fresh.select(*cols, F.lit(0).alias("priority")).unionByName(
+        cache.select(*cols, F.lit(1).alias("priority")))
+
+
+def geocode_candidates(directory: DataFrame, cache: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Fresh lookups of uncached addresses and cached coordinates, complete ones only, with priority.
+
+    Only addresses new to the cache reach the gazetteer; a failed lookup in
+    the cache is not retried.
+    """
+    fresh = geocode_lookup(new_addresses(directory, cache), gazetteer)
+    return filter_complete_coords(union_fresh_cached(fresh, cache))
 
 
 def refresh_geocode_cache(directory: DataFrame, cache: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -194,36 +205,52 @@ def area_name(policy: Policy = DEFAULT_POLICY):
     )
 
 
-def geocoded_office_directory(current: DataFrame, candidates: DataFrame, areas: DataFrame) -> DataFrame:
-    """Current offices with one coordinate pair per address, the area polygon and a point."""
+def join_geocodes(offices: DataFrame, candidates: DataFrame) -> DataFrame:
+    """One coordinate pair per address (fresh first, then smallest latitude, longitude), joined NULL-safe."""
     pick = F.min(F.struct("priority", "office_latitude", "office_longitude")).alias("c")
     coords = candidates.groupBy(F.col("address_full").alias("_c_address")).agg(pick).select(
         "_c_address",
         F.col("c.office_latitude").alias("office_latitude"),
         F.col("c.office_longitude").alias("office_longitude"),
     )
-    located = current.join(coords, current["address_full"].eqNullSafe(coords["_c_address"]), "left").drop(
-        "_c_address"
-    )
+    joined = offices.join(coords, offices["address_full"].eqNullSafe(coords["_c_address"]), "left")
+    return joined.drop("_c_address")
+
+
+def join_area_polygons(offices: DataFrame, areas: DataFrame, name: str = "_area") -> DataFrame:
+    """Attach each office's area polygon as ``geometry_aor``, by area name; the key is not kept."""
     aor = areas.select(
         F.col("area_of_responsibility_name").alias("_area_name"),
         F.col("geometry").alias("geometry_aor"),
     )
-    named = located.withColumn("_area", area_name())
-    joined = named.join(aor, named["_area"] == aor["_area_name"], "left")
-    point = F.when(
-        F.col("office_latitude").isNotNull() & F.col("office_longitude").isNotNull(),
-        F.struct(
-            F.col("office_longitude").alias("lon"),
-            F.col("office_latitude").alias("lat"),
-            F.lit(4326).alias("srid"),
-        ),
+    return offices.join(aor, offices[name] == aor["_area_name"], "left").drop("_area_name", name)
+
+
+def make_point(lon: str = "office_longitude", lat: str = "office_latitude", srid: int = 4326):
+    """Point (lon, lat, srid) when both coordinates are present, else NULL."""
+    return F.when(
+        F.col(lat).isNotNull() & F.col(lon).isNotNull(),
+        F.struct(F.col(lon).alias("lon"), F.col(lat).alias("lat"), F.lit(srid).alias("srid")),
     )
+
+
+def geocoded_office_directory(current: DataFrame, candidates: DataFrame, areas: DataFrame) -> DataFrame:
+    """Current offices with one coordinate pair per address, the area polygon and a point."""
+    located = join_geocodes(current, candidates).withColumn("_area", area_name())
+    joined = join_area_polygons(located, areas)
     return joined.select(
-        *DIRECTORY_COLUMNS, "office_latitude", "office_longitude", "geometry_aor", point.alias("geometry_office")
+        *DIRECTORY_COLUMNS, "office_latitude", "office_longitude", "geometry_aor",
+        make_point().alias("geometry_office"),
     )
 
 
+def scan_geo_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """A previous geocoded snapshot as a cache (address and coordinates); no snapshot gives an empty cache."""
+    if tables.is_complete(spark, path):
+        return spark.read.parquet(path).select("address_full", "office_latitude", "office_longitude")
+    return spark.createDataFrame([], "address_full string, office_latitude double, office_longitude double")
+
+
 def office_id(policy: Policy = DEFAULT_POLICY):
     """Name-based office id of name, city and state (NULL parts written ``nan``)."""
     return ids.uuid5_composite(policy.office_namespace, F.col("office_name"), F.col("city"), F.col("state"))

@@ -1,0 +1,150 @@
+"""A folder of spreadsheet workbooks (.xlsx) as one table.
+
+Each file is read with Spark's ``binaryFile`` source and decoded on an
+executor inside ``mapInArrow``: the workbook is a zip of XML parts, so the
+standard library's ``zipfile`` and ``xml.etree.ElementTree.iterparse`` are
+enough. The first worksheet is read, its first row is the header, and cells
+are converted to the declared schema (shared and inline strings, booleans,
+numbers, serial dates in the 1900 or 1904 system). Files decode in parallel;
+a single file cannot be split, so scale comes from the number of files.
+"""
+
+from __future__ import annotations
+
+import io
+import re
+import sys
+import zipfile
+from datetime import datetime, timedelta
+from xml.etree import ElementTree as ET
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
+PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+EPOCH_1900 = datetime(1899, 12, 30)
+EPOCH_1904 = datetime(1904, 1, 1)
+
+
+def _column_index(ref: str) -> int:
+    letters = re.match(r"[A-Z]+", ref).group(0)
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def _first_sheet(zf: zipfile.ZipFile) -> tuple[str, bool]:
+    wb = ET.fromstring(zf.read("xl/workbook.xml"))
+    pr = wb.find(f"{MAIN}workbookPr")
+    date1904 = pr is not None and pr.get("date1904") in ("1", "true")
+    sheet = wb.find(f"{MAIN}sheets/{MAIN}sheet")
+    rid = sheet.get(f"{REL}id")
+    rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
+    target = next(r.get("Target") for r in rels.iter(f"{PKG_REL}Relationship") if r.get("Id") == rid)
+    target = target.lstrip("/")
+    return (target if target.startswith("xl/") else f"xl/{target}"), date1904
+
+
+def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
+    if "xl/sharedStrings.xml" not in zf.namelist():
+        return []
+    out = []
+    for _, el in ET.iterparse(io.BytesIO(zf.read("xl/sharedStrings.xml"))):
+        if el.tag == f"{MAIN}si":
+            out.append("".join(t.text or "" for t in el.iter(f"{MAIN}t")))
+            el.clear()
+    return out
+
+
+def read_rows(content: bytes) -> tuple[list[list], bool]:
+    """All rows of the first sheet as lists of raw cell values (str, float, bool or None)."""
+    zf = zipfile.ZipFile(io.BytesIO(content))
+    sheet, date1904 = _first_sheet(zf)
+    strings = _shared_strings(zf)
+    rows = []
+    for _, el in ET.iterparse(io.BytesIO(zf.read(sheet))):
+        if el.tag != f"{MAIN}row":
+            continue
+        cells: dict[int, object] = {}
+        for c in el.iter(f"{MAIN}c"):
+            kind = c.get("t", "n")
+            v = c.find(f"{MAIN}v")
+            if kind == "inlineStr":
+                value = "".join(t.text or "" for t in c.iter(f"{MAIN}t"))
+            elif v is None or v.text is None:
+                value = None
+            elif kind == "s":
+                value = strings[int(v.text)]
+            elif kind == "b":
+                value = v.text == "1"
+            elif kind in ("str", "e"):
+                value = v.text
+            else:
+                value = float(v.text)
+            cells[_column_index(c.get("r"))] = value
+        width = max(cells) + 1 if cells else 0
+        rows.append([cells.get(i) for i in range(width)])
+        el.clear()
+    return rows, date1904
+
+
+def _convert(value, dtype: T.DataType, date1904: bool):
+    if value is None or value == "":
+        return None
+    if isinstance(dtype, T.StringType):
+        if isinstance(value, float):
+            return str(int(value)) if value.is_integer() else repr(value)
+        return str(value)
+    if isinstance(dtype, (T.LongType, T.IntegerType)):
+        return int(float(value))
+    if isinstance(dtype, T.DoubleType):
+        return float(value)
+    if isinstance(dtype, T.BooleanType):
+        return value if isinstance(value, bool) else str(value).strip().lower() in ("1", "true", "yes")
+    if isinstance(dtype, (T.TimestampNTZType, T.DateType)):
+        if isinstance(value, str):
+            parsed = datetime.fromisoformat(value)
+        else:
+            base = EPOCH_1904 if date1904 else EPOCH_1900
+            # Serial times are fractions of a day; round to the millisecond so 12:00 stays 12:00.
+            parsed = base + timedelta(milliseconds=round(float(value) * 86_400_000))
+        return parsed.date() if isinstance(dtype, T.DateType) else parsed
+    raise TypeError(f"unsupported column type {dtype}")
+
+
+def scan_workbooks(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows of the first sheet of every workbook under ``path`` (a folder or glob), typed by ``schema``.
+
+    Header names are matched to the schema ignoring case; schema columns
+    missing from a workbook are NULL, extra workbook columns are ignored.
+    """
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path).select("content")
+    arrow_schema = to_arrow_schema(schema)
+    fields = list(schema.fields)
+
+    def decode(batches):
+        for batch in batches:
+            out = {f.name: [] for f in fields}
+            for content in batch.column("content").to_pylist():
+                rows, date1904 = read_rows(content)
+                if not rows:
+                    continue
+                header = [str(h).strip().lower() if h is not None else None for h in rows[0]]
+                where = {f.name: (header.index(f.name.lower()) if f.name.lower() in header else None) for f in fields}
+                for row in rows[1:]:
+                    for f in fields:
+                        i = where[f.name]
+                        value = row[i] if i is not None and i < len(row) else None
+                        out[f.name].append(_convert(value, f.dataType, date1904))
+            yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+
+    return files.mapInArrow(decode, schema)

@@ -1,0 +1,77 @@
+"""Workbooks written from a table read back as the same rows (shared and inline strings, both date systems)."""
+
+from __future__ import annotations
+
+import zipfile
+from datetime import datetime, timedelta
+from xml.sax.saxutils import escape
+
+from stintmart.sources import tables
+from stintmart.sources.workbooks import scan_workbooks
+from tests.conftest import normalise
+
+COLS = ["apprehension_date", "apprehension_state", "unique_identifier", "birth_year"]
+
+
+def _col(i: int) -> str:
+    s = ""
+    i += 1
+    while i:
+        i, r = divmod(i - 1, 26)
+        s = chr(65 + r) + s
+    return s
+
+
+def write_xlsx(path, header, rows, date1904=False, inline=False):
+    """A minimal workbook: one sheet, first row the header."""
+    strings, index = [], {}
+
+    def cell(ref, v):
+        if v is None:
+            return ""
+        if isinstance(v, datetime):
+            base = datetime(1904, 1, 1) if date1904 else datetime(1899, 12, 30)
+            serial = (v - base) / timedelta(days=1)
+            return f'<c r="{ref}" s="1"><v>{serial!r}</v></c>'
+        if isinstance(v, (int, float)):
+            return f'<c r="{ref}"><v>{v}</v></c>'
+        if inline:
+            return f'<c r="{ref}" t="inlineStr"><is><t>{escape(v)}</t></is></c>'
+        if v not in index:
+            index[v] = len(strings)
+            strings.append(v)
+        return f'<c r="{ref}" t="s"><v>{index[v]}</v></c>'
+
+    body = []
+    for r, row in enumerate([header] + rows, start=1):
+        body.append(f'<row r="{r}">' + "".join(cell(f"{_col(i)}{r}", v) for i, v in enumerate(row)) + "</row>")
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    rns = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("[Content_Types].xml", "<Types/>")
+        z.writestr("xl/workbook.xml",
+                   f'<workbook {ns} {rns}><workbookPr date1904="{1 if date1904 else 0}"/>'
+                   '<sheets><sheet name="data" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels",
+                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                   '<Relationship Id="rId1" Type="worksheet" Target="worksheets/sheet1.xml"/></Relationships>')
+        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet {ns}><sheetData>{"".join(body)}</sheetData></worksheet>')
+        z.writestr("xl/sharedStrings.xml",
+                   f'<sst {ns}>' + "".join(f"<si><t>{escape(s)}</t></si>" for s in strings) + "</sst>")
+
+
+def test_workbooks_round_trip(spark, sf001, tmp_path):
+    src = tables.read_table(spark, sf001, "arrests").select(*COLS)
+    rows = [tuple(r) for r in src.collect()]
+    # Millisecond precision is what a serial date keeps.
+    rows = [(r[0].replace(microsecond=(r[0].microsecond // 1000) * 1000) if r[0] else None,) + r[1:] for r in rows]
+    parts = [rows[i::3] for i in range(3)]
+    write_xlsx(tmp_path / "a.xlsx", COLS, [list(r) for r in parts[0]])
+    write_xlsx(tmp_path / "b.xlsx", COLS, [list(r) for r in parts[1]], date1904=True)
+    write_xlsx(tmp_path / "c.xlsx", COLS, [list(r) for r in parts[2]], inline=True)
+    (tmp_path / "notes.txt").write_text("not a workbook")
+    schema = tables.ARREST_SCHEMA
+    got = scan_workbooks(spark, str(tmp_path), schema)
+    assert got.columns == schema.names
+    back = [tuple(r[c] for c in COLS) for r in got.collect()]
+    assert normalise(back) == normalise(rows)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -202,21 +203,30 @@ def ingest_manifest(spark: SparkSession, manifest: Sequence[tuple[str, str]], ou
     written table.
     """
     schemas = dict(tables.DECLARED_SCHEMAS if schemas is None else schemas)
-    report = []
-    for source, table in manifest:
+
+    def land(source: str, table: str):
         try:
             df = spark.read.parquet(source)
             dataset = source.rstrip("/").rsplit("/", 1)[-1].removesuffix(".parquet")
             if dataset in schemas:
                 df = tables.conform(df, schemas[dataset])
             written = tables.sink_overwrite(df, f"{out_dir}/{table}")
-            report.append((table, written.count(), None))
+            return (table, written.count(), None)
         except Exception as exc:  # a broken dataset is reported, not fatal
-            report.append((table, None, f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"))
+            return (table, None, f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}")
+
+    # Entries are independent, so their jobs run side by side.
+    report = in_parallel([lambda src=src, dst=dst: land(src, dst) for src, dst in manifest])
     schema = "table_name string, rows bigint, error string"
     return spark.createDataFrame(report, schema)
 
 
+def in_parallel(tasks, workers: int = 4) -> list:
+    """Run independent Spark jobs from a few driver threads; results in task order."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return list(pool.map(lambda task: task(), tasks))
+
+
 MART_TABLES = (
     "raw_arrests", "raw_detention_stints", "raw_facility_population",
     "ref_offense_codes", "ref_holdroom_research", "ref_holdroom_office_xwalk",
@@ -274,19 +284,28 @@ def build_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     def read(name: str) -> DataFrame:
         return tables.read_table(spark, data_dir, name)
 
-    tables.sink_overwrite(read("offense_codes"), f"{out}/ref_offense_codes")
-    research_ref = tables.sink_overwrite(load_holdroom_research(read("holdroom_research"), policy),
-                                         f"{out}/ref_holdroom_research")
-    xwalk = tables.sink_overwrite(read("holdroom_office_xwalk"), f"{out}/ref_holdroom_office_xwalk")
-    geocoded = d.geocoded_directory_from(read("office_pages"), read("geocode_cache"), read("gazetteer"),
-                                         read("aor_areas"))
-    offices = tables.sink_overwrite(d.dim_ice_offices(geocoded, policy), f"{out}/dim_ice_offices")
+    def offices() -> DataFrame:
+        geocoded = d.geocoded_directory_from(read("office_pages"), read("geocode_cache"), read("gazetteer"),
+                                             read("aor_areas"))
+        return tables.sink_overwrite(d.dim_ice_offices(geocoded, policy), f"{out}/dim_ice_offices")
+
+    # Lookups and offices are independent of each other: write them side by side.
+    _, research_ref, xwalk, office_dim = in_parallel([
+        lambda: tables.sink_overwrite(read("offense_codes"), f"{out}/ref_offense_codes"),
+        lambda: tables.sink_overwrite(load_holdroom_research(read("holdroom_research"), policy),
+                                      f"{out}/ref_holdroom_research"),
+        lambda: tables.sink_overwrite(read("holdroom_office_xwalk"), f"{out}/ref_holdroom_office_xwalk"),
+        offices,
+    ])
 
     stints = raw("raw_detention_stints")
-    tables.sink_overwrite(fact_stints(stints), f"{out}/fact_stints")
-    tables.sink_overwrite(dim_detention_facilities(stints, raw("raw_facility_population"), policy),
-                          f"{out}/dim_detention_facilities")
-    tables.sink_overwrite(dim_hold_rooms(stints, research_ref, xwalk, offices, policy), f"{out}/dim_hold_rooms")
+    in_parallel([
+        lambda: tables.sink_overwrite(fact_stints(stints), f"{out}/fact_stints"),
+        lambda: tables.sink_overwrite(dim_detention_facilities(stints, raw("raw_facility_population"), policy),
+                                      f"{out}/dim_detention_facilities"),
+        lambda: tables.sink_overwrite(dim_hold_rooms(stints, research_ref, xwalk, office_dim, policy),
+                                      f"{out}/dim_hold_rooms"),
+    ])
 
     audit = tables.sink_overwrite(table_audit(spark, out), f"{out}/_audit")
     for row in audit.orderBy("table_name").collect():

@@ -1,7 +1,9 @@
 """Head counts reconstructed from stint intervals, and per-person custody time.
 
-All figures count distinct stints, so rows of one stint that overlap are first
-merged into islands per (code, stint) or per person. The daily series is a
+All figures are distinct counts, extremes or unions of intervals, which exact
+copies of a row cannot change, so these jobs dedupe only the narrow
+projections they use instead of shuffling whole rows. Rows of one stint that
+overlap are merged into islands per (code, stint). The daily series is a
 running sum of +1/-1 day deltas per code over a grid bounded by the calendar;
 the instant-level peak uses ``operators.running``, which stays balanced when a
 single facility holds a large share of all stints.
@@ -72,7 +74,7 @@ def _day(d: str) -> int:
 def daily_occupancy(stints: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per code and day of the series: stints in custody at midnight, booked in, booked out."""
     first, last = _day(policy.series_start), _day(policy.series_end)
-    u = m.unique_stints(stints).where(F.col(m.CODE).isNotNull())
+    u = m.filter_not_duplicate(stints).where(F.col(m.CODE).isNotNull())
     bin_, bout = F.col(m.BOOK_IN), F.col(m.BOOK_OUT)
     in_day = F.unix_date(F.to_date(bin_))
     out_day = F.unix_date(F.to_date(bout))
@@ -158,7 +160,7 @@ FAR_FUTURE = "9999-12-31 00:00:00"
 
 def peak_occupancy(stints: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per code: the most stints held at one instant (half-open intervals) and when it was first reached."""
-    u = m.unique_stints(stints).where(F.col(m.CODE).isNotNull())
+    u = m.filter_not_duplicate(stints).where(F.col(m.CODE).isNotNull())
     codes = u.select(m.CODE).distinct()
     far = epoch_micros(iv.ts_literal(FAR_FUTURE))
     spans = u.where(F.col(m.BOOK_OUT).isNull() | (F.col(m.BOOK_OUT) > F.col(m.BOOK_IN))).select(
@@ -206,7 +208,7 @@ def person_custody_days(stints: DataFrame, policy: Policy = DEFAULT_POLICY) -> D
     each that lies beyond every earlier interval's end, using a running maximum
     of ends (``operators.running``).
     """
-    u = m.unique_stints(stints).where(F.col(m.PERSON).isNotNull())
+    u = m.filter_not_duplicate(stints).where(F.col(m.PERSON).isNotNull())
     base = u.groupBy(m.PERSON).agg(
         F.count_distinct(m.STINT).alias("stints"),
         m.count_distinct_where(m.STINT, f"`{m.BOOK_OUT}` IS NULL").alias("open_stints"),
@@ -245,7 +247,7 @@ def overlapping_person_stints(stints: DataFrame, bucket_days: int = 30, policy:
     touch, so a person's stints far apart in time are never paired; a pair
     found in several shared buckets is reduced to one row.
     """
-    u = m.unique_stints(stints).where(F.col(m.PERSON).isNotNull() & (F.col(m.BOOK_OUT) > F.col(m.BOOK_IN)))
+    u = m.filter_not_duplicate(stints).where(F.col(m.PERSON).isNotNull() & (F.col(m.BOOK_OUT) > F.col(m.BOOK_IN)))
     width = bucket_days * MICROS_PER_DAY
     spans = u.select(
         m.PERSON, m.STINT, epoch_micros(F.col(m.BOOK_IN)).alias("a"), epoch_micros(F.col(m.BOOK_OUT)).alias("b")

@@ -53,8 +53,12 @@ FROM o GROUP BY 1"""
 
 
 def stay_summaries(stints: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """One row per stay: person, stints, facilities, span, open flag, first and last facility, hold-room use."""
-    u = m.unique_stints(stints)
+    """One row per stay: person, stints, facilities, span, open flag, first and last facility, hold-room use.
+
+    Every figure is a distinct count, an extreme or a flag, so exact copies
+    need no removal.
+    """
+    u = m.filter_not_duplicate(stints)
     is_open = F.max(F.col(m.BOOK_OUT).isNull())
     return u.groupBy(STAY).agg(
         F.min(m.PERSON).alias("unique_identifier"),
@@ -163,7 +167,7 @@ def person_arrest_to_booking(arrests: DataFrame, stints: DataFrame) -> DataFrame
     times arrests sort first, so a booking at the very instant counts. The
     first following booking is the minimum over the rows after each arrest.
     """
-    u = m.unique_stints(stints).where(F.col(m.PERSON).isNotNull())
+    u = m.filter_not_duplicate(stints).where(F.col(m.PERSON).isNotNull())
     bookings = u.groupBy(m.PERSON, F.col(m.BOOK_IN).alias("t")).agg(
         F.min(m.STINT).alias("stint_id"), F.min(m.CODE).alias("code")
     ).select(m.PERSON, "t", F.lit(1).alias("kind"), F.struct("t", "stint_id", "code").alias("booking"))

@@ -126,7 +126,11 @@ def running_aggregate(df: DataFrame, group_cols: Sequence[str], order_cols: Sequ
 
     local = staged.mapInArrow(scan, out_schema)
     agg = F.sum if how == "sum" else F.max
-    totals = staged.groupBy("_pid", *group).agg(agg(F.col(value_col)).alias("_total"))
+    # Totals come from the scanned rows, not from ``staged``: a later filter can
+    # be pushed below a repartition but never through the Python scan, so this
+    # keeps both branches on the same range partitioning (and lets Spark reuse
+    # its shuffle).
+    totals = local.groupBy("_pid", *group).agg(agg(F.col(value_col)).alias("_total"))
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     carries = (
         totals.withColumn("_carry", agg(F.col("_total")).over(before))

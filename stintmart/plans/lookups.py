@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stintmart.functions import text as tx
 from stintmart.operators import metrics as m
 from stintmart.plans import directory as d
+from stintmart.policy import DEFAULT_POLICY, Policy
 from stintmart.sources import tables
 
 XCODE = "holdroom_detention_facility_code"
@@ -64,3 +65,40 @@ def run_research_office_address_conflicts(spark: SparkSession, data_dir: str) ->
     return research_office_address_conflicts(tables.read_table(spark, data_dir, "holdroom_research"),
                                              tables.read_table(spark, data_dir, "holdroom_office_xwalk"),
                                              _offices(spark, data_dir))
+
+
+def hold_room_breaches_by_office(stints: DataFrame, xwalk: DataFrame, offices: DataFrame,
+                                 policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Closed hold-room stints and time-limit breaches per matched office and book-out month.
+
+    A hold room counts for every office of the dimension that its crosswalk
+    rows name. Stints are first reduced to one row per (code, month, stint)
+    with their breach flags, then joined to the crosswalk (small, bounded by
+    the lookups), then counted distinct per office, so a stint is counted once
+    per office even when two of the office's hold rooms list it.
+    """
+    hold = m.with_stint_measures(m.filter_code_suffix(m.filter_not_duplicate(stints), policy), policy)
+    per_stint = hold.where(F.col(m.BOOK_OUT).isNotNull()).groupBy(
+        m.CODE, F.trunc(F.to_date(m.BOOK_OUT), "month").alias("month"), m.STINT
+    ).agg(
+        F.max("over_12h").alias("over_12h"),
+        F.max("over_72h").alias("over_72h"),
+        F.max(F.col("over_72h") & F.col("out_since_waiver")).alias("over_72h_post"),
+    )
+    links = xwalk.select(F.col(XCODE).alias(m.CODE), "office_id").distinct().join(
+        offices.select("office_id", "office_name", "city", "state").distinct(), "office_id")
+    cd = m.count_distinct_where
+    out = per_stint.join(links, m.CODE).groupBy("office_id", "office_name", "city", "state", "month").agg(
+        F.count_distinct(m.CODE).alias("hold_rooms"),
+        F.count_distinct(m.STINT).alias("closed_stints"),
+        cd(m.STINT, "over_12h").alias("over_12_hours"),
+        cd(m.STINT, "over_72h").alias("over_72_hours"),
+        cd(m.STINT, "over_72h_post").alias("over_72_hours_post_waiver"),
+    )
+    return out.withColumn("share_over_12_hours", F.col("over_12_hours") / F.col("closed_stints"))
+
+
+def run_hold_room_breaches_by_office(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hold_room_breaches_by_office(tables.read_table(spark, data_dir, "detention_stints"),
+                                        tables.read_table(spark, data_dir, "holdroom_office_xwalk"),
+                                        _offices(spark, data_dir))

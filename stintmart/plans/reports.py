@@ -280,7 +280,7 @@ def arrests_monthly_by_state(arrests: DataFrame, policy: Policy = DEFAULT_POLICY
     return arrests.groupBy(iv.month_start(F.col("apprehension_date")).alias("month"), "apprehension_state").agg(
         F.count(F.lit(1)).alias("arrests"),
         m.unique_people().alias("people"),
-        F.count_if(F.col("apprehension_criminality").startswith(policy.non_criminal_prefix)).alias(
+        F.count_if(F.col("apprehension_criminality").startswith(policy.prior_conviction_prefix)).alias(
             "with_prior_conviction"
         ),
     )

@@ -33,6 +33,8 @@ class Policy:
     # Criminality values starting with this prefix count as non-criminal. The
     # meaning of the code is not documented by the publisher; it is a parameter.
     non_criminal_prefix: str = "1"
+    # Arrest criminality values starting with this prefix count as a prior conviction.
+    prior_conviction_prefix: str = "1"
     # Exact (case-sensitive) value of final_order_yes_no that counts as an order.
     final_order_value: str = "YES"
     # Provenance labels of a hold room's location.

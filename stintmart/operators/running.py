@@ -42,8 +42,24 @@ def _segment_starts(arrays: list[np.ndarray], carry_key: tuple | None) -> np.nda
     return new
 
 
+def _scan_sum(values: np.ndarray, starts: np.ndarray, exclusive: bool, carry):
+    """Segmented running sum without a Python loop: cumulative sum minus the sum before each segment."""
+    cs = np.cumsum(values)
+    before = np.concatenate([np.zeros(1, dtype=values.dtype), cs])
+    seg = np.cumsum(starts)
+    first_rows = np.flatnonzero(starts)
+    seg_start = np.where(seg == 0, 0, first_rows[np.maximum(seg - 1, 0)] if len(first_rows) else 0)
+    inc = cs - before[seg_start]
+    if carry is not None and not starts[0]:
+        inc = inc + np.where(seg == 0, carry, 0).astype(values.dtype)
+    out = inc - values if exclusive else inc
+    return out, np.ones(len(values), dtype=bool), inc[-1]
+
+
 def _scan(values: np.ndarray, starts: np.ndarray, how: str, exclusive: bool, carry):
     """Segmented running sum or max; ``carry`` continues the first segment when it is not a new group."""
+    if how == "sum":
+        return _scan_sum(values, starts, exclusive, carry)
     n = len(values)
     out = np.empty(n, dtype=values.dtype)
     valid = np.ones(n, dtype=bool)
@@ -55,29 +71,18 @@ def _scan(values: np.ndarray, starts: np.ndarray, how: str, exclusive: bool, car
         lo, hi = bounds[i], bounds[i + 1]
         seg = values[lo:hi]
         prior = carry if (i == 0 and not starts[0]) else None
-        if how == "sum":
-            inc = np.cumsum(seg)
-            if prior is not None:
-                inc = inc + prior
-            if exclusive:
-                out[lo:hi] = inc - seg
-                if prior is None:
-                    valid[lo] = True
+        inc = np.maximum.accumulate(seg)
+        if prior is not None:
+            inc = np.maximum(inc, prior)
+        if exclusive:
+            out[lo + 1:hi] = inc[:-1]
+            if prior is None:
+                valid[lo] = False
+                out[lo] = 0
             else:
-                out[lo:hi] = inc
+                out[lo] = prior
         else:
-            inc = np.maximum.accumulate(seg)
-            if prior is not None:
-                inc = np.maximum(inc, prior)
-            if exclusive:
-                out[lo + 1:hi] = inc[:-1]
-                if prior is None:
-                    valid[lo] = False
-                    out[lo] = 0
-                else:
-                    out[lo] = prior
-            else:
-                out[lo:hi] = inc
+            out[lo:hi] = inc
         last = inc[-1]
     return out, valid, last
 

@@ -39,6 +39,16 @@ def duration_micros(start: Column, end: Column) -> Column:
     return (seconds * F.lit(1_000_000)).cast("bigint")
 
 
+def epoch() -> Column:
+    """1970-01-01 00:00 as a wall-clock timestamp."""
+    return ts_literal("1970-01-01 00:00:00")
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock timestamp, without any time zone."""
+    return duration_micros(epoch(), ts)
+
+
 def to_hours(micros: Column) -> Column:
     return micros / F.lit(float(MICROS_PER_HOUR))
 

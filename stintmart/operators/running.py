@@ -18,6 +18,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -160,3 +161,83 @@ def group_rank(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[st
     """1-based position of each row within its group in ``order_cols`` order (ties in arbitrary order)."""
     ones = df.withColumn("_one", F.lit(1).cast("bigint"))
     return running_aggregate(ones, group_cols, order_cols, "_one", out_col, "sum", False, partitions).drop("_one")
+
+
+def _same_group(cur: pa.RecordBatch, nxt: pa.RecordBatch, group: list[str]) -> pa.Array:
+    """Row-wise: ``cur`` and ``nxt`` agree on every group column, NULL equal to NULL."""
+    same = pa.array(np.ones(cur.num_rows, dtype=bool))
+    for g in group:
+        a, b = cur.column(g), nxt.column(g)
+        eq = pc.or_(pc.fill_null(pc.equal(a, b), False), pc.and_(pc.is_null(a), pc.is_null(b)))
+        same = pc.and_(same, eq)
+    return same
+
+
+def group_lead(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], leads: dict[str, str],
+               partitions: int | None = None) -> DataFrame:
+    """Add, for each ``value: out`` in ``leads``, the value of the next row of the same group in order.
+
+    The same result as ``lead(value) OVER (PARTITION BY group ORDER BY order)``
+    (NULL on a group's last row), but a hot group is range-partitioned over
+    many tasks instead of one. Each sorted partition is scanned once; only a
+    partition's last row needs the first row of the next non-empty partition,
+    and that table has at most one row per partition, so it is broadcast.
+    Rows tied on (group, order) are taken in an arbitrary order.
+    """
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*group_cols, *order_cols]
+    group = list(group_cols)
+    values = list(leads)
+    staged = (
+        df.repartitionByRange(n_parts, *[F.col(k) for k in keys])
+        .sortWithinPartitions(*keys)
+        .withColumn("_pid", F.spark_partition_id())
+    )
+    lead_fields = [T.StructField(leads[v], staged.schema[v].dataType) for v in values]
+    flag_fields = [T.StructField("_head", T.BooleanType()), T.StructField("_tail", T.BooleanType())]
+    out_schema = T.StructType(staged.schema.fields + lead_fields + flag_fields)
+    names = [f.name for f in out_schema.fields]
+
+    def scan(batches):
+        held = None
+        first = True
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            rows = batch if held is None else pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
+            n = rows.num_rows
+            if n > 1:
+                cur, nxt = rows.slice(0, n - 1), rows.slice(1, n - 1)
+                same = _same_group(cur, nxt, group)
+                led = [pc.if_else(same, nxt.column(v), pa.nulls(n - 1, nxt.column(v).type)) for v in values]
+                head = np.zeros(n - 1, dtype=bool)
+                head[0] = first
+                first = False
+                flags = [pa.array(head), pa.array(np.zeros(n - 1, dtype=bool))]
+                yield pa.RecordBatch.from_arrays(list(cur.columns) + led + flags, names=names)
+            held = rows.slice(n - 1, 1)
+        if held is not None:
+            led = [pa.nulls(1, held.column(v).type) for v in values]
+            flags = [pa.array([first]), pa.array([True])]
+            yield pa.RecordBatch.from_arrays(list(held.columns) + led + flags, names=names)
+
+    local = staged.mapInArrow(scan, out_schema)
+    # The first row of each non-empty partition, linked to the partition before it
+    # (empty partitions are skipped). Taken from the scanned rows so that both
+    # branches share one range partitioning.
+    heads = local.where("_head").select(
+        F.col("_pid").alias("_h_pid"), *[F.col(g).alias(f"_h_{g}") for g in group],
+        *[F.col(v).alias(f"_h_{v}") for v in values],
+    )
+    links = heads.withColumn("_t_pid", F.lag("_h_pid").over(Window.orderBy("_h_pid"))).where(
+        F.col("_t_pid").isNotNull())
+    cond = reduce(
+        lambda a, b: a & b,
+        [F.col("_tail"), F.col("_pid") == F.col("_t_pid")] + [F.col(g).eqNullSafe(F.col(f"_h_{g}")) for g in group],
+    )
+    joined = local.join(F.broadcast(links), cond, "left")
+    filled = [F.when(F.col("_t_pid").isNotNull(), F.col(f"_h_{v}")).otherwise(F.col(leads[v])).alias(leads[v])
+              for v in values]
+    keep = [F.col(f"`{c}`") for c in df.columns]
+    return joined.select(*keep, *filled)

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stintmart.functions import intervals as iv
@@ -23,15 +23,6 @@ from stintmart.policy import DEFAULT_POLICY, MICROS_PER_DAY, Policy
 from stintmart.sources import tables
 
 
-def epoch() -> Column:
-    return iv.ts_literal("1970-01-01 00:00:00")
-
-
-def epoch_micros(ts: Column) -> Column:
-    """Microseconds from 1970-01-01 00:00 to a wall-clock timestamp, without any time zone."""
-    return iv.duration_micros(epoch(), ts)
-
-
 def merge_islands(df: DataFrame, keys: list[str], start: str, end: str) -> DataFrame:
     """Union overlapping ``[start, end]`` ranges per key into islands (``start``, ``end``).
 
@@ -162,11 +153,11 @@ def peak_occupancy(stints: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
     """Per code: the most stints held at one instant (half-open intervals) and when it was first reached."""
     u = m.filter_not_duplicate(stints).where(F.col(m.CODE).isNotNull())
     codes = u.select(m.CODE).distinct()
-    far = epoch_micros(iv.ts_literal(FAR_FUTURE))
+    far = iv.epoch_micros(iv.ts_literal(FAR_FUTURE))
     spans = u.where(F.col(m.BOOK_OUT).isNull() | (F.col(m.BOOK_OUT) > F.col(m.BOOK_IN))).select(
         m.CODE, m.STINT,
-        epoch_micros(F.col(m.BOOK_IN)).alias("a"),
-        F.coalesce(epoch_micros(F.col(m.BOOK_OUT)), far).alias("b"),
+        iv.epoch_micros(F.col(m.BOOK_IN)).alias("a"),
+        F.coalesce(iv.epoch_micros(F.col(m.BOOK_OUT)), far).alias("b"),
     )
     # Overlapping rows of one stint count once; touching ones ([a, b) then [b, c)) never overlap.
     islands = merge_islands(spans.distinct(), [m.CODE, m.STINT], "a", "b")
@@ -181,7 +172,7 @@ def peak_occupancy(stints: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
     return codes.join(first, m.CODE, "left").select(
         m.CODE,
         F.coalesce("peak", F.lit(0)).cast("bigint").alias("peak"),
-        (epoch() + F.make_dt_interval(secs=F.col("t") / F.lit(1_000_000))).alias("peak_at"),
+        (iv.epoch() + F.make_dt_interval(secs=F.col("t") / F.lit(1_000_000))).alias("peak_at"),
     )
 
 
@@ -216,7 +207,7 @@ def person_custody_days(stints: DataFrame, policy: Policy = DEFAULT_POLICY) -> D
         F.max(m.BOOK_OUT).alias("last_book_out"),
     )
     spans = u.where(F.col(m.BOOK_OUT) > F.col(m.BOOK_IN)).select(
-        m.PERSON, epoch_micros(F.col(m.BOOK_IN)).alias("a"), epoch_micros(F.col(m.BOOK_OUT)).alias("b")
+        m.PERSON, iv.epoch_micros(F.col(m.BOOK_IN)).alias("a"), iv.epoch_micros(F.col(m.BOOK_OUT)).alias("b")
     )
     prior = running_aggregate(spans, [m.PERSON], ["a", "b"], "b", "pm", "max", exclusive=True)
     beyond = F.greatest(F.lit(0), F.col("b") - F.greatest(F.col("a"), F.coalesce(F.col("pm"), F.col("a"))))
@@ -250,7 +241,7 @@ def overlapping_person_stints(stints: DataFrame, bucket_days: int = 30, policy:
     u = m.filter_not_duplicate(stints).where(F.col(m.PERSON).isNotNull() & (F.col(m.BOOK_OUT) > F.col(m.BOOK_IN)))
     width = bucket_days * MICROS_PER_DAY
     spans = u.select(
-        m.PERSON, m.STINT, epoch_micros(F.col(m.BOOK_IN)).alias("a"), epoch_micros(F.col(m.BOOK_OUT)).alias("b")
+        m.PERSON, m.STINT, iv.epoch_micros(F.col(m.BOOK_IN)).alias("a"), iv.epoch_micros(F.col(m.BOOK_OUT)).alias("b")
     ).distinct()
     first_b = F.floor(F.col("a") / F.lit(width))
     last_b = F.floor((F.col("b") - 1) / F.lit(width))

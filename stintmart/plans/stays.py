@@ -3,24 +3,29 @@
 A stay's path is its unique stint rows ordered by book-in, then stint id,
 then code (NULLs first); rows still tied are ordered by person (NULLs first)
 so that "the person of the next row" is well defined. Consecutive rows of a path with both codes known are
-a transfer. Path work uses windows per stay, a custody episode of a handful
-of stints; the network algorithms iterate over the facility graph, whose
-size follows the number of facilities, and cut lineage with ``checkpoint()``
-into the session's checkpoint folder.
+a transfer. Ordered work (the next row of a path, a person's next booking)
+range-partitions on (key, order) instead of using a window per key, so one
+stay or person with a very long history does not land in one task. The
+network algorithms iterate over the facility graph, whose size follows the
+number of facilities, and cut lineage with ``checkpoint()`` into the
+session's checkpoint folder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintmart.functions import intervals as iv
 from stintmart.operators import metrics as m
+from stintmart.operators import running
 from stintmart.policy import DEFAULT_POLICY, MICROS_PER_DAY, Policy
 from stintmart.sources import tables
 
 STAY = "stay_ID"
 UNIQUE = "WITH u AS (SELECT DISTINCT * FROM detention_stints WHERE likely_duplicate = false)"
+# Marks a time line row that is an arrest in the backward scan; below minus any booking time.
+NO_BOOKING = -(2**62)
 PATH_ORDER_SQL = "book_in_date_time, stint_id, detention_facility_code NULLS FIRST, unique_identifier NULLS FIRST"
 
 
@@ -103,14 +108,10 @@ FROM p WHERE from_code IS NOT NULL AND to_code IS NOT NULL GROUP BY 1, 2"""
 
 def transfers(stints: DataFrame) -> DataFrame:
     """Consecutive path rows of each stay with both codes known: (stay, from, to, person of the second row)."""
-    u = m.unique_stints(stints)
-    w = Window.partitionBy(STAY).orderBy(*path_order())
-    steps = u.select(
-        STAY,
-        F.col(m.CODE).alias("from_code"),
-        F.lead(m.CODE).over(w).alias("to_code"),
-        F.lead(m.PERSON).over(w).alias("person"),
-    )
+    u = m.unique_stints(stints).select(STAY, m.BOOK_IN, m.STINT, m.CODE, m.PERSON)
+    led = running.group_lead(u, [STAY], [m.BOOK_IN, m.STINT, m.CODE, m.PERSON],
+                             {m.CODE: "to_code", m.PERSON: "person"})
+    steps = led.select(STAY, F.col(m.CODE).alias("from_code"), "to_code", "person")
     return steps.where(F.col("from_code").isNotNull() & F.col("to_code").isNotNull())
 
 
@@ -163,28 +164,41 @@ FROM a JOIN n USING (rid) LEFT JOIN b ON b.unique_identifier = a.unique_identifi
 def person_arrest_to_booking(arrests: DataFrame, stints: DataFrame) -> DataFrame:
     """For every arrest of a known person, the first book-in at or after it (an as-of join) and the days between.
 
-    Bookings and arrests of a person are merged into one time line; at equal
-    times arrests sort first, so a booking at the very instant counts. The
-    first following booking is the minimum over the rows after each arrest.
+    Bookings and arrests of a person are merged into one time line and scanned
+    backwards: the running maximum of minus the booking time over the rows at or
+    after an arrest is minus the first booking time. At equal times bookings come
+    first in that scan, so a booking at the very instant counts. The scan is
+    range-partitioned on (person, time), so a person with a very long history is
+    spread over many tasks; the booking is then fetched by an equi-join on
+    (person, book-in), a unique key of the booking table.
     """
     u = m.filter_not_duplicate(stints).where(F.col(m.PERSON).isNotNull())
     bookings = u.groupBy(m.PERSON, F.col(m.BOOK_IN).alias("t")).agg(
         F.min(m.STINT).alias("stint_id"), F.min(m.CODE).alias("code")
-    ).select(m.PERSON, "t", F.lit(1).alias("kind"), F.struct("t", "stint_id", "code").alias("booking"))
+    ).withColumn("_t_us", iv.epoch_micros(F.col("t")))
     events = arrests.where(F.col(m.PERSON).isNotNull()).select(
-        m.PERSON, F.col("apprehension_date").alias("t"), F.lit(0).alias("kind"),
-        F.lit(None).cast(bookings.schema["booking"].dataType).alias("booking"),
+        m.PERSON, F.col("apprehension_date").alias("t"), F.lit(0).alias("_rk"), F.lit(NO_BOOKING).alias("_v"))
+    # Repeated book-in times cannot change a running maximum, so the time line takes the rows as they are.
+    times = u.select(m.PERSON, F.col(m.BOOK_IN).alias("t"), F.lit(-1).alias("_rk"),
+                     (-iv.epoch_micros(F.col(m.BOOK_IN))).alias("_v")).where(F.col("_v").isNotNull())
+    line = events.unionByName(times).withColumn("_rt", -iv.epoch_micros(F.col("t")))
+    scanned = running.running_aggregate(line, [m.PERSON], ["_rt", "_rk"], "_v", "_best", "max")
+    nearest = scanned.where(F.col("_rk") == 0).select(
+        m.PERSON, F.col("t").alias("apprehension_date"),
+        F.when(F.col("_best") != F.lit(NO_BOOKING), -F.col("_best")).alias("_next_us"),
     )
-    w = Window.partitionBy(m.PERSON).orderBy("t", "kind").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    line = events.unionByName(bookings).withColumn("_next", F.min("booking").over(w))
-    out = line.where(F.col("kind") == 0)
-    return out.select(
+    found = bookings.select(F.col(m.PERSON).alias("_b_person"), F.col("_t_us").alias("_b_us"),
+                            F.col("t").alias("next_book_in"), "stint_id", F.col("code").alias(m.CODE))
+    joined = nearest.join(found, (F.col(m.PERSON) == F.col("_b_person")) & (F.col("_next_us") == F.col("_b_us")),
+                          "left")
+    return joined.select(
         m.PERSON,
-        F.col("t").alias("apprehension_date"),
-        F.col("_next.t").alias("next_book_in"),
-        F.col("_next.stint_id").alias("stint_id"),
-        F.col("_next.code").alias("detention_facility_code"),
-        (iv.duration_micros(F.col("t"), F.col("_next.t")) / F.lit(float(MICROS_PER_DAY))).alias("days_to_booking"),
+        "apprehension_date",
+        "next_book_in",
+        "stint_id",
+        m.CODE,
+        (iv.duration_micros(F.col("apprehension_date"), F.col("next_book_in"))
+         / F.lit(float(MICROS_PER_DAY))).alias("days_to_booking"),
     )
 
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stintmart.operators import relational as rel
-from stintmart.operators.running import group_rank, running_aggregate
+from stintmart.operators.running import group_lead, group_rank, running_aggregate
 from stintmart.sources import tables
 
 
@@ -50,6 +51,23 @@ def test_hot_group_is_spread_over_partitions(spark, skewed):
     assert ks == list(range(1, len(ks) + 1))
 
 
+@pytest.mark.parametrize("partitions", [1, 7, 40])
+def test_group_lead_matches_window_lead(spark, skewed, partitions):
+    df, _ = skewed
+    # NULL groups and NULL values must behave as in a window; many partitions leave some empty.
+    df = df.withColumn("g", F.when(F.col("t") % 97 == 0, None).otherwise(F.col("g"))).withColumn(
+        "s", F.when(F.col("v") == 0, None).otherwise(F.concat(F.lit("s"), F.col("v").cast("string")))).dropDuplicates(["g", "t"])
+    got = group_lead(df, ["g"], ["t"], {"v": "next_v", "s": "next_s"}, partitions=partitions)
+    w = Window.partitionBy("g").orderBy("t")
+    want = df.select("g", "t", F.lead("v").over(w).alias("next_v"), F.lead("s").over(w).alias("next_s"))
+    key = ["g", "t"]
+    got_rows = sorted(got.select(*key, "next_v", "next_s").collect(), key=lambda r: (r.g is None, r.g or "", r.t))
+    want_rows = sorted(want.collect(), key=lambda r: (r.g is None, r.g or "", r.t))
+    assert got.columns == [*df.columns, "next_v", "next_s"]
+    assert len(got_rows) == len(want_rows) == df.count()
+    assert [tuple(r) for r in got_rows] == [tuple(r) for r in want_rows]
+
+
 def test_scan_csv_keeps_spaces_newlines_and_zeros(spark, tmp_path):
     # Made-up research rows for the test: a quoted line break, a trailing space, NA, a zip with a leading zero.
     path = tmp_path / "research.csv"

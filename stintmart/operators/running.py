@@ -8,6 +8,13 @@ adds a per-(partition, group) carry computed from partition totals. Only a
 group that continues across a partition boundary needs a carry, so the carry
 table has fewer rows than there are partitions and is broadcast with a
 proven size bound.
+
+The scanned rows feed two branches (the rows themselves and the boundary
+table), so they are written once to a fresh folder under the session's
+checkpoint folder and read back. Range bounds are sampled, and the order of
+rows after a shuffle is not fixed, so two evaluations of the scan could
+place the partition boundaries differently; one written copy makes both
+branches agree, and a lost executor cannot make them diverge.
 """
 
 from __future__ import annotations
@@ -24,6 +31,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stintmart.sources import tables
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -88,6 +97,13 @@ def _scan(values: np.ndarray, starts: np.ndarray, how: str, exclusive: bool, car
     return out, valid, last
 
 
+def _scan_once(staged: DataFrame, scan, schema: T.StructType, label: str) -> DataFrame:
+    """Run the per-partition ``scan`` once and return its rows, read back from a written table."""
+    path = tables.new_run_dir(staged.sparkSession, label)
+    staged.mapInArrow(scan, schema).write.parquet(path)
+    return staged.sparkSession.read.parquet(path)
+
+
 def running_aggregate(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], value_col: str,
                       out_col: str, how: str = "sum", exclusive: bool = False,
                       partitions: int | None = None) -> DataFrame:
@@ -130,12 +146,8 @@ def running_aggregate(df: DataFrame, group_cols: Sequence[str], order_cols: Sequ
             carry_key = tuple(a[-1] for a in arrays)
             carry_val = last
 
-    local = staged.mapInArrow(scan, out_schema)
+    local = _scan_once(staged, scan, out_schema, "running-aggregate")
     agg = F.sum if how == "sum" else F.max
-    # Totals come from the scanned rows, not from ``staged``: a later filter can
-    # be pushed below a repartition but never through the Python scan, so this
-    # keeps both branches on the same range partitioning (and lets Spark reuse
-    # its shuffle).
     totals = local.groupBy("_pid", *group).agg(agg(F.col(value_col)).alias("_total"))
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     carries = (
@@ -222,10 +234,9 @@ def group_lead(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[st
             flags = [pa.array([first]), pa.array([True])]
             yield pa.RecordBatch.from_arrays(list(held.columns) + led + flags, names=names)
 
-    local = staged.mapInArrow(scan, out_schema)
+    local = _scan_once(staged, scan, out_schema, "group-lead")
     # The first row of each non-empty partition, linked to the partition before it
-    # (empty partitions are skipped). Taken from the scanned rows so that both
-    # branches share one range partitioning.
+    # (empty partitions are skipped).
     heads = local.where("_head").select(
         F.col("_pid").alias("_h_pid"), *[F.col(g).alias(f"_h_{g}") for g in group],
         *[F.col(v).alias(f"_h_{v}") for v in values],

@@ -9,10 +9,11 @@ change's seventeen columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintmart.operators import metrics as m
+from stintmart.operators import running
 from stintmart.plans import directory as d
 from stintmart.plans import mart
 from stintmart.policy import DEFAULT_POLICY, Policy
@@ -29,11 +30,15 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
 
 
 def last_changes(changes: DataFrame) -> DataFrame:
-    """Each stint's last change (greatest published_at, then change_id), all columns."""
+    """Each stint's last change (greatest published_at, then change_id), all columns.
+
+    Copies of a change cannot change a maximum, so they need no removal first;
+    the maximum is combined map-side, so a stint with many changes stays cheap.
+    """
     rest = [c for c in changes.columns if c not in ("stint_id", *ORDER)]
     packed = F.max(F.struct(*[F.col(c) for c in ORDER + rest])).alias("_last")
     return (
-        distinct_changes(changes)
+        changes
         .groupBy("stint_id")
         .agg(packed)
         .select("stint_id", *[F.col(f"_last.{c}").alias(c) for c in ORDER + rest])
@@ -69,16 +74,21 @@ FROM a WHERE likely_duplicate = false"""
 
 
 def stint_version_history(changes: DataFrame) -> DataFrame:
-    """One row per distinct change: its validity interval and whether it is the stint's current version."""
-    c = distinct_changes(changes)
-    w = Window.partitionBy("stint_id").orderBy(*ORDER)
-    return c.select(
+    """One row per distinct change: its validity interval and whether it is the stint's current version.
+
+    A version is valid until the stint's next change; the next change comes from
+    ``group_lead``, which spreads a stint with a very long history over many tasks.
+    """
+    c = distinct_changes(changes).select("stint_id", "change_id", "change_type", "published_at",
+                                         "book_out_date_time", "detention_facility_code")
+    led = running.group_lead(c, ["stint_id"], ORDER, {"published_at": "valid_to", "change_id": "_next_id"})
+    return led.select(
         "stint_id",
         "change_id",
         "change_type",
         F.col("published_at").alias("valid_from"),
-        F.lead("published_at").over(w).alias("valid_to"),
-        (F.lead("change_id").over(w).isNull() & (F.col("change_type") != "delete")).alias("is_current"),
+        "valid_to",
+        (F.col("_next_id").isNull() & (F.col("change_type") != "delete")).alias("is_current"),
         "book_out_date_time",
         "detention_facility_code",
     )

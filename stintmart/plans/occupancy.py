@@ -231,35 +231,44 @@ FROM s x JOIN s y ON x.unique_identifier = y.unique_identifier AND x.stint_id <
 GROUP BY 1, 2, 3"""
 
 
-def overlapping_person_stints(stints: DataFrame, bucket_days: int = 30, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def overlapping_person_stints(stints: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Pairs of one person's stints that overlap for a positive time, with the largest overlap in seconds.
 
-    Candidate pairs meet only inside a (person, time bucket) both intervals
-    touch, so a person's stints far apart in time are never paired; a pair
-    found in several shared buckets is reduced to one row.
+    A sweep over each person's time line, with no candidate pairs. Spans are
+    ranked by start; span x overlaps exactly the spans ranked after it whose
+    start lies before x's end, so its partners are the ranks ``r + 1 .. n``,
+    where ``n`` counts the person's starts before x's end. One running count
+    over starts and ends (``operators.running``, balanced for a person with
+    very many stints) gives both ``r`` and ``n``; partners are then fetched by
+    an equi-join on (person, rank), a unique key, so the work follows the
+    number of overlapping pairs, not the square of a person's stints.
     """
     u = m.filter_not_duplicate(stints).where(F.col(m.PERSON).isNotNull() & (F.col(m.BOOK_OUT) > F.col(m.BOOK_IN)))
-    width = bucket_days * MICROS_PER_DAY
     spans = u.select(
         m.PERSON, m.STINT, iv.epoch_micros(F.col(m.BOOK_IN)).alias("a"), iv.epoch_micros(F.col(m.BOOK_OUT)).alias("b")
     ).distinct()
-    first_b = F.floor(F.col("a") / F.lit(width))
-    last_b = F.floor((F.col("b") - 1) / F.lit(width))
-    tagged = spans.withColumn("_bucket", F.explode(F.sequence(first_b, last_b)))
-    x, y = tagged.alias("x"), tagged.alias("y")
-    pairs = x.join(
-        y,
-        (F.col(f"x.{m.PERSON}") == F.col(f"y.{m.PERSON}"))
-        & (F.col("x._bucket") == F.col("y._bucket"))
-        & (F.col(f"x.{m.STINT}") < F.col(f"y.{m.STINT}"))
-        & (F.col("x.a") < F.col("y.b"))
-        & (F.col("y.a") < F.col("x.b")),
+    # At equal times an end sorts before a start, so a span starting at another's end does not overlap it.
+    starts = spans.select(m.PERSON, m.STINT, "a", "b", F.col("a").alias("t"), F.lit(1).alias("kind"),
+                          F.lit(1).cast("bigint").alias("one"))
+    ends = spans.select(m.PERSON, m.STINT, "a", "b", F.col("b").alias("t"), F.lit(0).alias("kind"),
+                        F.lit(0).cast("bigint").alias("one"))
+    line = running_aggregate(starts.unionByName(ends), [m.PERSON], ["t", "kind", m.STINT, "b"], "one", "n", "sum")
+    per_span = line.groupBy(m.PERSON, m.STINT, "a", "b").agg(
+        F.max(F.when(F.col("kind") == 1, F.col("n"))).alias("r"),
+        F.max(F.when(F.col("kind") == 0, F.col("n"))).alias("n"),
     )
-    overlap = F.least("x.b", "y.b") - F.greatest("x.a", "y.a")
+    ranked = line.where(F.col("kind") == 1).select(
+        F.col(m.PERSON).alias("_y_person"), F.col("n").alias("_y_rank"), F.col(m.STINT).alias("_y_stint"),
+        F.col("a").alias("_y_a"), F.col("b").alias("_y_b"))
+    wanted = per_span.where(F.col("n") > F.col("r")).withColumn(
+        "_y_rank", F.explode(F.sequence(F.col("r") + 1, F.col("n"))))
+    pairs = wanted.join(ranked, (F.col(m.PERSON) == F.col("_y_person")) & (wanted["_y_rank"] == ranked["_y_rank"]))
+    pairs = pairs.where(F.col(m.STINT) != F.col("_y_stint"))
+    overlap = F.least("b", "_y_b") - F.greatest("a", "_y_a")
     return pairs.groupBy(
-        F.col(f"x.{m.PERSON}").alias(m.PERSON),
-        F.col(f"x.{m.STINT}").alias("stint_a"),
-        F.col(f"y.{m.STINT}").alias("stint_b"),
+        m.PERSON,
+        F.least(m.STINT, "_y_stint").alias("stint_a"),
+        F.greatest(m.STINT, "_y_stint").alias("stint_b"),
     ).agg(F.max(F.floor(overlap / F.lit(1_000_000))).cast("bigint").alias("overlap_seconds"))
 
 

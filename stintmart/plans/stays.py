@@ -124,6 +124,45 @@ def facility_transfer_flows(stints: DataFrame) -> DataFrame:
     )
 
 
+# ---- stay_custody_gaps ---------------------------------------------------------------------------
+
+GAP_ORDER_SQL = f"{PATH_ORDER_SQL}, book_out_date_time NULLS FIRST"
+
+STAY_CUSTODY_GAPS_SQL = f"""{UNIQUE},
+p AS (SELECT stay_ID, unique_identifier, stint_id, detention_facility_code AS from_code, book_out_date_time,
+             lead(stint_id) OVER w AS next_stint_id, lead(detention_facility_code) OVER w AS to_code,
+             lead(book_in_date_time) OVER w AS next_book_in
+      FROM u WINDOW w AS (PARTITION BY stay_ID ORDER BY {GAP_ORDER_SQL}))
+SELECT stay_ID, unique_identifier, stint_id, from_code, book_out_date_time, next_stint_id, to_code, next_book_in,
+       (epoch_us(next_book_in) - epoch_us(book_out_date_time)) / 3600e6 AS gap_hours,
+       CASE WHEN book_out_date_time IS NULL THEN 'open'
+            WHEN next_book_in > book_out_date_time THEN 'gap' ELSE 'overlap' END AS kind
+FROM p WHERE next_stint_id IS NOT NULL AND (book_out_date_time IS NULL OR next_book_in <> book_out_date_time)"""
+
+
+def stay_custody_gaps(stints: DataFrame) -> DataFrame:
+    """Consecutive stints of a stay whose hand-over is not seamless.
+
+    A transfer should book the person in where the last stint booked them out,
+    at the same instant. Each row is a stint followed by another in its stay
+    (path order, then book-out) where the next book-in comes later (``gap``:
+    custody time no stint accounts for), earlier (``overlap``: the person is
+    recorded in two places), or the stint has no book-out at all (``open``).
+    ``gap_hours`` is the signed difference, NULL for ``open``.
+    """
+    u = m.unique_stints(stints).select(STAY, m.PERSON, m.STINT, m.CODE, m.BOOK_IN, m.BOOK_OUT)
+    led = running.group_lead(u, [STAY], [m.BOOK_IN, m.STINT, m.CODE, m.PERSON, m.BOOK_OUT],
+                             {m.STINT: "next_stint_id", m.CODE: "to_code", m.BOOK_IN: "next_book_in"})
+    out, nxt = F.col(m.BOOK_OUT), F.col("next_book_in")
+    pairs = led.where(F.col("next_stint_id").isNotNull() & (out.isNull() | (nxt != out)))
+    return pairs.select(
+        STAY, m.PERSON, m.STINT, F.col(m.CODE).alias("from_code"), m.BOOK_OUT, "next_stint_id", "to_code",
+        "next_book_in",
+        iv.to_hours(iv.duration_micros(out, nxt)).alias("gap_hours"),
+        F.when(out.isNull(), "open").when(nxt > out, "gap").otherwise("overlap").alias("kind"),
+    )
+
+
 # ---- rebooked_people -----------------------------------------------------------------------------
 
 REBOOKED_PEOPLE_SQL = f"""{UNIQUE}
@@ -324,6 +363,10 @@ def run_rebooked_people(spark, data_dir):
     return rebooked_people(_stints(spark, data_dir))
 
 
+def run_stay_custody_gaps(spark, data_dir):
+    return stay_custody_gaps(_stints(spark, data_dir))
+
+
 def run_person_arrest_to_booking(spark, data_dir):
     return person_arrest_to_booking(tables.read_table(spark, data_dir, "arrests"), _stints(spark, data_dir))
 

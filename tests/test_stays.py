@@ -20,6 +20,7 @@ CASES = [
     ("facility_transfer_flows", lambda s, d: st.facility_transfer_flows(_stints(s, d)),
      st.FACILITY_TRANSFER_FLOWS_SQL),
     ("rebooked_people", lambda s, d: st.rebooked_people(_stints(s, d)), st.REBOOKED_PEOPLE_SQL),
+    ("stay_custody_gaps", lambda s, d: st.stay_custody_gaps(_stints(s, d)), st.STAY_CUSTODY_GAPS_SQL),
     ("person_arrest_to_booking", lambda s, d: st.person_arrest_to_booking(
         tables.read_table(s, d, "arrests"), _stints(s, d)), st.PERSON_ARREST_TO_BOOKING_SQL),
 ]

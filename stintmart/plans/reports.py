@@ -76,10 +76,12 @@ def nearest_rank_percentiles(values: DataFrame, group: str, value: str, percents
     """Exact nearest-rank percentiles per group: the k-th smallest value, k = ceil(p/100 * n).
 
     Ranks come from ``group_rank``, which stays balanced when one group holds
-    most values; only the rows at the wanted ranks are aggregated.
+    most values; a group's size is its largest rank, so the values are read
+    once, and only the rows at the wanted ranks are aggregated.
     """
-    counts = values.groupBy(group).agg(F.count(F.lit(1)).alias("n"))
-    ranked = group_rank(values, [group], [value], "_k").join(counts, group)
+    ranks = group_rank(values, [group], [value], "_k")
+    counts = ranks.groupBy(group).agg(F.max("_k").alias("n"))
+    ranked = ranks.join(counts, group)
     wanted = [((F.lit(p) * F.col("n") + 99) / 100).cast("bigint") for p in percents]
     hits = ranked.where(reduce_or([F.col("_k") == w for w in wanted] + [F.col("_k") == F.col("n")]))
     aggs = [F.max(F.when(F.col("_k") == w, F.col(value))).alias(f"p{p}") for p, w in zip(percents, wanted)]

@@ -41,6 +41,19 @@ def test_running_aggregate_matches_pandas(spark, skewed, how, exclusive):
     assert np.allclose(merged["r"].astype("float").fillna(-1e18), want.fillna(-1e18))
 
 
+@pytest.mark.parametrize("how", ["sum", "max"])
+def test_running_aggregate_after_a_shuffle(spark, skewed, how):
+    # Rows reach the range partitioning in an order a shuffle chose; every boundary must still carry over.
+    df, pdf = skewed
+    shuffled = df.dropDuplicates(["g", "t"])
+    got = running_aggregate(shuffled, ["g"], ["t"], "v", "r", how, partitions=9).toPandas()
+    pdf = pdf.sort_values(["g", "t"]).copy()
+    pdf["r_want"] = pdf.groupby("g")["v"].cumsum() if how == "sum" else pdf.groupby("g")["v"].cummax()
+    merged = got.merge(pdf, on=["g", "t", "v"])
+    assert len(merged) == len(pdf)
+    assert (merged["r"] == merged["r_want"]).all()
+
+
 def test_hot_group_is_spread_over_partitions(spark, skewed):
     df, _ = skewed
     staged = df.repartitionByRange(7, "g", "t").withColumn("p", F.spark_partition_id())

@@ -142,12 +142,16 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
 def work_root(spark: SparkSession) -> str:
     """The shared folder for written tables: ``spark.checkpoint.dir`` as the cluster sets it.
 
-    Only when the session names none (a local run, a test) is a scratch folder
-    created and registered as the checkpoint folder.
+    Only when a local session names none (a laptop run, a test) is a scratch
+    folder created and registered as the checkpoint folder; on a cluster a
+    machine-local folder would be invisible to the executors, so the setting
+    is required there.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the driver and all executors")
         root = tempfile.mkdtemp(prefix="stintmart-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)

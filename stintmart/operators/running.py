@@ -7,7 +7,8 @@ group is spread over many tasks in order, scans each partition once, and then
 adds a per-(partition, group) carry computed from partition totals. Only a
 group that continues across a partition boundary needs a carry, so the carry
 table has fewer rows than there are partitions and is broadcast with a
-proven size bound.
+proven size bound. ``group_lead`` gives the next row's values the same way:
+only a partition's last row looks into the next partition.
 
 The scanned rows feed two branches (the rows themselves and the boundary
 table), so they are written once to a fresh folder under the session's
@@ -237,10 +238,8 @@ def group_lead(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[st
     local = _scan_once(staged, scan, out_schema, "group-lead")
     # The first row of each non-empty partition, linked to the partition before it
     # (empty partitions are skipped).
-    heads = local.where("_head").select(
-        F.col("_pid").alias("_h_pid"), *[F.col(g).alias(f"_h_{g}") for g in group],
-        *[F.col(v).alias(f"_h_{v}") for v in values],
-    )
+    carried = list(dict.fromkeys(group + values))
+    heads = local.where("_head").select(F.col("_pid").alias("_h_pid"), *[F.col(c).alias(f"_h_{c}") for c in carried])
     links = heads.withColumn("_t_pid", F.lag("_h_pid").over(Window.orderBy("_h_pid"))).where(
         F.col("_t_pid").isNotNull())
     cond = reduce(

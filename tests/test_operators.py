@@ -111,3 +111,25 @@ def test_relational_helpers(spark):
     assert rel.drop_geometry(df.withColumn("geometry_x", F.lit(1)).withColumn("geometry", F.lit(2)),
                              "geometry").columns == ["k", "o", "v"]
     assert rel.distinct_rows(df, ["k"]).count() == 3
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3, 4])
+def test_ordered_operators_match_windows_on_random_layouts(spark, seed):
+    # Random group sizes (one group may dominate), NULL groups and more partitions than some groups have rows.
+    rng = np.random.default_rng(seed)
+    n = int(rng.integers(50, 1500))
+    weights = rng.dirichlet(np.ones(int(rng.integers(1, 30))) * float(rng.choice([0.1, 1.0])))
+    groups = rng.choice(len(weights), size=n, p=weights).astype(str)
+    pdf = pd.DataFrame({"g": groups, "t": rng.permutation(n), "v": rng.integers(-50, 50, n)})
+    pdf.loc[rng.random(n) < 0.05, "g"] = None
+    df = spark.createDataFrame(pdf)
+    parts = int(rng.integers(1, 25))
+    w = Window.partitionBy("g").orderBy("t")
+    want = df.select("g", "t", F.sum("v").over(w).alias("s"), F.max("v").over(w).alias("m"),
+                     F.lead("v").over(w).alias("nv"))
+    sums = running_aggregate(df, ["g"], ["t"], "v", "s", "sum", partitions=parts)
+    maxes = running_aggregate(df, ["g"], ["t"], "v", "m", "max", partitions=parts)
+    leads = group_lead(df, ["g"], ["t"], {"v": "nv"}, partitions=parts)
+    got = sums.select("g", "t", "s").join(maxes.select("t", "m"), "t").join(leads.select("t", "nv"), "t")
+    assert sorted(map(tuple, got.select("g", "t", "s", "m", "nv").collect()), key=lambda r: r[1]) == \
+        sorted(map(tuple, want.collect()), key=lambda r: r[1])

@@ -28,6 +28,8 @@ def merge_islands(df: DataFrame, keys: list[str], start: str, end: str) -> DataF
 
     Rows are per key small sets (one stint's rows), so a window per key is
     bounded; ``end`` must be non-NULL (use a far-future sentinel for open ends).
+    Callers pass distinct rows: the distinct collapses published copies
+    map-side, so a stint repeated many times does not fill one window task.
     """
     w = Window.partitionBy(*keys).orderBy(start, end)
     prev_max = F.max(end).over(w.rowsBetween(Window.unboundedPreceding, -1))

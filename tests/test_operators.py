@@ -133,3 +133,41 @@ def test_ordered_operators_match_windows_on_random_layouts(spark, seed):
     got = sums.select("g", "t", "s").join(maxes.select("t", "m"), "t").join(leads.select("t", "nv"), "t")
     assert sorted(map(tuple, got.select("g", "t", "s", "m", "nv").collect()), key=lambda r: r[1]) == \
         sorted(map(tuple, want.collect()), key=lambda r: r[1])
+
+
+class _Conf:
+    def __init__(self, values):
+        self.values = values
+
+    def get(self, key, default=None):
+        return self.values.get(key, default)
+
+
+class _Context:
+    def __init__(self, master, conf):
+        self.master, self.conf, self.dir = master, _Conf(conf), None
+
+    def getConf(self):
+        return self.conf
+
+    def getCheckpointDir(self):
+        return self.dir
+
+    def setCheckpointDir(self, path):
+        self.dir = path
+
+
+class _Session:
+    def __init__(self, master, conf):
+        self.sparkContext = _Context(master, conf)
+
+
+def test_work_root_needs_a_shared_folder_on_a_cluster(tmp_path):
+    # Stand-in sessions: a cluster master without a checkpoint folder must be refused.
+    with pytest.raises(RuntimeError):
+        tables.work_root(_Session("yarn", {}))
+    shared = str(tmp_path / "shared")
+    assert tables.work_root(_Session("yarn", {"spark.checkpoint.dir": shared})) == shared
+    local = _Session("local[2]", {})
+    root = tables.work_root(local)
+    assert root and local.sparkContext.getCheckpointDir() == root

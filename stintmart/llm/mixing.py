@@ -95,7 +95,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3,
     A NULL source is a source of its own. Rows that repeat are documents of
     their own. An empty table gives an empty mix.
     """
-    docs = docs.drop("source_size", "target", "taken")
+    columns, needed = docs.drop("source_size", "target", "taken").columns, ("doc_id", "source", "size")
+    docs = texts.packed(docs, needed)
     goal = source_targets(docs, weights, most).withColumnRenamed("source", "goal_source")
     draw = F.xxhash64(F.lit(seed), "doc_id", "size")
     placed = docs.join(goal, docs["source"].eqNullSafe(goal["goal_source"])).drop("goal_source").withColumn(
@@ -112,7 +113,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3,
     both = placed.join(quotas, (F.col("shard") == F.col("line_shard")) & F.col("source").eqNullSafe(F.col("line_source")), "left")
     taken = F.round(_taken_before(F.col("line_end"))) - F.round(_taken_before(F.col("line_end") - F.col("size")))
     taken = F.least(F.coalesce(taken, F.lit(0)), most * F.col("size")).cast("long")
-    return both.select(*[F.col(f"`{c}`") for c in docs.columns], "source_size", "target", taken.alias("taken"))
+    return both.select(*texts.unpacked(columns, needed), "source_size", "target", taken.alias("taken"))
 
 
 def run_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -172,13 +172,15 @@ def find_personal_data(docs: DataFrame, reach: int = 100) -> DataFrame:
 def sanitise(docs: DataFrame, reach: int = 100,
              labels: Sequence[str] = ("[EMAIL]", "[IP]", "[CARD]", "[PHONE]", "", "[TERM]")) -> DataFrame:
     """``docs`` with personal data replaced by labels, revealing terms removed and narrowing ones generalised."""
-    found = texts.map_texts(docs, docs.columns, lambda block: _scan(reach)(block)[-2:], _FIELDS[-2:])
-    plain = found.where("size(base) = 0").select(*[F.col(f"`{c}`") for c in docs.columns])
+    needed, held = ("text",), ("text", "others")
+    found = texts.map_texts(texts.packed(docs, needed), held, lambda block: _scan(reach)(block)[-2:], _FIELDS[-2:])
+    plain = found.where("size(base) = 0").select(*texts.unpacked(docs.columns, needed))
     found = texts.stage(found.where("size(base) > 0").withColumns(
         {"row": F.monotonically_increasing_id(), "text_key": texts.text_key(F.col("text"))}), "personal")
     marked = found.join(_marks(found, docs), "row", "left").withColumn(
         "marks", F.concat("base", F.coalesce("added", spans.no_marks())))
-    return plain.unionByName(spans.replace_marked(marked, labels, docs.schema))
+    replaced = spans.replace_marked(marked, labels, held)
+    return plain.unionByName(spans.with_length(replaced.select(*texts.unpacked(docs.columns, needed))))
 
 
 def run_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

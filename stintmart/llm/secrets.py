@@ -105,14 +105,17 @@ def mask_secrets(docs: DataFrame, owner: str = "source", example_owners: int = 3
     Only documents with a candidate are joined with the verdicts; all others
     pass from the scan to the output without a shuffle.
     """
-    found = texts.map_texts(docs, docs.columns, lambda block: _scan(block)[:1], _FIELDS[:1])
-    plain = found.where("size(candidates) = 0").select(*[F.col(f"`{c}`") for c in docs.columns])
+    needed = tuple(dict.fromkeys(("doc_id", owner, "text")))
+    held = (*needed, "others")
+    found = texts.map_texts(texts.packed(docs, needed), held, lambda block: _scan(block)[:1], _FIELDS[:1])
+    plain = found.where("size(candidates) = 0").select(*texts.unpacked(docs.columns, needed))
     found = texts.stage(found.where("size(candidates) > 0").withColumn("row", F.monotonically_increasing_id()), "secrets")
     live = verdicts(found.select(F.col("doc_id").alias("repository"), F.col(owner).alias("owner"), "candidates"), example_owners)
     marks = found.select("row", F.explode("candidates").alias("c")).select("row", "c.*").join(
         live.where("live"), "value").groupBy("row").agg(F.collect_set(F.struct(
             F.col("value_start").alias("start"), F.col("value_end").alias("end"), F.lit(0).alias("kind"))).alias("marks"))
-    return plain.unionByName(spans.replace_marked(found.join(marks, "row", "left"), [mask], docs.schema))
+    masked = spans.replace_marked(found.join(marks, "row", "left"), [mask], held)
+    return plain.unionByName(spans.with_length(masked.select(*texts.unpacked(docs.columns, needed))))
 
 
 def run_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,17 +47,22 @@ def replaced(text: str, found: list[dict], labels: Sequence[str]) -> str:
     return "".join(out) + text[done:]
 
 
-def replace_marked(docs: DataFrame, labels: Sequence[str], schema: T.StructType) -> DataFrame:
-    """``docs`` with ``text`` rewritten by its column ``marks``, as columns ``schema``; ``n_chars``, if there, follows the text."""
+def replace_marked(docs: DataFrame, labels: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Columns ``names`` of ``docs``, with ``text`` rewritten by its column ``marks``."""
+    schema = T.StructType([docs.schema[c] for c in names])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.get_field_index("text")
             rows = zip(batch.column("text").to_pylist(), batch.column("marks").to_pylist())
             made = pa.array([replaced(t, m, labels) if t and m else t for t, m in rows], type=batch.schema.types[at])
-            yield batch.set_column(at, batch.schema.field(at), made).select(schema.names)
+            yield batch.set_column(at, batch.schema.field(at), made).select(names)
 
-    out = docs.mapInArrow(run, schema)
-    if "n_chars" in schema.names:
-        out = out.withColumn("n_chars", F.char_length("text").cast(schema["n_chars"].dataType))
-    return out
+    return docs.mapInArrow(run, schema)
+
+
+def with_length(docs: DataFrame) -> DataFrame:
+    """``docs`` with its column ``n_chars``, if there is one, brought up to date."""
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))

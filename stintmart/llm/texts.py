@@ -47,18 +47,20 @@ def map_texts(docs: DataFrame, keep: Sequence[str], compute: Callable[[list[str]
               fields: Sequence[T.StructField], text: str = "text") -> DataFrame:
     """The kept columns, and new columns that ``compute`` makes from a block of texts (NULL texts arrive empty)."""
     names = [f"c{i}" for i in range(len(keep))]
+    read = names[list(keep).index(text)] if text in keep else "t"  # a kept text travels once
     schema = T.StructType([T.StructField(n, docs.schema[c].dataType) for n, c in zip(names, keep)] + list(fields))
     types = [to_arrow_type(f.dataType) for f in fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch, "t"):
-                made = compute([x or "" for x in block.column("t").to_pylist()])
+            for block in blocks(batch, read):
+                made = compute([x or "" for x in block.column(read).to_pylist()])
                 yield pa.RecordBatch.from_arrays(
                     [block.column(n) for n in names] + [pa.array(v, type=t) for v, t in zip(made, types, strict=True)],
                     names=schema.names)
 
-    picked = docs.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(keep, names)], F.col(f"`{text}`").alias("t"))
+    picked = docs.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(keep, names)],
+                         *([F.col(f"`{text}`").alias("t")] if read == "t" else []))
     out = picked.mapInArrow(run, schema)
     return out.select(*[F.col(n).alias(c) for c, n in zip(keep, names)], *[f.name for f in fields])
 
@@ -88,6 +90,17 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
+def packed(docs: DataFrame, needed: Sequence[str]) -> DataFrame:
+    """The needed columns, and all others in one column ``others``, so that no name of theirs can clash with a step's own."""
+    rest = [F.col(f"`{c}`") for c in docs.columns if c not in needed]
+    return docs.select(*needed, F.struct(F.lit(0).alias("_"), *rest).alias("others"))
+
+
+def unpacked(columns: Sequence[str], needed: Sequence[str]) -> list[Column]:
+    """``columns`` as they were before ``packed``."""
+    return [F.col(c) if c in needed else F.col("others").getField(c).alias(c) for c in columns]
+
+
 def stage(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new folder of the cluster's shared checkpoint space and read it back.
 

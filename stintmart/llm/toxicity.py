@@ -12,9 +12,11 @@ from __future__ import annotations
 import re
 import string
 from collections import Counter
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -208,6 +210,19 @@ def score(docs: DataFrame, tagger: Tagger, keep: tuple[str, ...] = ("doc_id",))
                            [T.StructField("score", T.DoubleType()), T.StructField("toxic_spans", T.StringType())])
 
 
+def reject_toxic(docs: DataFrame, tagger: Tagger, threshold: float = 0.3) -> DataFrame:
+    """``docs`` without the rows whose text scores ``threshold`` or more."""
+    shared = docs.sparkSession.sparkContext.broadcast(tagger)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in texts.blocks(batch):
+                scores, _ = tag(shared.value, [t or "" for t in block.column("text").to_pylist()])
+                yield block.filter(pa.array([s < threshold for s in scores], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out() -> Column:
     """Whether a document's labels are kept for testing: a quarter of all ids. A NULL id is never held out."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))

@@ -85,10 +85,12 @@ def near_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """(doc_id, fingerprint, component_id, text_key) per row of ``docs(doc_id, text)``.
+    """(doc_id, fingerprint, component_id, component, text_key) per row of ``docs(doc_id, text)``.
 
     Texts link when their fingerprints differ in at most ``max_bits`` bits; a
-    component holds everything reachable and is named by its smallest doc_id.
+    component holds everything reachable and is named by its smallest doc_id;
+    ``component``, its smallest fingerprint, tells components apart even where
+    rows with different texts share that id.
     Only A-Z are lower-cased. A NULL text counts as empty; a text without
     words has fingerprint zero and links like any other. Repeated rows stay,
     each with the same result. A NULL doc_id never names a component unless
@@ -103,9 +105,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     named = least.join(parts, F.col("fp") == F.col("node"), "left").withColumn(
         "component", F.coalesce("component", "fp")).select("fp", "component", "least")
     smallest = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = named.select("fp", "component").join(smallest, "component").select("fp", "component_id")
+    named = named.select("fp", "component").join(smallest, "component")
     return prints.join(named, "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id", "text_key")
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id", "component", "text_key")
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
@@ -117,9 +119,7 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     """
     marked = near_duplicates(docs, shingle_words, max_bits)
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
-    # One row per component; a component is told by its id, or by its fingerprint where no member has an id.
-    best = marked.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint")).alias("f")).agg(
-        F.min(order).alias("k")).select(F.col("k.doc_id").alias("keep_id"), F.col("k.text_key").alias("keep_key"))
+    best = marked.groupBy("component").agg(F.min(order).alias("k")).select(F.col("k.doc_id").alias("keep_id"), F.col("k.text_key").alias("keep_key"))
     # Joined and made distinct on the same three columns, so the texts move once.
     names = ["keep_known", "keep_id", "keep_key"]
     best = best.select(F.col("keep_id").isNotNull().alias(names[0]), F.coalesce("keep_id", F.lit(0)).alias(names[1]), names[2])

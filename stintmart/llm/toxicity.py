@@ -47,7 +47,8 @@ def _features(word: str) -> list[str]:
 
 
 def _features_of(vocabulary: np.ndarray) -> list[list[str]]:
-    return [_features(w.decode("utf-8", "replace")) for w in vocabulary]
+    one = {}  # equal beginnings share one string
+    return [[one.setdefault(f, f) for f in _features(w.decode("utf-8", "replace"))] for w in vocabulary]
 
 
 def _weight(tagger: Tagger, word: bytes) -> float:
@@ -126,12 +127,15 @@ def train(sample: list[tuple[str, bool]], toxic_share: float, piece_words: int =
     words = texts.read_words(t for t, _ in sample)
     features = _features_of(words.vocabulary)
     found = _evidence(features, words, toxic)
+    words = words._replace(vocabulary=words.vocabulary[:0])
     marked = np.array([not found.isdisjoint(f) for f in features], dtype=bool)
     lengths = np.diff(words.starts)
     label = marked[words.codes] & np.repeat(toxic, lengths)
     # Only features of tokens labelled toxic get a weight; any other word has the bias alone.
     names = {f: i for i, f in enumerate(sorted({f for c in np.unique(words.codes[label]) for f in features[c]}))}
-    pairs = np.array([(c, names[f]) for c, fs in enumerate(features) for f in fs if f in names], dtype=np.int64).reshape(-1, 2)
+    pairs = np.fromiter((i for c, fs in enumerate(features) for f in fs if f in names for i in (c, names[f])), np.int64).reshape(-1, 2)
+    n_words = len(features)
+    del features
     # The chain is learned on pieces of the texts, so that all advance in few steps.
     pieces = np.concatenate([np.arange(a, b, piece_words) for a, b in zip(words.starts, words.starts[1:])] + [words.starts[-1:]])
     inner = np.ones(len(label), dtype=bool)
@@ -145,13 +149,13 @@ def train(sample: list[tuple[str, bool]], toxic_share: float, piece_words: int =
     first, second = np.zeros_like(theta), np.zeros_like(theta)
     both = label[inner] & label[inner + 1]
     for step in range(1, steps + 1):
-        own = np.full(len(features), theta[-2])
+        own = np.full(n_words, theta[-2])
         np.add.at(own, pairs[:, 0], theta[pairs[:, 1]])
         odds = np.exp(np.clip(own, -30, 30))[words.codes]
         forward, backward = chain(odds, pieces, theta[-1])
         p = forward * backward
         p /= 1 + p
-        missed = np.bincount(words.codes, (label - p) * token_weight, minlength=len(features))
+        missed = np.bincount(words.codes, (label - p) * token_weight, minlength=n_words)
         ahead = odds[inner + 1] * backward[inner + 1]
         joint = forward[inner] * np.exp(theta[-1]) * ahead
         joint /= 1 + forward[inner] + ahead + joint
@@ -160,7 +164,7 @@ def train(sample: list[tuple[str, bool]], toxic_share: float, piece_words: int =
         slope -= 0.1 * theta * np.append(np.ones(len(theta) - 2), [0, 1])
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         theta = theta + 0.4 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
-    own = np.full(len(features), theta[-2])
+    own = np.full(n_words, theta[-2])
     np.add.at(own, pairs[:, 0], theta[pairs[:, 1]])
     forward, backward = chain(np.exp(np.clip(own, -30, 30))[words.codes], words.starts, theta[-1])
     x = _document_inputs(forward * backward, words.starts)[1]
@@ -187,8 +191,8 @@ def tag(tagger: Tagger, block: list[str], threshold: float = 0.5) -> tuple[list[
     return _sigmoid(x @ np.array(tagger.document)).tolist(), spans
 
 
-def fit(docs: DataFrame, labels: DataFrame, rows_per_class: int = 3000) -> Tagger:
-    """Learn from ``labels(doc_id, toxic)`` on at most ``rows_per_class`` toxic and as many clean documents.
+def fit(docs: DataFrame, labels: DataFrame, most_toxic: int = 1500) -> Tagger:
+    """Learn from ``labels(doc_id, toxic)`` on at most ``most_toxic`` toxic and twice as many clean documents.
 
     The bound keeps training on one machine; which rows are taken depends on
     their ids alone. A document labelled both ways counts as toxic.
@@ -197,8 +201,8 @@ def fit(docs: DataFrame, labels: DataFrame, rows_per_class: int = 3000) -> Tagge
     counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     if not counts:
         return train([], 0.0)
-    draw = [known.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_class) for c in (0, 1)]
-    picked = F.broadcast(draw[0].unionByName(draw[1]))  # 2 * rows_per_class ids at most
+    draw = [known.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n) for c, n in ((0, 2 * most_toxic), (1, most_toxic))]
+    picked = F.broadcast(draw[0].unionByName(draw[1]))  # 3 * most_toxic ids at most
     rows = docs.select("doc_id", "text").join(picked, "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").collect()
     return train([(r["text"] or "", r["toxic"] == 1) for r in rows], counts.get(1, 0) / sum(counts.values()))
 

@@ -127,7 +127,7 @@ def train(sample: list[tuple[str, bool]], toxic_share: float, piece_words: int =
     words = texts.read_words(t for t, _ in sample)
     features = _features_of(words.vocabulary)
     found = _evidence(features, words, toxic)
-    words = words._replace(vocabulary=words.vocabulary[:0])
+    words = words._replace(vocabulary=words.vocabulary[:0], codes=words.codes.astype(np.int32))
     marked = np.array([not found.isdisjoint(f) for f in features], dtype=bool)
     lengths = np.diff(words.starts)
     label = marked[words.codes] & np.repeat(toxic, lengths)
@@ -140,18 +140,18 @@ def train(sample: list[tuple[str, bool]], toxic_share: float, piece_words: int =
     pieces = np.concatenate([np.arange(a, b, piece_words) for a, b in zip(words.starts, words.starts[1:])] + [words.starts[-1:]])
     inner = np.ones(len(label), dtype=bool)
     inner[pieces[1:] - 1] = False
-    inner = np.flatnonzero(inner)
+    inner = np.flatnonzero(inner).astype(np.int32)
     # Classes are sampled apart: a text counts by its class's true share.
     share = toxic.mean()
     weight = np.where(toxic, toxic_share / share, (1 - toxic_share) / (1 - share))
-    token_weight = np.repeat(weight, lengths)
+    token_weight = np.repeat(weight.astype(np.float32), lengths)
     theta = np.concatenate([np.zeros(len(names)), [-6.0, 0.0]])
     first, second = np.zeros_like(theta), np.zeros_like(theta)
     both = label[inner] & label[inner + 1]
     for step in range(1, steps + 1):
         own = np.full(n_words, theta[-2])
         np.add.at(own, pairs[:, 0], theta[pairs[:, 1]])
-        odds = np.exp(np.clip(own, -30, 30))[words.codes]
+        odds = np.exp(np.clip(own, -30, 30)).astype(np.float32)[words.codes]
         forward, backward = chain(odds, pieces, theta[-1])
         p = forward * backward
         p /= 1 + p
@@ -191,7 +191,7 @@ def tag(tagger: Tagger, block: list[str], threshold: float = 0.5) -> tuple[list[
     return _sigmoid(x @ np.array(tagger.document)).tolist(), spans
 
 
-def fit(docs: DataFrame, labels: DataFrame, most_toxic: int = 1500) -> Tagger:
+def fit(docs: DataFrame, labels: DataFrame, most_toxic: int = 1000) -> Tagger:
     """Learn from ``labels(doc_id, toxic)`` on at most ``most_toxic`` toxic and twice as many clean documents.
 
     The bound keeps training on one machine; which rows are taken depends on

@@ -1,61 +1,18 @@
-"""Generic relational steps: projection specs, distinct, keep-first, tagged unions, ordering."""
+"""Generic relational steps: ordering and dropping geometry."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def project_columns(df: DataFrame, spec: Sequence[str | tuple[str, str | Column]]) -> DataFrame:
-    """Select in order; an entry is a column name or ``(output_name, source column or expression)``."""
-    cols = []
-    for item in spec:
-        if isinstance(item, str):
-            cols.append(F.col(f"`{item}`"))
-        else:
-            name, src = item
-            cols.append((F.col(f"`{src}`") if isinstance(src, str) else src).alias(name))
-    return df.select(*cols)
-
-
-def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Remove repeated rows, over all columns or over the listed ones (only those are kept)."""
-    return (df.select(*cols) if cols else df).distinct()
-
-
-def distinct_keep_first(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """One row per ``key`` (NULL a key): the row smallest in ``order``, then in the remaining columns."""
-    rest = [c for c in df.columns if c != key and c not in order]
-    packed = F.struct(*[F.col(f"`{c}`") for c in list(order) + rest]).alias("_first")
-    picked = df.groupBy(key).agg(F.min(packed).alias("_first"))
-    return picked.select(key, *[F.col(f"_first.`{c}`").alias(c) for c in df.columns if c != key]).select(*df.columns)
-
-
-def union_tagged(frames: Mapping[object, DataFrame], column: str) -> DataFrame:
-    """Union all by name (missing columns NULL), recording each frame's tag in ``column``."""
-    out = None
-    for tag, frame in frames.items():
-        tagged = frame.withColumn(column, F.lit(tag))
-        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
-    if out is None:
-        raise ValueError("nothing to union")
-    return out
-
-
 def sort_state_code(df: DataFrame, state: str, code: str, tie: Sequence[str] = ()) -> DataFrame:
     """Ascending by state then code, NULLs first, further columns breaking ties."""
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in (state, code, *tie)])
 
 
-def distinct_code_count(df: DataFrame, col: str = "Code") -> Column | None:
-    """Distinct non-NULL values of ``col`` compared exactly; None when the column is absent."""
-    if col not in df.columns:
-        return None
-    return F.count_distinct(F.col(f"`{col}`"))
-
-
 def drop_geometry(df: DataFrame, active: str | None = None) -> DataFrame:
     """Drop the active geometry column and every column whose name contains ``geometry_``."""
     drop = [c for c in df.columns if "geometry_" in c or c == active]

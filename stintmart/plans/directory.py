@@ -265,12 +265,13 @@ def dim_ice_offices(geocoded: DataFrame, policy: Policy = DEFAULT_POLICY) -> Dat
 def office_page_frontier(pages: DataFrame) -> DataFrame:
     """Per crawl and listing with a successful page: page count, every page URL, and whether it was fetched."""
     ok = _ok(pages)
-    pager = extract_page_text(ok, {"pager_text": PAGER}, keep=["crawl_id", "listing", "page_no", "url"])
+    pager = extract_page_text(ok, {"pager_text": PAGER}, keep=["crawl_id", "listing", "page_no", "url"],
+                              between="\n")
     listings = pager.groupBy("crawl_id", "listing").agg(
         F.max(tx.page_count(F.col("pager_text"))).alias("page_count"),
         F.min(F.substring_index(F.col("url"), "?", 1)).alias("base_url"),
     )
-    frontier = listings.select(
+    frontier = listings.where("page_count > 0").select(
         "crawl_id",
         "listing",
         F.explode(F.sequence(F.lit(0), F.col("page_count") - 1)).alias("page_no"),
@@ -336,9 +337,10 @@ def publish_office_directory(geocoded: DataFrame, out_dir: str) -> DataFrame:
         attrs.write.mode("overwrite").parquet(parquet_path)
     published = spark.read.parquet(parquet_path)
     if not tables.is_complete(spark, f"{out_dir}/offices_csv"):
-        published.write.mode("overwrite").option("header", True).csv(f"{out_dir}/offices_csv")
+        published.write.mode("overwrite").option("header", True).option(
+            "ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(f"{out_dir}/offices_csv")
     if not tables.is_complete(spark, f"{out_dir}/offices_json"):
-        published.write.mode("overwrite").json(f"{out_dir}/offices_json")
+        published.write.mode("overwrite").option("ignoreNullFields", False).json(f"{out_dir}/offices_json")
     return published
 
 

@@ -213,7 +213,7 @@ def ingest_manifest(spark: SparkSession, manifest: Sequence[tuple[str, str]], ou
             written = tables.sink_overwrite(df, f"{out_dir}/{table}")
             return (table, written.count(), None)
         except Exception as exc:  # a broken dataset is reported, not fatal
-            return (table, None, f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}")
+            return (table, None, f"{type(exc).__name__}: {exc}")
 
     # Entries are independent, so their jobs run side by side.
     report = in_parallel([lambda src=src, dst=dst: land(src, dst) for src, dst in manifest])

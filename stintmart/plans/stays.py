@@ -13,6 +13,8 @@ session's checkpoint folder.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -257,7 +259,7 @@ def _cut(df: DataFrame, step: int, every: int = 5) -> DataFrame:
     return df
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_steps: int = 10_000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its connected component (undirected edges src-dst).
 
     Each step gives every node the smallest label among itself and its
@@ -270,7 +272,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_steps: int = 10
     ).where(F.col("a") != F.col("b")).distinct()
     both = _cut(both, 0, 1)
     labels = nodes.select("node", F.col("node").alias("label"))
-    for step in range(1, max_steps + 1):
+    for step in count(1):
         spread = both.join(labels.withColumnRenamed("node", "a"), "a").groupBy(F.col("b").alias("node")).agg(
             F.min("label").alias("nb")
         )
@@ -300,20 +302,22 @@ def transfer_graph_components(stints: DataFrame) -> DataFrame:
     )
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-             max_steps: int = 10_000) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> DataFrame:
     """Weighted PageRank (edges ``src, dst, w``) to its fixed point; dangling rank spreads evenly.
 
     Iterates until the L1 change of the rank vector falls below ``tol``;
     each step reads two scalars (the change and the dangling mass).
     """
+    # Written once: the steps below read one row per facility and link, never the stints.
+    nodes, edges = _cut(nodes, 0, 1), _cut(edges, 0, 1)
     n = nodes.count()
     out_w = edges.groupBy("src").agg(F.sum("w").alias("_out"))
     links = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p"))
     links = _cut(links, 0, 1)
     has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("_has_out"))
+    has_out = _cut(has_out, 0, 1)
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"))
-    for step in range(1, max_steps + 1):
+    for step in count(1):
         flagged = ranks.join(has_out, "node", "left")
         dangling = flagged.where(F.col("_has_out").isNull()).agg(F.sum("rank")).first()[0] or 0.0
         inflow = links.join(ranks.withColumnRenamed("node", "src"), "src").groupBy(

@@ -30,10 +30,6 @@ def write_bucketed(df: DataFrame, key: str, path: str, buckets: int) -> None:
     out.repartition(buckets, BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
 
 
-def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def rewrite_buckets(spark: SparkSession, path: str, key: str, buckets: int, touched: DataFrame,
                     rebuild: Callable[[DataFrame], DataFrame], staging: str,
                     schema: StructType | None = None) -> None:

@@ -46,7 +46,8 @@ class Node:
         self.children: list = []
         self.parent = parent
 
-    def text(self) -> str:
+    def text(self, between: str = "") -> str:
+        """All text below this node; ``between`` is put between neighbouring pieces."""
         parts: list[str] = []
         stack = [self]
         while stack:
@@ -55,7 +56,7 @@ class Node:
                 parts.append(node)
             else:
                 stack.extend(reversed(node.children))
-        return "".join(parts)
+        return between.join(parts)
 
     def iter_elements(self):
         """Descendant elements in document order (pre-order), the node itself first."""
@@ -145,10 +146,10 @@ def select_first(scope: Node, steps: list[frozenset]) -> Node | None:
     return None
 
 
-def first_text(scope: Node, steps: list[frozenset]) -> str | None:
+def first_text(scope: Node, steps: list[frozenset], between: str = "") -> str | None:
     """Trimmed text of the first match (no-break spaces count as whitespace), else None."""
     node = select_first(scope, steps)
-    return None if node is None else node.text().strip()
+    return None if node is None else node.text(between).strip()
 
 
 def _arrow_schema(schema: T.StructType) -> pa.Schema:
@@ -189,8 +190,11 @@ def extract_cards(pages: DataFrame, card: str, fields: dict[str, str], keep: lis
 
 
 def extract_page_text(pages: DataFrame, fields: dict[str, str], keep: list[str],
-                      html_col: str = "html") -> DataFrame:
-    """One row per page: the ``keep`` columns and the trimmed text of each selector's first match."""
+                      html_col: str = "html", between: str = "") -> DataFrame:
+    """One row per page: the ``keep`` columns and the trimmed text of each selector's first match.
+
+    ``between`` keeps the text of neighbouring elements apart.
+    """
     field_steps = [(name, parse_selector(sel)) for name, sel in fields.items()]
     src = pages.select(*keep, html_col)
     out_schema = T.StructType(
@@ -208,7 +212,7 @@ def extract_page_text(pages: DataFrame, fields: dict[str, str], keep: list[str],
                 for k in keep:
                     out[k].append(cols[k][i])
                 for name, steps in field_steps:
-                    out[name].append(first_text(root, steps))
+                    out[name].append(first_text(root, steps, between))
             yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
 
     return src.mapInArrow(run, out_schema)

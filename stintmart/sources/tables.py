@@ -8,7 +8,6 @@ previous run produced and lineage is cut at every written table.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from collections.abc import Iterable
@@ -182,11 +181,3 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a written table at ``path`` finished (Spark's ``_SUCCESS`` marker exists)."""
     return path_exists(spark, f"{path}/_SUCCESS")
 
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for use with the local file API."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_local_dir(path: str) -> None:
-    os.makedirs(local_path(path), exist_ok=True)

@@ -34,6 +34,7 @@ def test_text_rules(spark):
     assert _one(spark, tx.zip5(a), "979") is None
     assert _one(spark, tx.replace_first(a, "St Paul", "St. Paul"), "St Paul St Paul") == "St. Paul St Paul"
     assert _one(spark, tx.page_count(a), "1 2 Next 12") == 12
+    assert _one(spark, tx.page_count(a), "99999999999") == 1
     assert _one(spark, tx.page_count(a), "Next") == 1
     assert _one(spark, tx.page_count(a), None) == 1
     assert _one(spark, tx.squish(a), "  a \n\t b ") == "a b"

@@ -102,15 +102,8 @@ def test_scan_csv_keeps_spaces_newlines_and_zeros(spark, tmp_path):
 def test_relational_helpers(spark):
     df = spark.createDataFrame([("a", 2, "x"), ("a", 1, "y"), (None, 5, "z"), (None, 3, "w"), ("b", 1, "v")],
                                "k string, o int, v string")
-    first = {r["k"]: (r["o"], r["v"]) for r in rel.distinct_keep_first(df, "k", ["o"]).collect()}
-    assert first == {"a": (1, "y"), None: (3, "w"), "b": (1, "v")}
-    u = rel.union_tagged({False: df.select("k"), True: df.select("k", "v")}, "sub").collect()
-    assert len(u) == 10 and {r["sub"] for r in u} == {False, True}
-    p = rel.project_columns(df, ["v", ("key", "k"), ("one", F.lit(1))])
-    assert p.columns == ["v", "key", "one"]
     assert rel.drop_geometry(df.withColumn("geometry_x", F.lit(1)).withColumn("geometry", F.lit(2)),
                              "geometry").columns == ["k", "o", "v"]
-    assert rel.distinct_rows(df, ["k"]).count() == 3
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3, 4])

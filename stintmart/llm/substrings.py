@@ -174,24 +174,30 @@ def _open_windows(count: int, closing: list[dict], window: int) -> np.ndarray:
 
 
 def _suspect_windows(window: int):
-    """Per text: names and places of windows that may occur elsewhere, and whether an earlier document may hold them."""
+    """Per stretch of windows that may occur elsewhere: its place, the windows' names, and whether an earlier document may hold them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in texts.blocks(batch):
-                made: tuple[list, list, list] = ([], [], [])
+                owner, place, earlier, made = [], [], [], []
                 _, names, starts = read_names(block.column("text").to_pylist())
-                for begin, end, picks in zip(starts.tolist(), starts[1:].tolist(), block.column("picks").to_pylist()):
-                    windows = window_names(names[begin:end], window)
+                for d, (begin, end, picks) in enumerate(zip(starts.tolist(), starts[1:].tolist(), block.column("picks").to_pylist())):
+                    windows = window_names(names[begin:end], window).view(np.int64)
                     picks = [p for p in picks if p["low"] >= 0]
-                    places = np.flatnonzero(_open_windows(len(windows), [p for p in picks if not p["shared"]], window))
-                    earlier = _open_windows(len(windows), [p for p in picks if not p["earlier"]], window)
-                    for column, v in zip(made, (windows[places].view(np.int64), places.astype(np.int32), earlier[places])):
-                        column.append(v)
-                types = (pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.bool_()))
+                    state = _open_windows(len(windows), [p for p in picks if not p["shared"]], window).astype(np.int8)
+                    state += state * _open_windows(len(windows), [p for p in picks if not p["earlier"]], window)
+                    cuts = [0, *(np.flatnonzero(np.diff(state)) + 1).tolist(), len(state)]
+                    for i, j in zip(cuts, cuts[1:]):
+                        if i < j and state[i]:
+                            owner.append(d)
+                            place.append(i)
+                            earlier.append(bool(state[i] == 2))
+                            made.append(windows[i:j])
+                owner = pa.array(owner, pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [*(block.column(c) for c in ("doc_id", "text_key", "text")), *map(pa.array, made, types)],
-                    names=["doc_id", "text_key", "text", "windows", "places", "earlier"])
+                    [block.column("doc_id").take(owner), block.column("text_key").take(owner), pa.array(place, pa.int32()),
+                     pa.array(earlier, pa.bool_()), pa.array(made, pa.list_(pa.int64()))],
+                    names=["doc_id", "text_key", "place", "earlier", "windows"])
 
     return run
 
@@ -241,17 +247,15 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> tuple[DataFrame, DataFr
     marks = asked.join(shared, "name", "left").withColumn("shared", bare | F.col("first").isNotNull()).groupBy(
         "doc_id", "text_key").agg(F.max("shared").alias("any"), F.collect_list(F.struct(
             "low", "high", "shared", F.coalesce(F.col("first") < F.col("doc_id"), bare).alias("earlier"))).alias("picks"))
-    suspects = picked.join(marks.where("any").drop("any"), ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "picks")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    suspects = texts.stage(suspects.mapInArrow(
-        _suspect_windows(window), f"doc_id {kind}, text_key long, text string, windows array<long>, places array<int>, earlier array<boolean>"
-    ).where("size(windows) > 0").withColumn("row", F.monotonically_increasing_id()), "suspects")
-    first = suspects.select("doc_id", F.explode("windows").alias("name")).groupBy("name").agg(
-        F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("name", "first")
-    asked = suspects.select("row", "doc_id", F.explode(F.arrays_zip("windows", "places", "earlier")).alias("w")).where(
-        "w.earlier").select("row", "doc_id", F.col("w.windows").alias("name"), F.col("w.places").alias("place"))
-    repeated = asked.join(first, "name").where("first < doc_id").groupBy("row").agg(F.collect_list("place").alias("places"))
-    removed = suspects.select("row", "doc_id", "text_key", "text").join(repeated, "row").drop("row").mapInArrow(
+    suspects = texts.stage(picked.join(marks.where("any").drop("any"), ["doc_id", "text_key"]).select(
+        "doc_id", "text_key", "text", "picks").mapInArrow(
+        _suspect_windows(window), f"doc_id {kind}, text_key long, place int, earlier boolean, windows array<long>"), "suspects")
+    first = suspects.select("doc_id", F.explode("windows").alias("name")).groupBy("name").agg(F.min("doc_id").alias("first"))
+    asked = suspects.where("earlier").select("doc_id", "text_key", "place", F.posexplode("windows").alias("i", "name")).select(
+        "doc_id", "text_key", "name", (F.col("place") + F.col("i")).alias("place"))
+    repeated = asked.join(first, "name").where("first < doc_id").groupBy("doc_id", "text_key").agg(F.collect_set("place").alias("places"))
+    removed = picked.join(repeated, ["doc_id", "text_key"]).mapInArrow(
         _without(window), f"doc_id {kind}, text_key long, n_removed long, kept_sha256 string, kept_text string")
     return scanned.select("doc_id", "text_key", "n_words", "sha256"), removed
 

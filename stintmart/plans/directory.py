@@ -337,7 +337,7 @@ def publish_office_directory(geocoded: DataFrame, out_dir: str) -> DataFrame:
         attrs.write.mode("overwrite").parquet(parquet_path)
     published = spark.read.parquet(parquet_path)
     if not tables.is_complete(spark, f"{out_dir}/offices_csv"):
-        published.write.mode("overwrite").option("header", True).option(
+        published.write.mode("overwrite").option("header", True).option("escape", '"').option(
             "ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(f"{out_dir}/offices_csv")
     if not tables.is_complete(spark, f"{out_dir}/offices_json"):
         published.write.mode("overwrite").option("ignoreNullFields", False).json(f"{out_dir}/offices_json")

@@ -131,3 +131,13 @@ def test_refresh_office_directory_resumes(spark, sf001, tmp_path):
     js = spark.read.json(f"{out}/published/offices_json")
     assert published.count() == csv.count() == js.count() == len(first)
     assert not [c for c in published.columns if "geometry" in c]
+
+
+def test_published_copies_read_back_as_written(spark, tmp_path):
+    """Outer spaces, quotes, line breaks and a column without values survive in CSV and JSON."""
+    rows = [("1", "  Main St 5 ", None), ("2", 'Suite "B", floor 2', None), ("3", "two\nlines", None), ("4", None, None)]
+    published = d.publish_office_directory(spark.createDataFrame(rows, "office string, address string, agency string"), str(tmp_path))
+    csv = tables.scan_csv(spark, f"{tmp_path}/offices_csv", published.schema)
+    js = spark.read.schema(published.schema).json(f"{tmp_path}/offices_json")
+    assert sorted(map(tuple, published.collect())) == sorted(map(tuple, csv.collect())) == sorted(map(tuple, js.collect())) == rows
+    assert all('"agency":null' in r["value"] for r in spark.read.text(f"{tmp_path}/offices_json").collect())

@@ -104,14 +104,22 @@ def _scan(reach: int):
     return scan
 
 
+def _terms(text: str) -> set[str]:
+    return {m.lower() for m in set(_TERM.findall(text))}
+
+
 def term_documents(docs: DataFrame, held: int = 500_000) -> DataFrame:
-    """(term, n_docs): documents of the whole corpus that hold each term; a task adds up before it shuffles."""
+    """(term, n_docs): different texts of the whole corpus that hold each term.
+
+    Texts travel as their different terms, to be told from their copies; then a
+    task adds up before it shuffles.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
         for batch in batches:
-            for t in batch.column("text").to_pylist():
-                counts.update(set(_TERM.findall((t or "").lower())))
+            for t in batch.column("terms").to_pylist():
+                counts.update(t.split())
                 if len(counts) >= held:
                     yield batch_of(counts)
                     counts.clear()
@@ -121,7 +129,10 @@ def term_documents(docs: DataFrame, held: int = 500_000) -> DataFrame:
         return pa.RecordBatch.from_arrays(
             [pa.array(map(_number, counts), pa.int64()), pa.array(counts.values(), pa.int64())], names=["term", "n"])
 
-    return docs.select("text").mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n_docs"))
+    each = texts.map_texts(docs.select("text", texts.text_key(F.col("text")).alias("text_key")), ["text_key"],
+                           lambda block: [[" ".join(_terms(t)) for t in block]], [T.StructField("terms", T.StringType())])
+    once = each.dropDuplicates(["text_key"]).select("terms")
+    return once.mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n_docs"))
 
 
 def disclosing_terms(found: DataFrame, docs: DataFrame, reveals: float = 0.9, narrows: float = 0.75,
@@ -130,15 +141,15 @@ def disclosing_terms(found: DataFrame, docs: DataFrame, reveals: float = 0.9, na
 
     Disclosure is pointwise mutual information over the entity's information
     content, log(N n_te / (n_t n_e)) / log(N / n_e): 1 if the term occurs only
-    with the entity, 0 if it occurs as often without it. N is the number of
-    documents. A pair seen in fewer than ``min_documents`` different texts is no
+    with the entity, 0 if it occurs as often without it. All counts, N for the
+    whole corpus included, are of different texts, so copies change nothing. A pair seen in fewer than ``min_documents`` different texts is no
     evidence, since any rare word, or any word of a copied text, would then
     disclose.
     """
     pairs = found.select("text_key", F.explode("near").alias("n")).select("text_key", "n.term", "n.entity").distinct()
     joint = pairs.groupBy("term", "entity").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= min_documents)
     entities = pairs.select("text_key", "entity").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    total = docs.agg(F.count("*").alias("n"))  # one row
+    total = docs.agg(F.count_distinct(texts.text_key(F.col("text"))).alias("n"))  # one row
     share = F.log(F.col("n") * F.col("n_both") / F.col("n_docs") / F.col("n_entity")) / F.log(F.col("n") / F.col("n_entity"))
     return joint.join(entities, "entity").join(term_documents(docs), "term").join(F.broadcast(total)).where(
         "n > n_entity").withColumn("share", share).where(F.col("share") >= narrows).select(

@@ -101,6 +101,14 @@ def test_terms_that_reveal_an_entity(make_docs):
     assert {r.text for r in pii.sanitise(docs).where("doc_id = 0").collect()} == {f"{common}  [EMAIL] taila"}
 
 
+def test_copies_do_not_hide_a_revealing_term(make_docs):
+    """A name and an address that stand together in two texts, one of them copied many times. All made up."""
+    letters = "abcdefghijklmnopqrst"
+    rows = [(i, f"these words stand everywhere tail{letters[i]}{' Zanzibarov mail@example.org' * (i < 2)}") for i in range(20)]
+    found = pii.find_personal_data(make_docs(rows + [rows[0]] * 300)).where("doc_id < 2").collect()
+    assert len(found) == 302 and all("reveals:" in r.spans for r in found)
+
+
 def test_cutoffs_spare_good_texts(spark):
     draw = random.Random(3)
     good = [("en", *(draw.randint(0, 100) for _ in quality_rules.RULES)) for _ in range(20_000)] + [("xx", 1, 1, 1, 1)]

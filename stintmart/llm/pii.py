@@ -9,8 +9,10 @@ removal, or for a general label where they only narrow the entity down.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from stintmart.llm import spans, texts
 from stintmart.sources import tables
@@ -30,7 +33,7 @@ _IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+\.([0-9]++)\.([0-9]++)\.([0-9]++)"
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]")
-_TERM = re.compile(r"[^\W\d_]{4,}")
+_TERM = re.compile(r"[^\W\d_]+")
 
 
 def _emails(text: str) -> list[tuple[int, int]]:
@@ -76,32 +79,23 @@ def _number(value: str) -> int:
     return xxhash.xxh64_intdigest(value.encode("utf-8", "surrogatepass")) - (1 << 63)
 
 
-NEAR = T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()),
-                     T.StructField("term", T.LongType()), T.StructField("entity", T.LongType())])
 _FIELDS = [*[T.StructField(f"n_{k}", T.LongType()) for k in KINDS[:4]], T.StructField("base_sha256", T.StringType()),
-           T.StructField("base", T.ArrayType(spans.MARK)), T.StructField("near", T.ArrayType(NEAR))]
+           T.StructField("base", T.ArrayType(spans.MARK)), T.StructField("terms", T.ArrayType(T.LongType())),
+           T.StructField("entities", T.ArrayType(T.LongType()))]
 
 
-def _near(text: str, found: list[spans.Span], reach: int) -> list[dict]:
-    """Terms within ``reach`` characters of each entity, outside any entity."""
-    out = []
-    for a, b, kind in found:
-        entity = _number(f"{kind}:{text[a:b]}")
-        for m in _TERM.finditer(text, max(0, a - reach), b + reach):
-            if not any(s < m.end() and m.start() < e for s, e, _ in found):
-                out.append(dict(zip(NEAR.names, (*m.span(), _number(m[0].lower()), entity))))
-    return out
+def _entities(text: str, found: list[spans.Span]) -> set[int]:
+    return {_number(f"{kind}:{text[a:b]}") for a, b, kind in found}
 
 
-def _scan(reach: int):
-    def scan(block: list[str]) -> list[list]:
-        found = [patterns(t) for t in block]
-        return [*[[sum(s[2] == k for s in f) for f in found] for k in range(4)],
-                [spans.digest(spans.written(f, KINDS)) for f in found],
-                [[dict(zip(spans.MARK.names, s)) for s in f] for f in found],
-                [_near(t, f, reach) for t, f in zip(block, found)]]
-
-    return scan
+def _scan(block: list[str]) -> list[list]:
+    """Per text the values of ``_FIELDS``; its terms are listed only if it holds an entity."""
+    found = [patterns(t) for t in block]
+    return [*[[sum(s[2] == k for s in f) for f in found] for k in range(4)],
+            [spans.digest(spans.written(f, KINDS)) for f in found],
+            [[dict(zip(spans.MARK.names, s)) for s in f] for f in found],
+            [list(map(_number, _terms(t))) if f else [] for t, f in zip(block, found)],
+            [list(_entities(t, f)) for t, f in zip(block, found)]]
 
 
 def _terms(text: str) -> set[str]:
@@ -135,62 +129,96 @@ def term_documents(docs: DataFrame, held: int = 500_000) -> DataFrame:
     return once.mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n_docs"))
 
 
-def disclosing_terms(found: DataFrame, docs: DataFrame, reveals: float = 0.9, narrows: float = 0.75,
+def _pairs(found: DataFrame, min_documents: int) -> DataFrame:
+    """(text_key, term, entity, n_entity): each term of a text with each of its entities found in ``min_documents`` texts."""
+    once = found.select("text_key", "terms", "entities").dropDuplicates(["text_key"])
+    held = once.select("text_key", F.explode("entities").alias("entity"))
+    often = held.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= min_documents)
+    entities = held.join(often, "entity").groupBy("text_key").agg(F.collect_list(F.struct("entity", "n_entity")).alias("held"))
+    return once.select("text_key", "terms").join(entities, "text_key").select(
+        "text_key", F.explode("terms").alias("term"), "held").select("text_key", "term", F.inline("held"))
+
+
+def disclosing_terms(pairs: DataFrame, docs: DataFrame, reveals: float = 0.9, narrows: float = 0.75,
                      min_documents: int = 2) -> DataFrame:
-    """(term, entity, kind) of the terms that disclose an entity, from ``found(text_key, near)``.
+    """(term, entity, kind) of the terms that disclose an entity, from ``pairs(text_key, term, entity, n_entity)``.
 
     Disclosure is pointwise mutual information over the entity's information
     content, log(N n_te / (n_t n_e)) / log(N / n_e): 1 if the term occurs only
     with the entity, 0 if it occurs as often without it. All counts, N for the
-    whole corpus included, are of different texts, so copies change nothing. A pair seen in fewer than ``min_documents`` different texts is no
-    evidence, since any rare word, or any word of a copied text, would then
-    disclose.
+    whole corpus included, are of different texts, so copies change nothing. A pair
+    seen in fewer than ``min_documents`` different texts is no evidence, since any
+    rare word, or any word of a copied text, would then disclose.
     """
-    pairs = found.select("text_key", F.explode("near").alias("n")).select("text_key", "n.term", "n.entity").distinct()
-    joint = pairs.groupBy("term", "entity").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= min_documents)
-    entities = pairs.select("text_key", "entity").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
+    joint = pairs.groupBy("term", "entity", "n_entity").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= min_documents)
     total = docs.agg(F.count_distinct(texts.text_key(F.col("text"))).alias("n"))  # one row
     share = F.log(F.col("n") * F.col("n_both") / F.col("n_docs") / F.col("n_entity")) / F.log(F.col("n") / F.col("n_entity"))
-    return joint.join(entities, "entity").join(term_documents(docs), "term").join(F.broadcast(total)).where(
+    return joint.join(term_documents(docs), "term").join(F.broadcast(total)).where(
         "n > n_entity").withColumn("share", share).where(F.col("share") >= narrows).select(
         "term", "entity", F.when(F.col("share") >= reveals, 4).otherwise(5).alias("kind"))
 
 
-def _marks(found: DataFrame, docs: DataFrame) -> DataFrame:
-    """(row, added): the disclosing terms of each row of ``found(row, text_key, near)``."""
-    near = found.select("row", F.explode("near").alias("n")).select("row", "n.*")
-    return near.join(disclosing_terms(found, docs), ["term", "entity"]).groupBy("row").agg(
-        F.collect_set(F.struct("start", "end", "kind")).alias("added"))
+def _occurrences(text: str, base: list[dict], disclosing: dict[int, int]) -> list[dict]:
+    """Every place of a disclosing term in the text, outside any entity."""
+    kinds = {w: disclosing.get(_number(w.lower())) for w in set(_TERM.findall(text))}
+    starts = sorted(s["start"] for s in base)
+    ends = list(accumulate((s["end"] for s in sorted(base, key=lambda s: s["start"])), max))
+    out = []
+    for m in _TERM.finditer(text):
+        if kinds[m[0]]:
+            before = bisect_left(starts, m.end())  # entities that start before the term ends
+            if not before or ends[before - 1] <= m.start():
+                out.append(dict(zip(spans.MARK.names, (*m.span(), kinds[m[0]]))))
+    return out
+
+
+def _with_marks(found: DataFrame, docs: DataFrame, min_documents: int = 2) -> DataFrame:
+    """``found(text_key, text, base, terms, entities, ...)`` with ``marks``: its entities and the terms that disclose them."""
+    pairs = _pairs(found, min_documents)
+    terms = pairs.join(disclosing_terms(pairs, docs, min_documents=min_documents), ["term", "entity"]).groupBy(
+        "text_key", "term").agg(F.min("kind").alias("kind")).groupBy("text_key").agg(
+        F.collect_list(F.struct("term", "kind")).alias("disclosing"))
+    rows = found.drop("terms", "entities")
+    marks = T.StructField("marks", T.ArrayType(spans.MARK))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = []
+            for text, base, terms in zip(*(batch.column(c).to_pylist() for c in ("text", "base", "disclosing"))):
+                made.append(base + (_occurrences(text, base, {t["term"]: t["kind"] for t in terms}) if terms else []))
+            names = batch.schema.names[:-1]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(made, to_arrow_type(marks.dataType))],
+                                             names=[*names, "marks"])
+
+    joined = rows.join(terms, "text_key", "left").select(*rows.columns, "disclosing")
+    return joined.mapInArrow(run, T.StructType([*rows.schema, marks]))
 
 
-def find_personal_data(docs: DataFrame, reach: int = 100) -> DataFrame:
+def find_personal_data(docs: DataFrame) -> DataFrame:
     """Per row of ``docs(doc_id, text)``: counts by pattern, their digest, and all spans.
 
-    ``spans`` adds to the pattern matches the terms within ``reach`` characters
-    that reveal an entity or narrow it down. A NULL or empty text has none.
-    Repeated rows are each reported and count as one text. An empty table
-    gives an empty result.
+    ``spans`` adds to the pattern matches every occurrence, anywhere in the
+    text, of the terms that reveal one of its entities or narrow it down. A
+    NULL or empty text has none. Repeated rows are each reported and count as
+    one text. An empty table gives an empty result.
     """
     keyed = docs.select("doc_id", "text", texts.text_key(F.col("text")).alias("text_key"))
-    found = texts.map_texts(keyed, ["doc_id", "text_key"], _scan(reach), _FIELDS)
-    # The row number is written with the rows, so later steps agree on it.
-    found = texts.stage(found.withColumn("row", F.monotonically_increasing_id()), "personal")
-    return found.join(_marks(found, docs), "row", "left").select(
-        "doc_id", *[f"n_{k}" for k in KINDS[:4]], "base_sha256",
-        spans.merged(F.col("base"), F.coalesce("added", spans.no_marks()), KINDS).alias("spans"))
+    found = texts.map_texts(keyed, ["doc_id", "text", "text_key"], _scan, _FIELDS)
+    # Only texts with an entity are read again.
+    found = texts.stage(found.withColumn("text", F.when(F.size("base") > 0, F.col("text"))), "personal")
+    out = ["doc_id", *[f"n_{k}" for k in KINDS[:4]], "base_sha256"]
+    marked = _with_marks(found.where("size(base) > 0"), docs)
+    return found.where("size(base) = 0").select(*out, F.lit("").alias("spans")).unionByName(
+        marked.select(*out, spans.merged(F.col("marks"), spans.no_marks(), KINDS).alias("spans")))
 
 
-def sanitise(docs: DataFrame, reach: int = 100,
-             labels: Sequence[str] = ("[EMAIL]", "[IP]", "[CARD]", "[PHONE]", "", "[TERM]")) -> DataFrame:
+def sanitise(docs: DataFrame, labels: Sequence[str] = ("[EMAIL]", "[IP]", "[CARD]", "[PHONE]", "", "[TERM]")) -> DataFrame:
     """``docs`` with personal data replaced by labels, revealing terms removed and narrowing ones generalised."""
     needed, held = ("text",), ("text", "others")
-    found = texts.map_texts(texts.packed(docs, needed), held, lambda block: _scan(reach)(block)[-2:], _FIELDS[-2:])
+    found = texts.map_texts(texts.packed(docs, needed), held, lambda block: _scan(block)[-3:], _FIELDS[-3:])
     plain = found.where("size(base) = 0").select(*texts.unpacked(docs.columns, needed))
-    found = texts.stage(found.where("size(base) > 0").withColumns(
-        {"row": F.monotonically_increasing_id(), "text_key": texts.text_key(F.col("text"))}), "personal")
-    marked = found.join(_marks(found, docs), "row", "left").withColumn(
-        "marks", F.concat("base", F.coalesce("added", spans.no_marks())))
-    replaced = spans.replace_marked(marked, labels, held)
+    found = texts.stage(found.where("size(base) > 0").withColumn("text_key", texts.text_key(F.col("text"))), "personal")
+    replaced = spans.replace_marked(_with_marks(found, docs), labels, held)
     return plain.unionByName(spans.with_length(replaced.select(*texts.unpacked(docs.columns, needed))))
 
 

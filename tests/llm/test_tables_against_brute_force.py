@@ -109,6 +109,15 @@ def test_copies_do_not_hide_a_revealing_term(make_docs):
     assert len(found) == 302 and all("reveals:" in r.spans for r in found)
 
 
+def test_revealing_terms_are_found_in_the_whole_text(make_docs):
+    """A short name far from the address, and again later on, all made up; a longer word that starts like it stays."""
+    far = "these words stand everywhere " * 20
+    docs = make_docs([(i, f"Ngo {far}mail@example.org {far}NGO Ngong{' these' * i}" if i < 4 else f"{far}Ngong{' these' * i}")
+                      for i in range(20)])
+    assert {r.text for r in pii.sanitise(docs).where("doc_id < 4").collect()} == {
+        f" {far}[EMAIL] {far} Ngong{' these' * i}" for i in range(4)}
+
+
 def test_cutoffs_spare_good_texts(spark):
     draw = random.Random(3)
     good = [("en", *(draw.randint(0, 100) for _ in quality_rules.RULES)) for _ in range(20_000)] + [("xx", 1, 1, 1, 1)]

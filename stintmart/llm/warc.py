@@ -3,7 +3,8 @@
 An archive file is a row of gzip members, one record each. Payloads that occur
 more than once are stored once; the other records revisit the first. The
 reader checks every record and, where one fails, goes on at the next place a
-record starts, so a damaged stretch costs only the records it touches.
+record starts, so a damaged stretch costs only the records it touches. In a
+member of many records, those that can still be decompressed are kept.
 """
 
 from __future__ import annotations
@@ -105,51 +106,91 @@ def _parse(data: bytes, at: int) -> tuple[Record, int]:
     return Record(headers, block), stop + 4
 
 
-def _member(data: bytes, at: int) -> tuple[bytes, int]:
-    """The gzip member at ``at``, decompressed and checked, and where it ends."""
+def _member(data: bytes, at: int) -> tuple[bytes, int, str]:
+    """The gzip member at ``at``, decompressed as far as it goes, where it ends, and what is wrong with it, if anything."""
     z, out, pos = zlib.decompressobj(31), [], at
     try:
         while not z.eof and pos < len(data):
             out.append(z.decompress(data[pos:pos + _STEP]))
             pos += _STEP
     except zlib.error as e:
-        raise ValueError(f"damaged member: {e}") from None
-    if not z.eof:
-        raise ValueError("member without end")
-    return b"".join(out), min(pos, len(data)) - len(z.unused_data)
+        return _before_damage(data, at), len(data), f"damaged member: {e}"
+    return b"".join(out), min(pos, len(data)) - len(z.unused_data), "" if z.eof else "member without end"
+
+
+def _before_damage(data: bytes, at: int) -> bytes:
+    """What the damaged gzip member at ``at`` holds up to the byte where decompression fails."""
+    z, out, pos, step = zlib.decompressobj(31), [], at, _STEP
+    while step:
+        before = z.copy()
+        try:
+            out.append(z.decompress(data[pos:pos + step]))
+            pos += step
+        except zlib.error:
+            z, step = before, step // 2
+    return b"".join(out)
+
+
+def _records(text: bytes) -> Iterator[Record | tuple[int, int, str]]:
+    """The good records of a decompressed member, and (start, end, reason) of the stretches between them."""
+    at, bad, reason = 0, None, ""
+    while at < len(text):
+        try:
+            record, end = _parse(text, at)
+        except ValueError as e:
+            if bad is None:
+                bad, reason = at, str(e)
+            version = _VERSION.search(text, at + 1)
+            at = version.start() if version else len(text)
+            continue
+        if bad is not None:
+            yield bad, at, reason
+            bad = None
+        yield record
+        at = end
+    if bad is not None:
+        yield bad, len(text), reason
 
 
 def salvage(data: bytes) -> Iterator[Record | tuple[int, int, str]]:
     """Every record of an archive file that passes its checks, and (start, end, reason) of each stretch given up.
 
-    Plain and gzipped files are told apart by their first good record. After a
+    Plain and gzipped stretches are told apart by their first bytes. After a
     failure the search goes on, byte by byte, for the next member or version
-    line that starts a good record.
+    line that starts a good record. Places are bytes of the file: a gap inside
+    a gzip member of several records names the member, and its reason the
+    place in the decompressed member.
     """
     at, bad, reason = 0, None, ""
     while at < len(data):
-        try:
-            if data.startswith(_MAGIC, at):
-                text, end = _member(data, at)
-                found, inner = [], 0
-                while inner < len(text):
-                    record, inner = _parse(text, inner)
-                    found.append(record)
-            else:
+        wrong = ""
+        if data.startswith(_MAGIC, at):
+            text, end, wrong = _member(data, at)
+            found = list(_records(text))
+            if not any(isinstance(x, Record) for x in found):
+                wrong = wrong or (found[0][2] if found else "")
+                found = []
+            elif wrong:  # one gap stands for all that is lost of a damaged member
+                found = [x for x in found if isinstance(x, Record)]
+            found = [x if isinstance(x, Record) else (at, end, f"{x[2]}, decompressed bytes {x[0]} to {x[1]}") for x in found]
+        else:
+            try:
                 record, end = _parse(data, at)
                 found = [record]
-        except ValueError as e:
-            if bad is None:
-                bad, reason = at, str(e)
-            version = _VERSION.search(data, at + 1)
-            starts = [x for x in (data.find(_MAGIC, at + 1), version.start() if version else -1) if x >= 0]
-            at = min(starts, default=len(data))
-            continue
-        if bad is not None:
+            except ValueError as e:
+                found, wrong = [], str(e)
+        if bad is not None and (found or not wrong):
             yield bad, at, reason
             bad = None
         yield from found
-        at = end
+        if not wrong:
+            at = end
+            continue
+        if bad is None:
+            bad, reason = at, wrong
+        version = _VERSION.search(data, at + 1)
+        starts = [x for x in (data.find(_MAGIC, at + 1), version.start() if version else -1) if x >= 0]
+        at = min(starts, default=len(data))
     if bad is not None:
         yield bad, len(data), reason
 

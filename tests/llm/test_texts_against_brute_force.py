@@ -175,6 +175,24 @@ def test_salvage_after_damage():
     assert warc.gzip_member(b"x" * (1 << 24))[-1] == 0
 
 
+def test_salvage_from_one_member_of_many_records():
+    """A whole archive in one gzip member, with damage made up for the test: in a record, in the compressed bytes, and cut short."""
+    draw = random.Random(10)
+    pages = [random_text(draw, "abcdefgh <>", 4000).encode() for _ in range(40)]
+    plain = bytearray(b"".join(warc._member(warc.encode(f"{i}", "u", "", len(p), p, None), 0)[0] for i, p in enumerate(pages)))
+    whole = warc.gzip_member(bytes(plain))
+    plain[plain.index(b"<10>") + 600] ^= 1
+    hit = bytearray(whole)
+    hit[len(hit) // 2:len(hit) // 2 + 40] = b"\xff" * 40
+    for damaged, least in ((warc.gzip_member(bytes(plain)), 39), (bytes(hit), 15), (whole[:len(whole) // 2], 15)):
+        found = list(warc.salvage(damaged))
+        kept = [int(r.headers["warc-record-id"][1:-1]) for r in found if isinstance(r, warc.Record)]
+        assert least <= len(kept) < 40 and kept == [i for i in range(40) if i in kept]
+        assert all(r.block.endswith(pages[i]) for i, r in zip(kept, (r for r in found if isinstance(r, warc.Record))))
+        (start, end, reason), = [r for r in found if not isinstance(r, warc.Record)]
+        assert reason and 0 <= start < end <= len(damaged)
+
+
 def test_interior_symbols_agree():
     """Equal passages in different surroundings get equal symbols wherever their own words decide."""
     draw = random.Random(9)

@@ -3,7 +3,9 @@
 Addresses and numbers are found by pattern. A term can still disclose whose
 they were: corpus co-occurrence measures how much of an entity's information
 a term carries, and terms above the disclosure threshold are marked for
-removal, or for a general label where they only narrow the entity down.
+removal, or for a general label where they only narrow the entity down. Most
+entities occur in one text, so terms are also held against what entities have
+in common: the domain of an address, the beginning of a number, and the kind.
 """
 
 from __future__ import annotations
@@ -79,13 +81,26 @@ def _number(value: str) -> int:
     return xxhash.xxh64_intdigest(value.encode("utf-8", "surrogatepass")) - (1 << 63)
 
 
+ENTITY = T.StructType([T.StructField("entity", T.LongType()), T.StructField("coarse", T.BooleanType())])
 _FIELDS = [*[T.StructField(f"n_{k}", T.LongType()) for k in KINDS[:4]], T.StructField("base_sha256", T.StringType()),
            T.StructField("base", T.ArrayType(spans.MARK)), T.StructField("terms", T.ArrayType(T.LongType())),
-           T.StructField("entities", T.ArrayType(T.LongType()))]
+           T.StructField("entities", T.ArrayType(ENTITY))]
 
 
-def _entities(text: str, found: list[spans.Span]) -> set[int]:
-    return {_number(f"{kind}:{text[a:b]}") for a, b, kind in found}
+def _group(value: str, kind: int) -> str:
+    """An address's domain, an IP's first three numbers, a card's issuer or a phone number without its last four digits."""
+    if kind < 2:
+        return value.rpartition("@")[2].lower() if kind == 0 else value.rpartition(".")[0]
+    digits = _NOT_DIGIT.sub("", value)
+    return digits[:6] if kind == 2 else digits[:-4]
+
+
+def _entities(text: str, found: list[spans.Span]) -> list[dict]:
+    """Each entity by itself, and coarsely by its group and its kind."""
+    out = set()
+    for a, b, kind in found:
+        out |= {(f"{kind}:{text[a:b]}", False), (f"{kind} group:{_group(text[a:b], kind)}", True), (f"{kind}", True)}
+    return [{"entity": _number(name), "coarse": coarse} for name, coarse in out]
 
 
 def _scan(block: list[str]) -> list[list]:
@@ -95,7 +110,7 @@ def _scan(block: list[str]) -> list[list]:
             [spans.digest(spans.written(f, KINDS)) for f in found],
             [[dict(zip(spans.MARK.names, s)) for s in f] for f in found],
             [list(map(_number, _terms(t))) if f else [] for t, f in zip(block, found)],
-            [list(_entities(t, f)) for t, f in zip(block, found)]]
+            [_entities(t, f) for t, f in zip(block, found)]]
 
 
 def _terms(text: str) -> set[str]:
@@ -129,33 +144,40 @@ def term_documents(docs: DataFrame, held: int = 500_000) -> DataFrame:
     return once.mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n_docs"))
 
 
-def _pairs(found: DataFrame, min_documents: int) -> DataFrame:
-    """(text_key, term, entity, n_entity): each term of a text with each of its entities found in ``min_documents`` texts."""
+def _pairs(found: DataFrame) -> DataFrame:
+    """(text_key, term, entity, coarse, n_entity): each term of a text with each of its entities that other texts hold, too.
+
+    An entity of one text has no share of its own in ``disclosing_terms``; its group and kind stand for it.
+    """
     once = found.select("text_key", "terms", "entities").dropDuplicates(["text_key"])
-    held = once.select("text_key", F.explode("entities").alias("entity"))
-    often = held.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= min_documents)
-    entities = held.join(often, "entity").groupBy("text_key").agg(F.collect_list(F.struct("entity", "n_entity")).alias("held"))
+    held = once.select("text_key", F.inline("entities"))
+    often = held.groupBy("entity").agg(F.count("*").alias("n_entity")).where("n_entity > 1")
+    entities = held.join(often, "entity").groupBy("text_key").agg(
+        F.collect_list(F.struct("entity", "coarse", "n_entity")).alias("held"))
     return once.select("text_key", "terms").join(entities, "text_key").select(
         "text_key", F.explode("terms").alias("term"), "held").select("text_key", "term", F.inline("held"))
 
 
-def disclosing_terms(pairs: DataFrame, docs: DataFrame, reveals: float = 0.9, narrows: float = 0.75,
-                     min_documents: int = 2) -> DataFrame:
-    """(term, entity, kind) of the terms that disclose an entity, from ``pairs(text_key, term, entity, n_entity)``.
+def disclosing_terms(pairs: DataFrame, docs: DataFrame, reveals: float = 0.9, narrows: float = 0.75) -> DataFrame:
+    """(term, entity, kind) of the terms that disclose an entity, from ``pairs(text_key, term, entity, coarse, n_entity)``.
 
     Disclosure is pointwise mutual information over the entity's information
-    content, log(N n_te / (n_t n_e)) / log(N / n_e): 1 if the term occurs only
-    with the entity, 0 if it occurs as often without it. All counts, N for the
-    whole corpus included, are of different texts, so copies change nothing. A pair
-    seen in fewer than ``min_documents`` different texts is no evidence, since any
-    rare word, or any word of a copied text, would then disclose.
+    content, log(p / q) / log(1 / q), where q is the entity's share of all texts
+    and p its share of the term's texts: 1 if the term occurs only with the
+    entity, 0 if it occurs as often without it. A pair seen in one text tells
+    nothing by itself, or any rare word would disclose; there the coarse entities
+    decide, and a term that discloses one narrows down those it stands for. Their
+    p is smoothed, as chance meetings are common: one text, the one to be judged,
+    is left out, and half a text at the rate q is added. All counts are of
+    different texts, so copies change nothing.
     """
-    joint = pairs.groupBy("term", "entity", "n_entity").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= min_documents)
+    joint = pairs.groupBy("term", "entity", "coarse", "n_entity").agg(F.count("*").alias("n_both"))
     total = docs.agg(F.count_distinct(texts.text_key(F.col("text"))).alias("n"))  # one row
-    share = F.log(F.col("n") * F.col("n_both") / F.col("n_docs") / F.col("n_entity")) / F.log(F.col("n") / F.col("n_entity"))
-    return joint.join(term_documents(docs), "term").join(F.broadcast(total)).where(
-        "n > n_entity").withColumn("share", share).where(F.col("share") >= narrows).select(
-        "term", "entity", F.when(F.col("share") >= reveals, 4).otherwise(5).alias("kind"))
+    q = F.col("n_entity") / F.col("n")
+    p = F.when(F.col("coarse"), (F.col("n_both") - 1 + q / 2) / (F.col("n_docs") - 0.5)).otherwise(F.col("n_both") / F.col("n_docs"))
+    return joint.where("n_both > 1").join(term_documents(docs), "term").join(F.broadcast(total)).where(
+        "n > n_entity").withColumn("share", F.log(p / q) / -F.log(q)).where(F.col("share") >= narrows).select(
+        "term", "entity", F.when((F.col("share") >= reveals) & ~F.col("coarse"), 4).otherwise(5).alias("kind"))
 
 
 def _occurrences(text: str, base: list[dict], disclosing: dict[int, int]) -> list[dict]:
@@ -172,10 +194,10 @@ def _occurrences(text: str, base: list[dict], disclosing: dict[int, int]) -> lis
     return out
 
 
-def _with_marks(found: DataFrame, docs: DataFrame, min_documents: int = 2) -> DataFrame:
+def _with_marks(found: DataFrame, docs: DataFrame) -> DataFrame:
     """``found(text_key, text, base, terms, entities, ...)`` with ``marks``: its entities and the terms that disclose them."""
-    pairs = _pairs(found, min_documents)
-    terms = pairs.join(disclosing_terms(pairs, docs, min_documents=min_documents), ["term", "entity"]).groupBy(
+    pairs = _pairs(found)
+    terms = pairs.join(disclosing_terms(pairs, docs), ["term", "entity"]).groupBy(
         "text_key", "term").agg(F.min("kind").alias("kind")).groupBy("text_key").agg(
         F.collect_list(F.struct("term", "kind")).alias("disclosing"))
     rows = found.drop("terms", "entities")

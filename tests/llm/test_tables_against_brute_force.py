@@ -118,6 +118,13 @@ def test_revealing_terms_are_found_in_the_whole_text(make_docs):
         f" {far}[EMAIL] {far} Ngong{' these' * i}" for i in range(4)}
 
 
+def test_terms_that_narrow_down_addresses_of_one_text_each(make_docs):
+    """No address occurs twice, but a company's name only stands beside addresses of its domain. All made up."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    docs = make_docs([(i, f"everywhere {letters[i % 26] * 9}{i} {f'Zanzico u{i}@zanzi.example' if i < 5 else ''}") for i in range(100)])
+    assert {r.text for r in pii.sanitise(docs).where("doc_id = 3").collect()} == {"everywhere ddddddddd3 [TERM] [EMAIL]"}
+
+
 def test_cutoffs_spare_good_texts(spark):
     draw = random.Random(3)
     good = [("en", *(draw.randint(0, 100) for _ in quality_rules.RULES)) for _ in range(20_000)] + [("xx", 1, 1, 1, 1)]

@@ -9,6 +9,7 @@ document and the offsets of its toxic words.
 
 from __future__ import annotations
 
+import pickle
 import re
 import string
 from collections import Counter
@@ -191,20 +192,28 @@ def tag(tagger: Tagger, block: list[str], threshold: float = 0.5) -> tuple[list[
     return _sigmoid(x @ np.array(tagger.document)).tolist(), spans
 
 
-def fit(docs: DataFrame, labels: DataFrame, most_toxic: int = 1000) -> Tagger:
+def fit(docs: DataFrame, labels: DataFrame, most_toxic: int = 1500) -> Tagger:
     """Learn from ``labels(doc_id, toxic)`` on at most ``most_toxic`` toxic and twice as many clean documents.
 
-    The bound keeps training on one machine; which rows are taken depends on
-    their ids alone. A document labelled both ways counts as toxic.
+    The bound keeps training in one task, which returns the tagger alone, so the
+    texts never reach the driver; which rows are taken depends on their ids
+    alone. A document labelled both ways counts as toxic.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     if not counts:
         return train([], 0.0)
+    toxic_share = counts.get(1, 0) / sum(counts.values())
     draw = [known.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n) for c, n in ((0, 2 * most_toxic), (1, most_toxic))]
     picked = F.broadcast(draw[0].unionByName(draw[1]))  # 3 * most_toxic ids at most
-    rows = docs.select("doc_id", "text").join(picked, "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").collect()
-    return train([(r["text"] or "", r["toxic"] == 1) for r in rows], counts.get(1, 0) / sum(counts.values()))
+    rows = docs.select("doc_id", "text").join(picked, "doc_id").dropDuplicates(["doc_id"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = [(t or "", c == 1) for b in batches for t, c in zip(b.column("text").to_pylist(), b.column("toxic").to_pylist())]
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(train(sample, toxic_share))], pa.binary())], names=["tagger"])
+
+    made = rows.repartition(1).sortWithinPartitions("doc_id").select("text", "toxic").mapInArrow(run, "tagger binary").collect()
+    return pickle.loads(made[0]["tagger"]) if made else train([], toxic_share)
 
 
 def score(docs: DataFrame, tagger: Tagger, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:

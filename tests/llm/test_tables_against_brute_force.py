@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from stintmart.llm import mixing, pii, quality_rules, secrets, simhash, substrings, texts
+from stintmart.llm import mixing, pii, quality_rules, secrets, simhash, substrings, texts, toxicity
 from tests.llm.test_texts_against_brute_force import removed_by_brute_force
 
 
@@ -133,3 +133,13 @@ def test_cutoffs_spare_good_texts(spark):
         lost = sum(g[i] > limits["en", rule] for g in good) / len(good)
         assert 0 < lost < 0.02
         assert ("xx", rule) not in limits  # one text proves nothing
+
+
+def test_training_sample_is_taken_whole(make_docs, spark, monkeypatch):
+    """1500 toxic and 3000 clean texts are learned from, and none of them reaches the calling process. All made up."""
+    docs = make_docs([(i, f"calm{i % 50} {'vile' if i % 3 == 0 else 'kind'} w{i}") for i in range(4500)])
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(4500)], "doc_id long, toxic int")
+    expected = toxicity.train([(r.text, r.doc_id % 3 == 0) for r in docs.orderBy("doc_id").collect()], 1 / 3)
+    monkeypatch.setattr(toxicity.texts, "read_words", None)
+    found = toxicity.fit(docs, labels)
+    assert found.weights == pytest.approx(expected.weights) and found.document == pytest.approx(expected.document)

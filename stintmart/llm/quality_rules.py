@@ -13,7 +13,7 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,6 +82,11 @@ def at_most_chance(rejected: int, seen: int, share: float) -> float:
     return float(min(1.0, np.exp(logs - logs.max()).sum() * math.exp(logs.max())))
 
 
+def _capped(rate: Column) -> Column:
+    """Rates are learned and compared up to 10,000, so few different ones are counted, and a cutoff there rejects nothing."""
+    return F.least(rate, F.lit(10_000))
+
+
 def cutoffs(good: DataFrame, false_rejection: float = 0.01, error: float = 0.05) -> dict[tuple[str | None, str], int]:
     """The strictest safe cutoff by (stratum, rule), from ``good(stratum, <rule>...)``, whole-number rates of good texts.
 
@@ -93,7 +98,7 @@ def cutoffs(good: DataFrame, false_rejection: float = 0.01, error: float = 0.05)
     counted in Spark and only one count per distinct rate comes here. Where
     there are too few good texts to prove anything, a rule rejects nothing.
     """
-    names = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.least(F.col(r), F.lit(10_000)).alias("rate")) for r in RULES]))
+    names = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), _capped(F.col(r)).alias("rate")) for r in RULES]))
     rates = good.select("stratum", names.alias("r")).groupBy("stratum", "r.rule", "r.rate").count().collect()
     counts: dict = defaultdict(Counter)
     for r in rates:
@@ -130,7 +135,7 @@ def assess(docs: DataFrame, labels: DataFrame, stratum: str = "lang", false_reje
     for rule, rate in RULES.items():  # strata by rules: a short list of literals
         for (name, of), limit in limits.items():
             if of == rule:
-                too_much = too_much | (F.col("stratum").eqNullSafe(F.lit(name)) & (F.floor(rate()) > limit))
+                too_much = too_much | (F.col("stratum").eqNullSafe(F.lit(name)) & (_capped(F.floor(rate())) > limit))
     return measured.select("doc_id", *COUNTS, "base_failed",
                            (~F.col("base_failed") & ~F.coalesce(too_much, F.lit(False))).alias("kept"))
 

@@ -143,3 +143,10 @@ def test_training_sample_is_taken_whole(make_docs, spark, monkeypatch):
     monkeypatch.setattr(toxicity.texts, "read_words", None)
     found = toxicity.fit(docs, labels)
     assert found.weights == pytest.approx(expected.weights) and found.document == pytest.approx(expected.document)
+
+
+def test_very_high_rates_of_good_texts_are_kept(make_docs, spark):
+    """Good texts whose words are all longer than any cutoff can say. All made up."""
+    docs = make_docs([(i, " ".join(f"{i}w{k}".ljust(15_000, "x") for k in range(20))) for i in range(100)])
+    labels = spark.createDataFrame([(i, 1) for i in range(100)], "doc_id long, quality int")
+    assert all(r.kept for r in quality_rules.assess(docs, labels, false_rejection=0.4).select("kept").collect())

@@ -63,8 +63,8 @@ def _scan(block: list[str]) -> list[list]:
 def verdicts(found: DataFrame, example_owners: int = 3) -> DataFrame:
     """(value, repositories, owners, live) per value of ``found(repository, owner, candidates)``.
 
-    A value held by ``example_owners`` or more owners is a copied example, and
-    so is one of fewer than six different characters; any other is
+    A value held by ``example_owners`` or more owners, in as many repositories,
+    is a copied example (one repository can have several owners), and so is one of fewer than six different characters; any other is
     owner-specific and looks live. A NULL owner counts as one owner.
     """
     each = found.select("repository", "owner", F.explode("candidates").alias("c")).select(
@@ -72,7 +72,7 @@ def verdicts(found: DataFrame, example_owners: int = 3) -> DataFrame:
     return each.groupBy("value").agg(
         F.count_distinct("repository").alias("repositories"), F.count_distinct("owner").alias("owners"),
         F.max("varied").alias("varied")).select(
-        "value", "repositories", "owners", (F.col("varied") & (F.col("owners") < example_owners)).alias("live"))
+        "value", "repositories", "owners", (F.col("varied") & (F.least("owners", "repositories") < example_owners)).alias("live"))
 
 
 def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source", example_owners: int = 3) -> DataFrame:

@@ -150,3 +150,9 @@ def test_very_high_rates_of_good_texts_are_kept(make_docs, spark):
     docs = make_docs([(i, " ".join(f"{i}w{k}".ljust(15_000, "x") for k in range(20))) for i in range(100)])
     labels = spark.createDataFrame([(i, 1) for i in range(100)], "doc_id long, quality int")
     assert all(r.kept for r in quality_rules.assess(docs, labels, false_rejection=0.4).select("kept").collect())
+
+
+def test_a_secret_of_one_shared_repository_looks_live(make_docs):
+    """A credential made up for the test, in one repository that has four owners."""
+    docs = make_docs([(1, f"see {'0123456789abcdef' * 2} {i}", f"s{i}") for i in range(4)])
+    assert {(r.n_live, r.n_example) for r in secrets.find_secrets(docs).collect()} == {(1, 0)}

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from stintmart.llm import texts, vectors
 from stintmart.sources import tables
 
-_LINKS = "node long, others array<long>, scores array<float>, fresh array<boolean>"
+_LINKS = "part long, nodes array<long>, others array<long>, scores array<float>"
 _POOL = "part long, node long, others array<long>, scores array<float>, open array<boolean>, x binary"
 _POOL_NAMES = [c.split()[0] for c in _POOL.split(", ")]
 _PART, _LEAF = 8192, 128
@@ -115,44 +115,44 @@ def _first_links(points: DataFrame, line: int, parts: int, most: int) -> DataFra
     """Links within small groups of vectors that lie near each other along a random line."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches), schema=pa.schema([("node", pa.int64()), ("x", pa.binary())]))
+        table = pa.Table.from_batches(list(batches), schema=pa.schema([("node", pa.int64()), ("x", pa.binary()), ("part", pa.int64())]))
         if not len(table):
             return
-        ids, x, draw = table.column("node").to_numpy(), _matrix(table.column("x")), np.random.default_rng(line)
-        found = []
+        x, draw, found = _matrix(table.column("x")), np.random.default_rng(line), []
         for rows in _leaves(x, draw):
             score = x[rows] @ x[rows].T
             np.fill_diagonal(score, -np.inf)
             k = min(most, len(rows) - 1)
             near = np.argpartition(-score, k - 1, axis=1)[:, :k] if k else np.empty((len(rows), 0), int)
-            found.append((np.repeat(ids[rows], k), ids[rows[near]].ravel(), np.take_along_axis(score, near, 1).ravel()))
-        node, other, score = map(np.concatenate, zip(*found))
-        yield _links(*_best(node, other, score, np.ones(len(node), bool), most))
+            found.append((np.repeat(rows, k), rows[near].ravel(), np.take_along_axis(score, near, 1).ravel()))
+        yield _by_part(table.column("node").to_numpy(), table.column("part").to_numpy(), *map(np.concatenate, zip(*found)))
 
-    return points.repartitionByRange(parts, F.col("lines")[line], "node").select("node", "x").mapInArrow(run, _LINKS)
+    dealt = points.repartitionByRange(parts, F.col("lines")[line], "node")
+    return dealt.select("node", "x", _part("node", parts).alias("part")).mapInArrow(run, _LINKS)
 
 
-def _links(node: np.ndarray, other: np.ndarray, score: np.ndarray, fresh: np.ndarray) -> pa.RecordBatch:
-    ids, lists = _as_rows(node, other, score.astype(np.float32), fresh)
-    return pa.RecordBatch.from_arrays([pa.array(ids), *lists], names=["node", "others", "scores", "fresh"])
+def _by_part(ids: np.ndarray, part: np.ndarray, node: np.ndarray, other: np.ndarray, score: np.ndarray) -> pa.RecordBatch:
+    """Links between rows of ``ids``, one list for each part whose nodes they are for."""
+    order = np.argsort(part[node], kind="stable")
+    to, lists = _as_rows(part[node][order], ids[node[order]], ids[other[order]], score[order].astype(np.float32))
+    return pa.RecordBatch.from_arrays([pa.array(to), *lists], names=["part", "nodes", "others", "scores"])
 
 
 def _merged(points: DataFrame, links: DataFrame, parts: int, degree: int) -> DataFrame:
     """(node, x, others, scores, fresh): every vector with the best of its links, written."""
+    names = ["node", "x", "others", "scores", "fresh"]
 
     def run(table: pa.Table) -> pa.Table:
-        own = table.filter(table.column("x").is_valid())
-        ids, entries = table.column("node").to_numpy(), Lists(table, "others", "scores", "fresh")
-        found = _links(*_best(ids[entries.row], *entries.values, degree))
-        at = pc.index_in(own.column("node"), found.column("node"))  # none for a vector without neighbours
-        return pa.table([own.column("node"), own.column("x"), *[found.column(k).take(at) for k in (1, 2, 3)]], names=names)
-
-    names = ["node", "x", "others", "scores", "fresh"]
-    rows = points.select("node", "x", *([F.array().cast(k).alias(n) for n, k in (
-        ("others", "array<long>"), ("scores", "array<float>"), ("fresh", "array<boolean>"))] if "others" not in points.columns else [
-        "others", "scores", F.transform("fresh", lambda _: F.lit(False)).alias("fresh")]))
-    both = rows.unionByName(links.withColumn("x", F.lit(None).cast("binary")))
-    return texts.stage(both.groupBy(_part("node", parts).alias("part")).applyInArrow(
+        own, new = table.filter(table.column("x").is_valid()), Lists(table.filter(table.column("x").is_null()), "nodes", "others", "scores")
+        ids, old = own.column("node").to_numpy(), Lists(own, "others", "scores")
+        node, other, score, fresh = _best(*map(np.concatenate, zip((ids[old.row], *old.values), new.values)),
+                                          np.arange(len(old.row) + len(new.row)) >= len(old.row), degree)
+        rows, lists = _as_rows(node, other, score, fresh)
+        at = pc.index_in(own.column("node"), pa.array(rows))  # none for a vector without neighbours
+        return pa.table([own.column("node"), own.column("x"), *[x.take(at.combine_chunks()) for x in lists]], names=names)
+
+    rows = points.select(_part("node", parts).alias("part"), *[c for c in names[:4] if c in points.columns])
+    return texts.stage(rows.unionByName(links, allowMissingColumns=True).groupBy("part").applyInArrow(
         run, "node long, x binary, others array<long>, scores array<float>, fresh array<boolean>"), "graph")
 
 
@@ -201,9 +201,9 @@ def _compared(graph: DataFrame, parts: int, degree: int, each: int = 6) -> DataF
     lists = forward.unionByName(_pointing_back(graph, degree).withColumn("forward", F.lit(False))).withColumn("part", _part("node", parts))
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
-        order = np.argsort(right.column("node").to_numpy())
-        ids, worst = right.column("node").to_numpy()[order], right.column("worst").to_numpy()[order]
-        x = _matrix(right.column("x"))[order] if len(ids) else np.empty((0, 1), np.float32)
+        right = right.sort_by("node")
+        ids, worst = right.column("node").to_numpy(), right.column("worst").to_numpy()
+        x = _matrix(right.column("x")) if len(ids) else np.empty((0, 1), np.float32)
         entries = Lists(left, "others", "fresh")
         node, forward = left.column("node").to_numpy()[entries.row], left.column("forward").to_numpy()[entries.row]
         back = _sampled(node[~forward], entries.values[0][~forward], entries.values[1][~forward], degree)
@@ -234,9 +234,10 @@ def _compared(graph: DataFrame, parts: int, degree: int, each: int = 6) -> DataF
             found.append((m[a, b], m[a, near[a, b, c]], value[a, b, c]))
         a, b, value = map(np.concatenate, zip(*found))
         best = _best(a, b, value, np.ones(len(a), bool), max(1, degree // 2))
-        return pa.Table.from_batches([_links(ids[best[0]], ids[best[1]], *best[2:])])
+        return pa.Table.from_batches([_by_part(ids, right.column("home").to_numpy(), *best[:3])])
 
-    return lists.groupBy("part").cogroup(_fetched(lists, graph, degree).groupBy("of")).applyInArrow(run, _LINKS)
+    fetched = _fetched(lists, graph, degree).withColumn("home", _part("node", parts))
+    return lists.groupBy("part").cogroup(fetched.groupBy("of")).applyInArrow(run, _LINKS)
 
 
 def neighbour_graph(points: DataFrame, degree: int = 48, settled: float = 0.01, tries: int = 3) -> DataFrame:

@@ -11,14 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stintmart.operators import metrics as m
 from stintmart.operators import running
 from stintmart.plans import directory as d
 from stintmart.plans import mart
 from stintmart.policy import DEFAULT_POLICY, Policy
-from stintmart.sources import buckets as bk
-from stintmart.sources import tables
+from stintmart.sources import deltas, tables
 
 STINT_COLUMNS = tables.STINT_COLUMNS
 ORDER = ["published_at", "change_id"]
@@ -107,40 +107,45 @@ FROM c"""
 
 # ---- incremental refresh -------------------------------------------------------------------------
 
-DEFAULT_BUCKETS = 64
+#: Stints as kept between refreshes: snapshot rows, and changes with their place in the feed.
+HELD_SCHEMA = T.StructType([*tables.STINT_SCHEMA.fields, *[tables.CHANGE_SCHEMA[c] for c in [*ORDER, "change_type"]]])
 
 
-def build_fact_table(stints: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Write ``fact_stints`` as a bucketed table so later refreshes rewrite only touched buckets."""
-    bk.write_bucketed(mart.fact_stints(stints), "stint_id", path, buckets)
+def merge_held(rows: DataFrame) -> DataFrame:
+    """Snapshot rows of unchanged stints and the last change of every other one, deletes included.
+
+    A delete is kept because an older change of the stint may still arrive.
+    """
+    changed = last_changes(rows.where(F.col("change_id").isNotNull()))
+    untouched = rows.where(F.col("change_id").isNull()).join(changed.select("stint_id"), "stint_id", "left_anti")
+    return untouched.select(*HELD_SCHEMA.names).unionByName(changed.select(*HELD_SCHEMA.names))
+
+
+def held_stints(spark: SparkSession, path: str) -> deltas.DeltaTable:
+    """The stints under ``path``: a snapshot and the changes published since."""
+    return deltas.DeltaTable(spark, path, HELD_SCHEMA, merge_held)
+
+
+def start_stints(table: deltas.DeltaTable, stints: DataFrame) -> None:
+    """Keep the snapshot as the base, unless there is one already."""
+    table.start(stints.select(*STINT_COLUMNS, *[F.lit(None).cast(HELD_SCHEMA[c].dataType).alias(c) for c in [*ORDER, "change_type"]]))
+
+
+def current_stints(table: deltas.DeltaTable) -> DataFrame:
+    """The stints as of the last batch."""
+    return table.read().where("change_type IS NULL OR change_type <> 'delete'").select(*STINT_COLUMNS)
 
 
-def refresh_fact_table(fact_path: str, changes: DataFrame, staging: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Apply a batch of changes to a bucketed ``fact_stints``, rewriting only the buckets of changed stints.
+def incremental_fact_stints(stints: DataFrame, changes: DataFrame, work_dir: str, batch: str = "feed") -> DataFrame:
+    """``fact_stints`` kept under ``work_dir``: a snapshot written once, and each batch of changes beside it.
 
-    A changed stint loses all its fact rows; its last change comes back as one
-    row when it is not a delete and is not flagged as a likely duplicate.
+    Only the last change of every changed stint is written. The same batch
+    name is added once, so a refresh that was stopped can be repeated.
     """
-    spark = changes.sparkSession
-    last = last_changes(changes)
-
-    def rebuild(old: DataFrame) -> DataFrame:
-        kept = old.join(last.select("stint_id"), "stint_id", "left_anti")
-        upserts = mart.fact_stints(last.where(F.col("change_type") != "delete").select(*STINT_COLUMNS))
-        return kept.unionByName(upserts)
-
-    bk.rewrite_buckets(spark, fact_path, "stint_id", buckets, last.select("stint_id"), rebuild, staging)
-
-
-def incremental_fact_stints(stints: DataFrame, changes: DataFrame, work_dir: str,
-                            buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Build the fact table from the snapshot once, then bring it current from the feed incrementally."""
-    spark = stints.sparkSession
-    fact_path = f"{work_dir}/fact_stints"
-    if not tables.is_complete(spark, fact_path):
-        build_fact_table(stints, fact_path, buckets)
-    refresh_fact_table(fact_path, changes, f"{work_dir}/staging_fact", buckets)
-    return spark.read.parquet(fact_path).drop(bk.BUCKET)
+    table = held_stints(stints.sparkSession, f"{work_dir}/stints")
+    start_stints(table, stints)
+    table.add(last_changes(changes), batch)
+    return mart.fact_stints(current_stints(table))
 
 
 def touched_codes(stints: DataFrame, changes: DataFrame) -> DataFrame:

@@ -12,10 +12,14 @@ Stages, each a DataFrame function:
 
 ``refresh_office_directory`` runs them in order into one run folder and can
 resume: a stage whose table is complete is read back instead of recomputed.
+``replay_directory_refreshes`` geocodes a history of crawls, each run with the
+snapshot of the run before as its cache.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -251,6 +255,47 @@ def scan_geo_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame([], "address_full string, office_latitude double, office_longitude double")
 
 
+def next_snapshot(addresses: DataFrame, cache: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Coordinates of each of ``addresses(address_full)``, and whether the gazetteer had to be asked.
+
+    An address in the cache keeps the cache's coordinates: the smallest of its
+    complete pairs, or none after a failed lookup, which is not repeated.
+    """
+    lat, lon = F.col("office_latitude").cast("double"), F.col("office_longitude").cast("double")
+    complete = lat.isNotNull() & lon.isNotNull() & ~F.isnan(lat) & ~F.isnan(lon)
+    known = cache.groupBy(F.col("address_full").alias("_known")).agg(
+        F.min(F.when(complete, F.struct(lat.alias("lat"), lon.alias("lon")))).alias("_cached"), F.lit(True).alias("_is_known"))
+    places = gazetteer.groupBy(F.col("address_full").alias("_listed")).agg(
+        F.min(F.struct(F.col("latitude").cast("double").alias("lat"), F.col("longitude").cast("double").alias("lon"))).alias("_found"))
+    joined = addresses.distinct().join(known, F.col("address_full").eqNullSafe(F.col("_known")), "left").join(
+        places, F.col("_is_known").isNull() & (F.col("address_full") == F.col("_listed")), "left")
+    asked = F.col("_is_known").isNull()
+    pair = F.when(asked, F.col("_found")).otherwise(F.col("_cached"))
+    return joined.select("address_full", asked.alias("looked_up"), pair["lat"].alias("office_latitude"), pair["lon"].alias("office_longitude"))
+
+
+def replay_directory_refreshes(directory: DataFrame, crawls: DataFrame, cache: DataFrame, gazetteer: DataFrame,
+                               out_dir: str) -> DataFrame:
+    """Geocode crawl after crawl, each run with the snapshot of the run before as its cache.
+
+    ``cache`` serves the first run. Every run writes a snapshot of its own under
+    ``out_dir``; those that are finished are not made again. As a snapshot holds
+    the addresses of its crawl only, one that was unlisted for a run is looked
+    up anew when it returns. The loop runs over crawls, of which there are few.
+    """
+    spark = directory.sparkSession
+    listed = tables.resumed(spark, f"{out_dir}/addresses", lambda: directory.select("crawl_id", "address_full").distinct())
+    order = listed.select("crawl_id").distinct().join(crawls, "crawl_id").orderBy("crawl_time", "crawl_id").collect()
+    runs = []
+    for k, row in enumerate(order):
+        mine = listed.where(F.col("crawl_id") == row.crawl_id).select("address_full")
+        path = tables.finished_attempt(spark, f"{out_dir}/snapshots/{k:06d}", lambda: next_snapshot(mine, cache, gazetteer))
+        cache = scan_geo_snapshot(spark, path)
+        runs.append(spark.read.parquet(path).select(F.lit(row.crawl_id).alias("crawl_id"), "address_full", "looked_up", "office_latitude", "office_longitude"))
+    none = "crawl_id string, address_full string, looked_up boolean, office_latitude double, office_longitude double"
+    return reduce(DataFrame.unionByName, runs) if runs else spark.createDataFrame([], none)
+
+
 def office_id(policy: Policy = DEFAULT_POLICY):
     """Name-based office id of name, city and state (NULL parts written ``nan``)."""
     return ids.uuid5_composite(policy.office_namespace, F.col("office_name"), F.col("city"), F.col("state"))
@@ -344,13 +389,6 @@ def publish_office_directory(geocoded: DataFrame, out_dir: str) -> DataFrame:
     return published
 
 
-def _stage(spark: SparkSession, path: str, build) -> DataFrame:
-    """Read a finished stage back, or compute and write it first."""
-    if not tables.is_complete(spark, path):
-        build().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def refresh_office_directory(pages: DataFrame, cache: DataFrame, gazetteer: DataFrame, areas: DataFrame,
                              out_dir: str) -> DataFrame:
     """Frontier, cards, directory, incremental geocoding, enrichment and publication in one resumable run.
@@ -360,18 +398,18 @@ def refresh_office_directory(pages: DataFrame, cache: DataFrame, gazetteer: Data
     cache for the next run, so that run looks up only addresses new to it.
     """
     spark = pages.sparkSession
-    _stage(spark, f"{out_dir}/frontier", lambda: office_page_frontier(pages))
-    field = _stage(spark, f"{out_dir}/field_offices", lambda: field_offices(pages))
-    sub = _stage(spark, f"{out_dir}/sub_offices", lambda: sub_offices(pages))
-    directory = _stage(spark, f"{out_dir}/office_directory", lambda: office_directory(field, sub))
+    tables.resumed(spark, f"{out_dir}/frontier", lambda: office_page_frontier(pages))
+    field = tables.resumed(spark, f"{out_dir}/field_offices", lambda: field_offices(pages))
+    sub = tables.resumed(spark, f"{out_dir}/sub_offices", lambda: sub_offices(pages))
+    directory = tables.resumed(spark, f"{out_dir}/office_directory", lambda: office_directory(field, sub))
     crawls = crawl_times(pages)
-    current = _stage(spark, f"{out_dir}/current_office_directory",
+    current = tables.resumed(spark, f"{out_dir}/current_office_directory",
                      lambda: current_office_directory(directory, crawls))
-    candidates = _stage(spark, f"{out_dir}/geocode_candidates",
+    candidates = tables.resumed(spark, f"{out_dir}/geocode_candidates",
                         lambda: geocode_candidates(current, cache, gazetteer))
-    _stage(spark, f"{out_dir}/geocode_cache",
+    tables.resumed(spark, f"{out_dir}/geocode_cache",
            lambda: candidates.select("address_full", "office_latitude", "office_longitude").distinct())
-    geocoded = _stage(spark, f"{out_dir}/geocoded_office_directory",
+    geocoded = tables.resumed(spark, f"{out_dir}/geocoded_office_directory",
                       lambda: geocoded_office_directory(current, candidates, areas))
     publish_office_directory(geocoded, f"{out_dir}/published")
     return geocoded
@@ -380,9 +418,11 @@ def refresh_office_directory(pages: DataFrame, cache: DataFrame, gazetteer: Data
 # ---- runners over a folder of input tables -------------------------------------------------------
 
 
+INPUTS = ("office_pages", "geocode_cache", "gazetteer", "aor_areas")
+
+
 def _inputs(spark: SparkSession, data_dir: str):
-    names = ("office_pages", "geocode_cache", "gazetteer", "aor_areas")
-    return tuple(tables.read_table(spark, data_dir, name) for name in names)
+    return tuple(tables.read_table(spark, data_dir, name) for name in INPUTS)
 
 
 def current_directory_from(pages: DataFrame) -> DataFrame:
@@ -444,8 +484,15 @@ def run_publish_office_directory(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def run_refresh_office_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    pages, cache, gazetteer, areas = _inputs(spark, data_dir)
-    return refresh_office_directory(pages, cache, gazetteer, areas, tables.new_run_dir(spark, "office_refresh"))
+    """The run's folder is named for the state of the input files, so a call after a stop goes on where the last one ended."""
+    state = tables.state_of(spark, [tables.table_path(data_dir, n) for n in INPUTS])
+    return refresh_office_directory(*_inputs(spark, data_dir), f"{tables.work_root(spark)}/office_refresh-{state}")
+
+
+def run_replay_directory_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
+    pages, cache, gazetteer, _ = _inputs(spark, data_dir)
+    directory = office_directory(field_offices(pages), sub_offices(pages))
+    return replay_directory_refreshes(directory, crawl_times(pages), cache, gazetteer, tables.new_run_dir(spark, "refreshes"))
 
 
 def run_office_directory_history(spark: SparkSession, data_dir: str) -> DataFrame:

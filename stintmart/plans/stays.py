@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stintmart.functions import intervals as iv
@@ -80,6 +80,32 @@ def stay_summaries(stints: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
     )
 
 
+# ---- custody_survival_curve ----------------------------------------------------------------------
+
+
+def custody_survival_curve(stints: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Share of stays still going on after each number of days, for stays begun before and since the policy's year.
+
+    A product-limit estimate: an open stay counts as at risk until the last
+    event on record and never as released. Once stays are counted per period
+    and length, the running figures order one row per day, however many stays
+    there are.
+    """
+    u = m.filter_not_duplicate(stints)
+    last = u.agg(F.max(F.greatest(m.BOOK_IN, m.BOOK_OUT)).alias("last_event"))  # one row
+    stays = stay_summaries(stints, policy).join(F.broadcast(last))
+    lasted = iv.duration_micros(F.col("first_book_in"), F.when(F.col("is_open"), F.col("last_event")).otherwise(F.col("last_book_out")))
+    period = F.when(iv.before(F.col("first_book_in"), policy.usage_split), "before_2025").otherwise("since_2025")
+    counted = stays.select(period.alias("period"), lasted.alias("micros"), "is_open").where("micros >= 0").groupBy(
+        "period", F.expr(f"micros div {MICROS_PER_DAY}").alias("day")).agg(
+        F.count("*").alias("stays"), F.count_if(~F.col("is_open")).alias("released"))
+    from_end = Window.partitionBy("period").orderBy(F.desc("day"))
+    from_start = Window.partitionBy("period").orderBy("day")
+    return counted.withColumn("at_risk", F.sum("stays").over(from_end)).where("released > 0").select(
+        "period", "day", "at_risk", "released",
+        F.product(1 - F.col("released") / F.col("at_risk")).over(from_start).alias("still_held"))
+
+
 # ---- stay_facility_paths -------------------------------------------------------------------------
 
 STAY_FACILITY_PATHS_SQL = f"""{UNIQUE}
@@ -381,3 +407,7 @@ def run_transfer_graph_components(spark, data_dir):
 
 def run_facility_transfer_rank(spark, data_dir):
     return facility_transfer_rank(_stints(spark, data_dir))
+
+
+def run_custody_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return custody_survival_curve(tables.read_table(spark, data_dir, "detention_stints"))

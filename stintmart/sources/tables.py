@@ -8,9 +8,10 @@ previous run produced and lineage is cut at every written table.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,10 +71,27 @@ CHANGE_SCHEMA = T.StructType(
     + STINT_SCHEMA.fields
 )
 
+DETAINER_SCHEMA = T.StructType(
+    [
+        T.StructField("detainer_prepare_date", T.TimestampNTZType()),
+        T.StructField("detainer_type", T.StringType()),
+        T.StructField("detainer_facility", T.StringType()),
+        T.StructField("facility_state", T.StringType()),
+        T.StructField("detainer_lifted_date", T.DateType()),
+        T.StructField("detainer_lift_reason", T.StringType()),
+        T.StructField("charge_code", T.StringType()),
+        T.StructField("unique_identifier", T.StringType()),
+        T.StructField("birth_year", T.LongType()),
+        T.StructField("citizenship_country", T.StringType()),
+        T.StructField("gender", T.StringType()),
+    ]
+)
+
 DECLARED_SCHEMAS: dict[str, T.StructType] = {
     "detention_stints": STINT_SCHEMA,
     "facility_population": POPULATION_SCHEMA,
     "arrests": ARREST_SCHEMA,
+    "detainers": DETAINER_SCHEMA,
     "stint_changes": CHANGE_SCHEMA,
 }
 
@@ -177,6 +195,43 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in the folder ``path``, sorted; none if there is no such folder."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(f.getPath().getName() for f in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
+def state_of(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A short name that stays the same as long as the files and folders at ``paths`` do: their names, sizes and times."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for path in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(conf)
+        files = fs.listStatus(hpath) if fs.exists(hpath) else []
+        found += [f"{path} {f.getPath().getName()} {f.getLen()} {f.getModificationTime()}" for f in files]
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:16]
+
+
+def finished_attempt(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> str:
+    """Where an earlier attempt finished writing its table in ``folder``; if none did, where a new one now has.
+
+    Unfinished attempts are passed over and left as they are.
+    """
+    for name in children(spark, folder):
+        if is_complete(spark, f"{folder}/{name}"):
+            return f"{folder}/{name}"
+    path = new_run_dir(spark, "attempt", folder)
+    build().write.parquet(path)
+    return path
+
+
+def resumed(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table of ``folder``, built only if no earlier attempt finished it."""
+    return spark.read.parquet(finished_attempt(spark, folder, build))
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a written table at ``path`` finished (Spark's ``_SUCCESS`` marker exists)."""
     return path_exists(spark, f"{path}/_SUCCESS")

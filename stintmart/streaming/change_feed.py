@@ -1,33 +1,31 @@
 """Structured Streaming over the stint change feed.
 
 The feed arrives out of order and with redelivered messages, and every change
-counts however late it is, so no watermark may drop rows. Instead of keeping
-all of that in streaming state, each micro-batch is merged (``foreachBatch``)
-into tables stored in hash buckets of ``stint_id`` or ``change_id``:
-
-* ``stint_state``: per stint, its last change so far and the earliest time a
+counts however late it is, so no watermark may drop rows. Each result keeps a
+table of its own (``sources.deltas``), to which a micro-batch adds a summary
+of its changes; nothing is read or rewritten while the stream runs. Summaries
+merge to the same result in any order and however often they are repeated, so
+a batch that Spark replays after a stop neither loses nor doubles anything.
+
+* ``current_stints``: the snapshot and, per batch, each stint's last change;
+* ``breach_alerts``: per stint, its last change so far and the earliest time a
   change put it over the 12-hour hold-room limit;
-* ``current_stints``: the snapshot with the state applied;
 * ``change_log``: one row per distinct change for the daily counts.
-
-A micro-batch rewrites only the buckets its keys fall in. Spark's checkpoint
-records which input files each batch read; a marker written after a batch's
-tables are replaced makes a replayed batch (after a crash between the two) a
-no-op, so nothing is lost or applied twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stintmart.functions import intervals as iv
 from stintmart.operators import metrics as m
-from stintmart.plans.changes import distinct_changes
+from stintmart.plans.changes import current_stints, distinct_changes, held_stints, last_changes, start_stints
 from stintmart.policy import DEFAULT_POLICY, Policy
-from stintmart.sources import buckets as bk
-from stintmart.sources import tables
+from stintmart.sources import deltas, tables
 
 STATE_ORDER = ["published_at", "change_id"]
 STATE_REST = [c for c in tables.CHANGE_SCHEMA.names if c not in ("stint_id", *STATE_ORDER)]
@@ -77,77 +75,6 @@ def summarize_changes(changes: DataFrame, policy: Policy = DEFAULT_POLICY) -> Da
                           "first_alert_at")
 
 
-class ChangeFeedSink:
-    """``foreachBatch`` target keeping the state, current stints and change log tables up to date."""
-
-    def __init__(self, work_dir: str, buckets: int = 16, policy: Policy = DEFAULT_POLICY):
-        self.work_dir = work_dir
-        self.buckets = buckets
-        self.policy = policy
-        self.state_path = f"{work_dir}/stint_state"
-        self.current_path = f"{work_dir}/current_stints"
-        self.log_path = f"{work_dir}/change_log"
-
-    def start_from(self, stints: DataFrame) -> None:
-        """Write the snapshot as the starting ``current_stints`` table (once)."""
-        if not tables.is_complete(stints.sparkSession, self.current_path):
-            bk.write_bucketed(stints.select(*tables.STINT_COLUMNS), "stint_id", self.current_path, self.buckets)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        marker = f"{self.work_dir}/batches/{batch_id}"
-        if tables.is_complete(spark, marker):
-            return
-        staging = f"{self.work_dir}/staging/{batch_id}"
-        changes = distinct_changes(batch)
-        summary = summarize_changes(changes, self.policy)
-        summary.write.mode("overwrite").parquet(f"{staging}/summary")
-        summary = spark.read.parquet(f"{staging}/summary")
-        touched = summary.select("stint_id")
-
-        def merge_state(old: DataFrame) -> DataFrame:
-            both = old.unionByName(summary)
-            return summarize_states(both)
-
-        bk.rewrite_buckets(spark, self.state_path, "stint_id", self.buckets, touched, merge_state,
-                           f"{staging}/state", STATE_SCHEMA)
-        state = spark.read.parquet(self.state_path).join(touched, "stint_id", "left_semi").drop(bk.BUCKET)
-
-        def merge_current(old: DataFrame) -> DataFrame:
-            kept = old.join(touched, "stint_id", "left_anti")
-            upserts = state.where(F.col("change_type") != "delete").select(*tables.STINT_COLUMNS)
-            return kept.unionByName(upserts)
-
-        bk.rewrite_buckets(spark, self.current_path, "stint_id", self.buckets, touched, merge_current,
-                           f"{staging}/current")
-
-        log = changes.select("change_id", F.to_date("published_at").alias("date"), "change_type", "stint_id")
-
-        def merge_log(old: DataFrame) -> DataFrame:
-            return old.unionByName(log).dropDuplicates(["change_id"])
-
-        bk.rewrite_buckets(spark, self.log_path, "change_id", self.buckets, log.select("change_id"), merge_log,
-                           f"{staging}/log", LOG_SCHEMA)
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(marker)
-
-    def current_stints(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.current_path).select(*tables.STINT_COLUMNS)
-
-    def breach_alerts(self, spark: SparkSession) -> DataFrame:
-        state = spark.read.parquet(self.state_path)
-        alert_now = breach_alert_time(state, self.policy).isNotNull()
-        dur = iv.duration_micros(F.col(m.BOOK_IN), F.col(m.BOOK_OUT))
-        return state.where(alert_now).select(
-            "stint_id", m.CODE, m.BOOK_IN, m.BOOK_OUT, iv.to_hours(dur).alias("hours"), "first_alert_at"
-        )
-
-    def daily_counts(self, spark: SparkSession) -> DataFrame:
-        log = spark.read.parquet(self.log_path)
-        return log.groupBy("date", "change_type").agg(
-            F.count_distinct("change_id").alias("changes"), F.count_distinct("stint_id").alias("stints")
-        )
-
-
 def summarize_states(states: DataFrame) -> DataFrame:
     """Combine state rows of the same stint: the later last change wins, the earliest alert time is kept."""
     packed = F.max(F.struct(*[F.col(c) for c in STATE_ORDER + STATE_REST])).alias("_last")
@@ -156,43 +83,75 @@ def summarize_states(states: DataFrame) -> DataFrame:
                          "first_alert_at")
 
 
-def run_change_feed(spark: SparkSession, stints: DataFrame, source: str, work_dir: str,
-                    max_files_per_trigger: int | None = None, buckets: int = 16,
-                    policy: Policy = DEFAULT_POLICY) -> ChangeFeedSink:
-    """Process everything available in ``source`` and stop; rerunning with the same folder resumes."""
-    sink = ChangeFeedSink(work_dir, buckets, policy)
-    sink.start_from(stints)
+def breach_table(spark: SparkSession, path: str) -> deltas.DeltaTable:
+    return deltas.DeltaTable(spark, path, STATE_SCHEMA, summarize_states)
+
+
+def breach_alerts(table: deltas.DeltaTable, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Stints whose last change leaves them over the limit, and when a change first did."""
+    dur = iv.duration_micros(F.col(m.BOOK_IN), F.col(m.BOOK_OUT))
+    state = table.read()
+    return state.where(breach_alert_time(state, policy).isNotNull()).select(
+        "stint_id", m.CODE, m.BOOK_IN, m.BOOK_OUT, iv.to_hours(dur).alias("hours"), "first_alert_at"
+    )
+
+
+def log_table(spark: SparkSession, path: str) -> deltas.DeltaTable:
+    return deltas.DeltaTable(spark, path, LOG_SCHEMA, distinct_changes)
+
+
+def log_rows(changes: DataFrame) -> DataFrame:
+    return distinct_changes(changes).select("change_id", F.to_date("published_at").alias("date"), "change_type", "stint_id")
+
+
+def daily_counts(table: deltas.DeltaTable) -> DataFrame:
+    """Distinct changes, and the stints they concern, per day of publication and type."""
+    return table.read().groupBy("date", "change_type").agg(
+        F.count_distinct("change_id").alias("changes"), F.count_distinct("stint_id").alias("stints")
+    )
+
+
+def follow(spark: SparkSession, source: str, work_dir: str, table: deltas.DeltaTable,
+           summary: Callable[[DataFrame], DataFrame], max_files_per_trigger: int | None = None) -> None:
+    """Add a summary of everything new in ``source`` to ``table`` and stop; a later call with the same folder goes on from there."""
     query = (
         change_stream(spark, source, max_files_per_trigger)
-        .writeStream.foreachBatch(sink)
+        .writeStream.foreachBatch(lambda batch, n: table.add(summary(batch), f"{n:012d}"))
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return sink
 
 
 # ---- runners -------------------------------------------------------------------------------------
 
 
-def _run(spark: SparkSession, data_dir: str, label: str) -> ChangeFeedSink:
-    stints = tables.read_table(spark, data_dir, "detention_stints")
-    # The feed's files (a glob, so a single published file streams as well as a landing folder).
-    source = f"{data_dir.rstrip('/')}/stint_changes*.parquet"
-    return run_change_feed(spark, stints, source, tables.new_run_dir(spark, label))
+def _source(data_dir: str) -> str:
+    """The feed's files (a glob, so a single published file streams as well as a landing folder)."""
+    return f"{data_dir.rstrip('/')}/stint_changes*.parquet"
 
 
 def run_stream_current_stints(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir, "stream_current_stints").current_stints(spark)
+    work = tables.new_run_dir(spark, "stream_current_stints")
+    table = held_stints(spark, f"{work}/current_stints")
+    start_stints(table, tables.read_table(spark, data_dir, "detention_stints"))
+    follow(spark, _source(data_dir), work, table, last_changes)
+    return current_stints(table)
 
 
 def run_stream_hold_room_breach_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir, "stream_breach_alerts").breach_alerts(spark)
+    work = tables.new_run_dir(spark, "stream_breach_alerts")
+    table = breach_table(spark, f"{work}/breach_alerts")
+    follow(spark, _source(data_dir), work, table, summarize_changes)
+    return breach_alerts(table)
 
 
 def run_stream_change_counts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir, "stream_change_counts").daily_counts(spark)
+    work = tables.new_run_dir(spark, "stream_change_counts")
+    table = log_table(spark, f"{work}/change_log")
+    follow(spark, _source(data_dir), work, table, log_rows)
+    return daily_counts(table)
 
 
 STREAM_CHANGE_COUNTS_DAILY_SQL = """

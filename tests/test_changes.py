@@ -33,10 +33,37 @@ def test_apply_is_idempotent_and_order_free(spark, odd):
     assert normalise(once.collect()) == normalise(twice.collect()) == normalise(shuffled.collect())
 
 
+def _files(path):
+    return {str(f): f.stat().st_mtime_ns for f in path.rglob("*.parquet")}
+
+
 def test_incremental_fact_matches_rebuild(spark, odd, tmp_path):
     stints, changes = _feed(spark, odd)
-    got = c.incremental_fact_stints(stints, changes, str(tmp_path / "inc"), buckets=8)
-    assert_same_rows(got, c.INCREMENTAL_FACT_STINTS_SQL, odd)
+    assert_same_rows(c.incremental_fact_stints(stints, changes, str(tmp_path)), c.INCREMENTAL_FACT_STINTS_SQL, odd)
+    before = _files(tmp_path)
+    # The same batch again adds nothing, and no batch touches a file that is there.
+    assert_same_rows(c.incremental_fact_stints(stints, changes, str(tmp_path)), c.INCREMENTAL_FACT_STINTS_SQL, odd)
+    assert _files(tmp_path) == before
+    assert_same_rows(c.incremental_fact_stints(stints, changes.limit(3), str(tmp_path), "late"), c.INCREMENTAL_FACT_STINTS_SQL, odd)
+    assert before.items() < _files(tmp_path).items()
+
+
+def test_kept_stints_survive_stops_and_compaction(spark, odd, tmp_path):
+    stints, changes = _feed(spark, odd)
+    table = c.held_stints(spark, str(tmp_path))
+    c.start_stints(table, stints)
+    halves = [changes.where(F.pmod(F.xxhash64("change_id"), F.lit(2)) == k) for k in (1, 0)]
+    # Half a batch, left behind by a writer that was stopped: written files without the mark of completion.
+    c.last_changes(halves[0]).select(*c.HELD_SCHEMA.names).limit(5).write.parquet(f"{tmp_path}/batches/1-stopped")
+    (tmp_path / "batches/1-stopped/_SUCCESS").unlink()
+    table.add(c.last_changes(halves[0]), "1")
+    table.compact()
+    # A base whose writer was stopped before it said what it holds does not count.
+    stints.limit(1).write.parquet(f"{tmp_path}/base/99999999-stopped")
+    table.add(c.last_changes(halves[1]), "2")  # older changes than those of the base among them
+    assert_same_rows(c.current_stints(table), c.APPLY_STINT_CHANGES_SQL, odd)
+    table.compact()
+    assert_same_rows(c.current_stints(table), c.APPLY_STINT_CHANGES_SQL, odd)
 
 
 def test_incremental_hold_rooms_match_full_recompute(spark, odd):
@@ -72,16 +99,34 @@ def test_stream_with_restart_matches_batch(spark, odd, tmp_path):
         f = next(p for p in (src / f"batch{i}").iterdir() if p.suffix == ".parquet")
         (landing / name).write_bytes(f.read_bytes())
 
+    kept = {
+        "stints": (c.held_stints(spark, f"{work}/stints/table"), c.last_changes),
+        "alerts": (cf.breach_table(spark, f"{work}/alerts/table"), cf.summarize_changes),
+        "log": (cf.log_table(spark, f"{work}/log/table"), cf.log_rows),
+    }
+
+    def follow():
+        for name, (table, summary) in kept.items():
+            cf.follow(spark, str(landing), f"{work}/{name}", table, summary, max_files_per_trigger=1)
+
+    def check():
+        assert_same_rows(c.current_stints(kept["stints"][0]), c.APPLY_STINT_CHANGES_SQL, odd)
+        assert_same_rows(cf.breach_alerts(kept["alerts"][0]), cf.STREAM_HOLD_ROOM_BREACH_ALERTS_SQL, odd)
+        assert_same_rows(cf.daily_counts(kept["log"][0]), cf.STREAM_CHANGE_COUNTS_DAILY_SQL, odd)
+
+    c.start_stints(kept["stints"][0], stints)
     land(2, "a.parquet")
     land(0, "b.parquet")
-    cf.run_change_feed(spark, stints, str(landing), work, max_files_per_trigger=1, buckets=4)
+    follow()
+    for table, _ in kept.values():
+        table.compact()
     land(3, "c.parquet")
     land(1, "d.parquet")
     land(0, "e.parquet")
-    sink = cf.run_change_feed(spark, stints, str(landing), work, max_files_per_trigger=1, buckets=4)
-    assert_same_rows(sink.current_stints(spark), c.APPLY_STINT_CHANGES_SQL, odd)
-    assert_same_rows(sink.breach_alerts(spark), cf.STREAM_HOLD_ROOM_BREACH_ALERTS_SQL, odd)
-    assert_same_rows(sink.daily_counts(spark), cf.STREAM_CHANGE_COUNTS_DAILY_SQL, odd)
+    follow()
+    check()
     # A third run finds nothing new and changes nothing.
-    again = cf.run_change_feed(spark, stints, str(landing), work, max_files_per_trigger=1, buckets=4)
-    assert_same_rows(again.current_stints(spark), c.APPLY_STINT_CHANGES_SQL, odd)
+    before = _files(tmp_path / "work")
+    follow()
+    assert _files(tmp_path / "work") == before
+    check()

@@ -141,3 +141,56 @@ def test_published_copies_read_back_as_written(spark, tmp_path):
     js = spark.read.schema(published.schema).json(f"{tmp_path}/offices_json")
     assert sorted(map(tuple, published.collect())) == sorted(map(tuple, csv.collect())) == sorted(map(tuple, js.collect())) == rows
     assert all('"agency":null' in r["value"] for r in spark.read.text(f"{tmp_path}/offices_json").collect())
+
+
+def test_area_after_emoji(spark):
+    """Characters beyond 16 bits, before or inside the section, do not shift it."""
+    texts = ["\U0001f600\U0001f600 Area of Responsibility: CO, WY Email: x", "Area of Responsibility: CO \U0001f600, WY email: x",
+             "area of responsibility: all", "Area of Responsibility:Email:", "no label", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(d.tx.labelled_section(F.col("t"), "Area of Responsibility:", "Email:"))
+    assert [r[0] for r in rows.collect()] == ["CO, WY", "CO \U0001f600, WY", "all", "", None, None]
+
+
+def test_replayed_refreshes_use_the_last_snapshot(spark, tmp_path):
+    listed = {"c1": ["a", "b", "gone", None], "c2": ["a", "b"], "c3": ["a", "gone", "new"]}
+    directory = spark.createDataFrame([(c, x) for c, xs in listed.items() for x in xs * 2], "crawl_id string, address_full string")
+    crawls = spark.createDataFrame([("c1", 3), ("c3", 5), ("c2", 4), ("empty", 1)], "crawl_id string, crawl_time int")
+    nan = float("nan")
+    cache = spark.createDataFrame([("a", 2.0, 1.0), ("a", 1.0, 9.0), ("a", 0.5, None), ("b", nan, 1.0), ("gone", 7.0, 7.0)],
+                                  "address_full string, office_latitude double, office_longitude double")
+    places = spark.createDataFrame([("a", 0.0, 0.0), ("b", 3.0, 3.0), ("gone", 8.0, 8.0)],
+                                   "address_full string, latitude double, longitude double")
+
+    def replay(gazetteer):
+        found = d.replay_directory_refreshes(directory, crawls, cache, gazetteer, str(tmp_path)).collect()
+        return {(r.crawl_id, r.address_full): tuple(r)[2:] for r in found}
+
+    known, failed = (False, 1.0, 9.0), (False, None, None)
+    expected = {
+        ("c1", "a"): known, ("c1", "b"): failed, ("c1", "gone"): (False, 7.0, 7.0), ("c1", None): (True, None, None),
+        ("c2", "a"): known, ("c2", "b"): failed,
+        # Unlisted for a run, so no longer in the cache: looked up again.
+        ("c3", "a"): known, ("c3", "gone"): (True, 8.0, 8.0), ("c3", "new"): (True, None, None),
+    }
+    assert replay(places) == expected
+    # A second call finds every run finished and asks no gazetteer.
+    assert replay(places.limit(0)) == expected
+
+
+def test_refresh_goes_on_where_a_stopped_run_ended(spark, sf001, tmp_path, monkeypatch):
+    """The registered job finds its earlier folder by the state of the input files."""
+    for name in d.INPUTS:
+        (tmp_path / f"{name}.parquet").write_bytes(open(f"{sf001}/{name}.parquet", "rb").read())
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(d, "geocoded_office_directory", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            d.run_refresh_office_directory(spark, str(tmp_path))
+    with monkeypatch.context() as patch:
+        for finished in ("office_page_frontier", "field_offices", "sub_offices", "geocode_candidates"):
+            patch.setattr(d, finished, stop)
+        rows = d.run_refresh_office_directory(spark, str(tmp_path)).count()
+    assert rows == d.run_geocoded_office_directory(spark, str(tmp_path)).count()

@@ -173,6 +173,46 @@ def refresh_dim_hold_rooms(previous: DataFrame, current_stints: DataFrame, touch
                        F.col("detention_facility_name").asc_nulls_first())
 
 
+# ---- revisions -----------------------------------------------------------------------------------
+
+_FIGURES_SQL = """SELECT detention_facility_code AS c, detention_facility AS f, state AS s, count(DISTINCT unique_identifier) AS people,
+       count(DISTINCT unique_identifier) FILTER (WHERE year(book_in_date_time) - birth_year < 18) AS children,
+       count(DISTINCT unique_identifier) FILTER (WHERE year(book_in_date_time) - birth_year > 70) AS elderly,
+       avg(epoch_us(book_out_date_time) - epoch_us(book_in_date_time)) / 86400e6 AS days"""
+FACILITY_REVISION_REPORT_SQL = f"""
+WITH n AS ({APPLY_STINT_CHANGES_SQL}),
+b AS ({_FIGURES_SQL} FROM detention_stints GROUP BY 1, 2, 3), a AS ({_FIGURES_SQL} FROM n GROUP BY 1, 2, 3)
+SELECT CASE WHEN b.people IS NULL THEN a.c ELSE b.c END AS detention_facility_code,
+       CASE WHEN b.people IS NULL THEN a.f ELSE b.f END AS detention_facility_name,
+       CASE WHEN b.people IS NULL THEN a.s ELSE b.s END AS detention_facility_state,
+       CASE WHEN b.people IS NULL THEN 'added' WHEN a.people IS NULL THEN 'removed' ELSE 'kept' END AS status,
+       b.people AS people_before, a.people AS people_after, b.children AS children_before, a.children AS children_after,
+       b.elderly AS elderly_before, a.elderly AS elderly_after, b.days AS average_days_before, a.days AS average_days_after
+FROM b FULL JOIN a ON b.c IS NOT DISTINCT FROM a.c AND b.f IS NOT DISTINCT FROM a.f AND b.s IS NOT DISTINCT FROM a.s"""
+
+
+def facility_revision_report(before: DataFrame, after: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """How each facility's published figures differ between two versions of the stints.
+
+    Both versions are summed up first; what is compared has a row per facility
+    (code, name and state as written, NULL a value) and version.
+    """
+    figures = {"people": m.unique_people(), "children": m.count_distinct_where(m.PERSON, "is_child"),
+               "elderly": m.count_distinct_where(m.PERSON, "is_elderly"), "average_days": m.mean_days()}
+
+    def side(stints: DataFrame, name: str) -> DataFrame:
+        rows = m.with_stint_measures(stints, policy).groupBy(*mart.FACILITY_KEY).agg(*[c.alias(n) for n, c in figures.items()])
+        return rows.select(*mart.FACILITY_KEY, F.lit(name).alias("side"), F.struct(*figures).alias("figures"))
+
+    # The two rows of a facility are brought together by grouping, which takes NULLs as equal.
+    pick = lambda name: F.max(F.when(F.col("side") == name, F.col("figures"))).alias(name)
+    both = side(before, "before").unionByName(side(after, "after")).groupBy(*mart.FACILITY_KEY).agg(pick("before"), pick("after"))
+    status = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").otherwise("kept")
+    return both.select(
+        F.col(m.CODE), F.col("detention_facility").alias("detention_facility_name"), F.col("state").alias("detention_facility_state"),
+        status.alias("status"), *[F.col(f"{s}.{n}").alias(f"{n}_{s}") for n in figures for s in ("before", "after")])
+
+
 # ---- runners -------------------------------------------------------------------------------------
 
 
@@ -213,3 +253,8 @@ def run_incremental_dim_hold_rooms(spark: SparkSession, data_dir: str) -> DataFr
         read("holdroom_office_xwalk"), d.dim_ice_offices(geocoded),
     )
     return tables.sink_overwrite(refreshed, f"{out}/dim_hold_rooms")
+
+
+def run_facility_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    stints, changes = _feed(spark, data_dir)
+    return facility_revision_report(stints, apply_stint_changes(stints, changes))

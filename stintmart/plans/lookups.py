@@ -9,8 +9,11 @@ usage, aggregate the stints before joining.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stintmart.functions import text as tx
 from stintmart.operators import metrics as m
@@ -102,3 +105,24 @@ def run_hold_room_breaches_by_office(spark: SparkSession, data_dir: str) -> Data
     return hold_room_breaches_by_office(tables.read_table(spark, data_dir, "detention_stints"),
                                         tables.read_table(spark, data_dir, "holdroom_office_xwalk"),
                                         _offices(spark, data_dir))
+
+
+RESEARCH_FILE_COLUMNS = (XCODE, "holdroom_detention_facility", "detention_facility_state", "research_name", "address", "Address_City",
+                         "Address_State", "Address_Zip", "reason", "source_category", "source")
+
+
+def load_lookup_files(spark: SparkSession, research_file: str, crosswalk_file: str, out_dir: str) -> DataFrame:
+    """Land the two hand-kept CSV files as reference tables under ``out_dir``; return both, told apart by ``lookup``.
+
+    Every value is text and stays as it is, line breaks and outer spaces
+    included; only an empty one and ``NA`` become NULL. A missing column is an
+    error that names it.
+    """
+    def land(path: str, columns: Sequence[str], table: str) -> DataFrame:
+        rows = tables.conform(tables.scan_csv(spark, path), T.StructType([T.StructField(c, T.StringType()) for c in columns]))
+        return tables.sink_overwrite(rows.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in columns]), f"{out_dir}/{table}")
+
+    research = land(research_file, RESEARCH_FILE_COLUMNS, "ref_holdroom_research")
+    crosswalk = land(crosswalk_file, (XCODE, "office_id"), "ref_holdroom_office_xwalk")
+    both = research.withColumn("lookup", F.lit("research")).unionByName(crosswalk.withColumn("lookup", F.lit("crosswalk")), allowMissingColumns=True)
+    return both.select("lookup", *RESEARCH_FILE_COLUMNS, "office_id")

@@ -83,6 +83,18 @@ def stay_summaries(stints: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
 # ---- custody_survival_curve ----------------------------------------------------------------------
 
 
+CUSTODY_SURVIVAL_CURVE_SQL = f"""
+WITH t AS (SELECT max(greatest(book_in_date_time, book_out_date_time)) AS last_event FROM detention_stints WHERE likely_duplicate = false),
+s AS ({STAY_SUMMARIES_SQL}),
+d AS (SELECT CASE WHEN first_book_in < TIMESTAMP '2025-01-01' THEN 'before_2025' ELSE 'since_2025' END AS period, is_open,
+             epoch_us(CASE WHEN is_open THEN last_event ELSE last_book_out END) - epoch_us(first_book_in) AS micros FROM s, t),
+l AS (SELECT period, is_open, micros // 86400000000 AS day FROM d WHERE micros >= 0),
+r AS (SELECT period, day, count(*) AS released FROM l WHERE NOT is_open GROUP BY ALL),
+a AS (SELECT r.period, r.day, any_value(released) AS released, count(*) AS at_risk FROM r JOIN l ON l.period = r.period AND l.day >= r.day GROUP BY ALL)
+SELECT a.period, a.day, any_value(a.at_risk) AS at_risk, any_value(a.released) AS released, product(1 - b.released / b.at_risk) AS still_held
+FROM a JOIN a b ON b.period = a.period AND b.day <= a.day GROUP BY ALL"""
+
+
 def custody_survival_curve(stints: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Share of stays still going on after each number of days, for stays begun before and since the policy's year.
 
@@ -106,6 +118,35 @@ def custody_survival_curve(stints: DataFrame, policy: Policy = DEFAULT_POLICY) -
         F.product(1 - F.col("released") / F.col("at_risk")).over(from_start).alias("still_held"))
 
 
+# ---- reconcile_published_stays -------------------------------------------------------------------
+
+RECONCILE_PUBLISHED_STAYS_SQL = f"""
+WITH p AS (SELECT stay_ID, min(stay_book_in_date_time) AS i, max(stay_book_out_date_time) AS o FROM detention_stays GROUP BY 1),
+s AS ({STAY_SUMMARIES_SQL})
+SELECT coalesce(p.stay_ID, s.stay_ID) AS stay_ID,
+       CASE WHEN s.stay_ID IS NULL THEN 'only_published' WHEN p.stay_ID IS NULL THEN 'only_in_stints'
+            WHEN i IS DISTINCT FROM first_book_in AND o IS DISTINCT FROM last_book_out THEN 'both_differ'
+            WHEN i IS DISTINCT FROM first_book_in THEN 'book_in_differs'
+            WHEN o IS DISTINCT FROM last_book_out THEN 'book_out_differs' ELSE 'agrees' END AS status,
+       i AS published_book_in, first_book_in AS stints_book_in, o AS published_book_out, last_book_out AS stints_book_out
+FROM p FULL JOIN s ON p.stay_ID = s.stay_ID"""
+
+
+def reconcile_published_stays(published: DataFrame, stints: DataFrame) -> DataFrame:
+    """Each stay as published and as its stints add up to, with a status that says where the two disagree."""
+    theirs = published.groupBy(STAY).agg(
+        F.min("stay_book_in_date_time").alias("published_book_in"), F.max("stay_book_out_date_time").alias("published_book_out"),
+        F.lit(True).alias("is_published"))
+    ours = stay_summaries(stints).select(
+        STAY, F.col("first_book_in").alias("stints_book_in"), F.col("last_book_out").alias("stints_book_out"), F.lit(True).alias("has_stints"))
+    same_in = F.col("published_book_in").eqNullSafe(F.col("stints_book_in"))
+    same_out = F.col("published_book_out").eqNullSafe(F.col("stints_book_out"))
+    status = (F.when(F.col("has_stints").isNull(), "only_published").when(F.col("is_published").isNull(), "only_in_stints")
+              .when(~same_in & ~same_out, "both_differ").when(~same_in, "book_in_differs").when(~same_out, "book_out_differs").otherwise("agrees"))
+    return theirs.join(ours, STAY, "full").select(
+        STAY, status.alias("status"), "published_book_in", "stints_book_in", "published_book_out", "stints_book_out")
+
+
 # ---- stay_facility_paths -------------------------------------------------------------------------
 
 STAY_FACILITY_PATHS_SQL = f"""{UNIQUE}
@@ -411,3 +452,8 @@ def run_facility_transfer_rank(spark, data_dir):
 
 def run_custody_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return custody_survival_curve(tables.read_table(spark, data_dir, "detention_stints"))
+
+
+def run_reconcile_published_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconcile_published_stays(tables.read_table(spark, data_dir, "detention_stays"),
+                                     tables.read_table(spark, data_dir, "detention_stints"))

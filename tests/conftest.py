@@ -59,6 +59,7 @@ def odd() -> str:
 TABLES = (
     "detention_stints", "stint_changes", "facility_population", "arrests", "offense_codes", "holdroom_research",
     "holdroom_office_xwalk", "office_pages", "geocode_cache", "gazetteer", "aor_areas",
+    "detainers", "detention_stays",
 )
 
 

@@ -119,13 +119,14 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     """
     marked = near_duplicates(docs, shingle_words, max_bits)
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
-    best = marked.groupBy("component").agg(F.min(order).alias("k")).select(F.col("k.doc_id").alias("keep_id"), F.col("k.text_key").alias("keep_key"))
+    best = marked.groupBy("component").agg(F.min(order).alias("k")).select("k.doc_id", "k.text_key")
     # Joined and made distinct on the same three columns, so the texts move once.
-    names = ["keep_known", "keep_id", "keep_key"]
-    best = best.select(F.col("keep_id").isNotNull().alias(names[0]), F.coalesce("keep_id", F.lit(0)).alias(names[1]), names[2])
-    keyed = docs.withColumns(dict(zip(names, (
-        F.col("doc_id").isNotNull(), F.coalesce("doc_id", F.lit(0)).cast("long"), texts.text_key(F.col("text"))), strict=True)))
-    return keyed.join(best, names, "left_semi").dropDuplicates(names).select(*[F.col(f"`{c}`") for c in docs.columns])
+    names = ["known", "id", "key"]
+    same = lambda key: (F.col("doc_id").isNotNull(), F.coalesce("doc_id", F.lit(0)).cast("long"), key)
+    best = best.select(*[c.alias(n) for n, c in zip(names, same(F.col("text_key")))])
+    needed = ("doc_id", "text")
+    keyed = texts.packed(docs, needed).withColumns(dict(zip(names, same(texts.text_key(F.col("text"))))))
+    return keyed.join(best, names, "left_semi").dropDuplicates(names).select(*texts.unpacked(docs.columns, needed))
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

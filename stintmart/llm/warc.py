@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stintmart.llm import texts
 from stintmart.sources import tables
 
 _MAGIC = b"\x1f\x8b\x08"
@@ -206,10 +207,12 @@ def write_archives(pages: DataFrame, path: str, records_per_file: int = 10_000)
     """
     html = F.coalesce("html", F.lit(""))
     first = lambda *c: F.struct(F.col("page_id").isNull().alias("a"), "page_id", F.col("url").isNull().alias("b"), "url", *c)
-    keyed = pages.select("page_id", "url", html.alias("html"), F.unhex(F.sha1(html.cast("binary"))).alias("sha1"))
-    full = keyed.groupBy("sha1").agg(F.min(first("html")).alias("f")).select(
-        "sha1", "f.page_id", "f.url", "f.html", F.octet_length("f.html").cast("long").alias("size"))
-    slim = full.select("sha1", "size", F.col("page_id").alias("first_id"), F.col("url").alias("first_url"))
+    keyed = pages.select("page_id", "url", html.alias("html"), F.unhex(F.sha1(html.cast("binary"))).alias("sha1"),
+                         F.octet_length(html).cast("long").alias("size"))
+    full = keyed.groupBy("sha1").agg(F.min(first("html", "size")).alias("f")).select("sha1", "f.page_id", "f.url", "f.html", "f.size")
+    # The same choice again, but without the html, which thus moves once.
+    slim = keyed.groupBy("sha1").agg(F.min(first("size")).alias("f")).select(
+        "sha1", "f.size", F.col("f.page_id").alias("first_id"), F.col("f.url").alias("first_url"))
     copies = keyed.groupBy("sha1", "page_id", "url").agg(F.count("*").alias("n")).join(slim, "sha1").withColumn(
         "itself", F.col("page_id").eqNullSafe(F.col("first_id")) & F.col("url").eqNullSafe(F.col("first_url")))
     again = copies.withColumn("n", F.col("n") - F.col("itself").cast("int")).where("n > 0").select(
@@ -219,9 +222,9 @@ def write_archives(pages: DataFrame, path: str, records_per_file: int = 10_000)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name = lambda page_id: "urn:page:" + ("" if page_id is None else str(page_id))
-        for batch in batches:
+        for block in (b for batch in batches for b in texts.blocks(batch, "html")):
             members = []
-            for r in batch.to_pylist():
+            for r in block.to_pylist():
                 payload = None if r["html"] is None else r["html"].encode("utf-8", "surrogatepass")
                 suffix = f":{r['sha1'].hex()}:{r['copy']}" if payload is None else ""
                 members.append(encode(name(r["page_id"]) + suffix, r["url"], base64.b32encode(r["sha1"]).decode(), r["size"],

@@ -1,11 +1,14 @@
 """Operators that compare documents with each other, against plain versions on small tables. All texts are made up."""
 
+import base64
+import hashlib
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from stintmart.llm import mixing, pii, quality_rules, secrets, simhash, substrings, texts, toxicity
+from stintmart.llm import mixing, pii, quality_rules, secrets, simhash, substrings, texts, toxicity, warc
+from stintmart.sources import tables
 from tests.llm.test_texts_against_brute_force import removed_by_brute_force
 
 
@@ -156,3 +159,23 @@ def test_a_secret_of_one_shared_repository_looks_live(make_docs):
     """A credential made up for the test, in one repository that has four owners."""
     docs = make_docs([(1, f"see {'0123456789abcdef' * 2} {i}", f"s{i}") for i in range(4)])
     assert {(r.n_live, r.n_example) for r in secrets.find_secrets(docs).collect()} == {(1, 0)}
+
+
+def test_archives_against_plain_version(spark):
+    """Type, size, digest and reference of every record, from made-up pages with many copies."""
+    draw = random.Random(8)
+    pages = [(i, f"u{i}", draw.choice(["", None, "<p>é</p>", "x" * 50, f"<p>{i}</p>", "漢字" * i])) for i in draw.sample(range(1000), 150)]
+    path = tables.new_run_dir(spark, "archives")
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(5), path)
+    first = {}
+    for i, _, html in sorted(pages):
+        first.setdefault(html or "", i)
+    expected = {}
+    for i, url, html in pages:
+        payload, again = (html or "").encode(), first[html or ""] != i
+        expected[f"urn:page:{i}"] = (url, "revisit" if again else "response", f"urn:page:{first[html or '']}" if again else None, len(payload),
+                                     base64.b32encode(hashlib.sha1(payload).digest()).decode(), None if again else payload)
+    found = warc.read_archives(spark, path).collect()
+    assert len(found) == len(pages)
+    assert {":".join(r.record_id.split(":")[:3]): (r.uri, r.record_type, r.refers_to, r.payload_bytes, r.payload_digest,
+                                                    None if r.payload is None else bytes(r.payload)) for r in found} == expected

@@ -19,7 +19,8 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -81,7 +82,10 @@ def _number(value: str) -> int:
     return xxhash.xxh64_intdigest(value.encode("utf-8", "surrogatepass")) - (1 << 63)
 
 
-ENTITY = T.StructType([T.StructField("entity", T.LongType()), T.StructField("coarse", T.BooleanType())])
+#: An entity itself, its group (``coarse``) or its kind (``coarse`` and ``general``).
+ENTITY = T.StructType([T.StructField("entity", T.LongType()), T.StructField("coarse", T.BooleanType()), T.StructField("general", T.BooleanType())])
+#: Bits in a filter of numbers, 2 MB, however large the corpus is.
+_PLACES = 1 << 24
 _FIELDS = [*[T.StructField(f"n_{k}", T.LongType()) for k in KINDS[:4]], T.StructField("base_sha256", T.StringType()),
            T.StructField("base", T.ArrayType(spans.MARK)), T.StructField("terms", T.ArrayType(T.LongType())),
            T.StructField("entities", T.ArrayType(ENTITY))]
@@ -99,8 +103,8 @@ def _entities(text: str, found: list[spans.Span]) -> list[dict]:
     """Each entity by itself, and coarsely by its group and its kind."""
     out = set()
     for a, b, kind in found:
-        out |= {(f"{kind}:{text[a:b]}", False), (f"{kind} group:{_group(text[a:b], kind)}", True), (f"{kind}", True)}
-    return [{"entity": _number(name), "coarse": coarse} for name, coarse in out]
+        out |= {(f"{kind}:{text[a:b]}", False, False), (f"{kind} group:{_group(text[a:b], kind)}", True, False), (f"{kind}", True, True)}
+    return [{"entity": _number(name), "coarse": coarse, "general": general} for name, coarse, general in out]
 
 
 def _scan(block: list[str]) -> list[list]:
@@ -117,50 +121,109 @@ def _terms(text: str) -> set[str]:
     return {m.lower() for m in set(_TERM.findall(text))}
 
 
-def term_documents(docs: DataFrame, held: int = 500_000) -> DataFrame:
-    """(term, n_docs): different texts of the whole corpus that hold each term.
+def _filter(rows: DataFrame) -> np.ndarray:
+    """A bit for each of ``_PLACES`` remainders: whether one of the numbers in the only column has it."""
+    place = F.pmod(F.col(rows.columns[0]), F.lit(_PLACES)) + 1  # Spark numbers places and the 4 KB buckets that hold them from 1 on
+    rows = rows.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    buckets = np.zeros((_PLACES // 32768, 4096), np.uint8)
+    for r in rows.collect():
+        buckets[r.bucket - 1] = np.frombuffer(bytes(r.bits), np.uint8)
+    return buckets.ravel()
 
-    Texts travel as their different terms, to be told from their copies; then a
-    task adds up before it shuffles.
+
+def _passes(numbers: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Which of the numbers the filter may hold; all that it does hold are among them."""
+    place = numbers % _PLACES
+    return (bits[place // 8] >> (place % 8).astype(np.uint8) & 1).astype(bool)
+
+
+def term_documents(docs: DataFrame, terms: DataFrame, held: int = 500_000) -> DataFrame:
+    """(term, n_docs): different texts of the whole corpus that hold each of ``terms(term)``, and perhaps some others.
+
+    Filters of fixed size tell which terms nobody asks for and which texts have
+    no copies. The terms of texts without copies are added up before anything is
+    shuffled; only texts that may have copies travel, as the numbers of their terms.
     """
+    keyed = docs.select("text", texts.text_key(F.col("text")).alias("text_key"))
+    copied = keyed.groupBy("text_key").agg(F.count("*").alias("n")).where("n > 1").select("text_key")
+    shared = docs.sparkSession.sparkContext.broadcast((_filter(terms), _filter(copied)))
+    schema = pa.schema([("text_key", pa.int64()), ("added_up", pa.int64()), ("terms", pa.list_(pa.int64())), ("times", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
+        asked, maybe_copied = shared.value
+        counts, made = Counter(), TaskContext.get().partitionId() << 32
+
+        def added_up() -> pa.RecordBatch:
+            numbers = np.fromiter(map(_number, counts), np.int64, len(counts))
+            good = _passes(numbers, asked)
+            times = np.fromiter(counts.values(), np.int64, len(counts))[good]
+            return pa.RecordBatch.from_arrays([pa.array([0]), pa.array([made]), pa.array([numbers[good]], schema.types[2]),
+                                               pa.array([times], schema.types[3])], schema=schema)
+
         for batch in batches:
-            for t in batch.column("terms").to_pylist():
-                counts.update(t.split())
+            for block in texts.blocks(batch):
+                keys = block.column("text_key").to_numpy()
+                keys_out, terms_out = [], []
+                for text, key, again in zip(block.column("text"), keys.tolist(), _passes(keys, maybe_copied).tolist()):
+                    found = _terms(text.as_py() or "")
+                    if again:
+                        numbers = np.fromiter(map(_number, found), np.int64, len(found))
+                        keys_out.append(key)
+                        terms_out.append(numbers[_passes(numbers, asked)])
+                    else:
+                        counts.update(found)
+                n = len(keys_out)
+                yield pa.RecordBatch.from_arrays([pa.array(keys_out, pa.int64()), pa.nulls(n, pa.int64()), pa.array(terms_out, schema.types[2]),
+                                                  pa.nulls(n, schema.types[3])], schema=schema)
                 if len(counts) >= held:
-                    yield batch_of(counts)
+                    yield added_up()
                     counts.clear()
-        yield batch_of(counts)
-
-    def batch_of(counts: Counter) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(map(_number, counts), pa.int64()), pa.array(counts.values(), pa.int64())], names=["term", "n"])
+                    made += 1
+        yield added_up()
 
-    each = texts.map_texts(docs.select("text", texts.text_key(F.col("text")).alias("text_key")), ["text_key"],
-                           lambda block: [[" ".join(_terms(t)) for t in block]], [T.StructField("terms", T.StringType())])
-    once = each.dropDuplicates(["text_key"]).select("terms")
-    return once.mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n_docs"))
+    parts = keyed.mapInArrow(run, "text_key long, added_up long, terms array<long>, times array<long>")
+    return parts.dropDuplicates(["text_key", "added_up"]).select(F.posexplode("terms").alias("place", "term"), "times").select(
+        "term", F.coalesce(F.get("times", F.col("place")), F.lit(1)).alias("n")).groupBy("term").agg(F.sum("n").alias("n_docs"))
 
 
-def _pairs(found: DataFrame) -> DataFrame:
+def _pairs(once: DataFrame) -> DataFrame:
     """(text_key, term, entity, coarse, n_entity): each term of a text with each of its entities that other texts hold, too.
 
     An entity of one text has no share of its own in ``disclosing_terms``; its group and kind stand for it.
     """
-    once = found.select("text_key", "terms", "entities").dropDuplicates(["text_key"])
     held = once.select("text_key", F.inline("entities"))
-    often = held.groupBy("entity").agg(F.count("*").alias("n_entity")).where("n_entity > 1")
-    entities = held.join(often, "entity").groupBy("text_key").agg(
+
+    def often(some: DataFrame) -> DataFrame:
+        return some.groupBy("entity").agg(F.count("*").alias("n_entity")).where("n_entity > 1")
+
+    # The four kinds occur in very many texts; as there are only four, their counts go to the texts.
+    kinds, others = held.where("general"), held.where("NOT general")
+    entities = kinds.join(F.broadcast(often(kinds)), "entity").unionByName(others.join(often(others), "entity")).groupBy("text_key").agg(
         F.collect_list(F.struct("entity", "coarse", "n_entity")).alias("held"))
     return once.select("text_key", "terms").join(entities, "text_key").select(
         "text_key", F.explode("terms").alias("term"), "held").select("text_key", "term", F.inline("held"))
 
 
-def disclosing_terms(pairs: DataFrame, docs: DataFrame, reveals: float = 0.9, narrows: float = 0.75) -> DataFrame:
+def _only(once: DataFrame, terms: DataFrame) -> DataFrame:
+    """``once`` with its lists of terms cut down to those of ``terms(term)``, and perhaps a few others."""
+    shared = once.sparkSession.sparkContext.broadcast(_filter(terms))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.schema.get_field_index("terms")
+            lists = [x[_passes(x, shared.value)] for x in (t.values.to_numpy() for t in batch.column("terms"))]
+            yield batch.set_column(at, batch.schema.field(at), pa.array(lists, batch.schema.types[at]))
+
+    return once.mapInArrow(run, once.schema)
+
+
+def disclosing_terms(pairs: DataFrame, once: DataFrame, docs: DataFrame, reveals: float = 0.9, narrows: float = 0.75) -> DataFrame:
     """(term, entity, kind) of the terms that disclose an entity, from ``pairs(text_key, term, entity, coarse, n_entity)``.
 
+    ``once(text_key, terms)`` are the texts that hold an entity, without their
+    copies. A term is in at least as many texts as in those; where even that
+    number keeps it below ``narrows``, the rest of the corpus need not be asked.
+
     Disclosure is pointwise mutual information over the entity's information
     content, log(p / q) / log(1 / q), where q is the entity's share of all texts
     and p its share of the term's texts: 1 if the term occurs only with the
@@ -171,13 +234,20 @@ def disclosing_terms(pairs: DataFrame, docs: DataFrame, reveals: float = 0.9, na
     is left out, and half a text at the rate q is added. All counts are of
     different texts, so copies change nothing.
     """
-    joint = pairs.groupBy("term", "entity", "coarse", "n_entity").agg(F.count("*").alias("n_both"))
-    total = docs.agg(F.count_distinct(texts.text_key(F.col("text"))).alias("n"))  # one row
-    q = F.col("n_entity") / F.col("n")
-    p = F.when(F.col("coarse"), (F.col("n_both") - 1 + q / 2) / (F.col("n_docs") - 0.5)).otherwise(F.col("n_both") / F.col("n_docs"))
-    return joint.where("n_both > 1").join(term_documents(docs), "term").join(F.broadcast(total)).where(
-        "n > n_entity").withColumn("share", F.log(p / q) / -F.log(q)).where(F.col("share") >= narrows).select(
-        "term", "entity", F.when((F.col("share") >= reveals) & ~F.col("coarse"), 4).otherwise(5).alias("kind"))
+    total = docs.agg(F.count_distinct(texts.text_key(F.col("text")))).first()[0]
+    q = F.col("n_entity") / F.lit(total)
+
+    def share(n_docs: str) -> Column:
+        p = F.when(F.col("coarse"), (F.col("n_both") - 1 + q / 2) / (F.col(n_docs) - 0.5)).otherwise(F.col("n_both") / F.col(n_docs))
+        return F.log(p / q) / -F.log(q)
+
+    joint = pairs.groupBy("term", "entity", "coarse", "n_entity").agg(F.count("*").alias("n_both")).where(
+        (F.col("n_both") > 1) & (F.col("n_entity") < total))
+    near = once.select(F.explode("terms").alias("term")).groupBy("term").agg(
+        F.count("*").alias("n_near"))
+    possible = texts.stage(joint.join(near, "term").where(share("n_near") >= narrows - 1e-9).drop("n_near"), "possible")
+    return possible.join(term_documents(docs, possible.select("term")), "term").withColumn("share", share("n_docs")).where(
+        F.col("share") >= narrows).select("term", "entity", F.when((F.col("share") >= reveals) & ~F.col("coarse"), 4).otherwise(5).alias("kind"))
 
 
 def _occurrences(text: str, base: list[dict], disclosing: dict[int, int]) -> list[dict]:
@@ -196,8 +266,10 @@ def _occurrences(text: str, base: list[dict], disclosing: dict[int, int]) -> lis
 
 def _with_marks(found: DataFrame, docs: DataFrame) -> DataFrame:
     """``found(text_key, text, base, terms, entities, ...)`` with ``marks``: its entities and the terms that disclose them."""
-    pairs = _pairs(found)
-    terms = pairs.join(disclosing_terms(pairs, docs), ["term", "entity"]).groupBy(
+    once = texts.stage(found.select("text_key", "terms", "entities").dropDuplicates(["text_key"]), "terms")
+    pairs = _pairs(once)
+    disclosing = texts.stage(disclosing_terms(pairs, once, docs), "disclosing")
+    terms = _pairs(_only(once, disclosing.select("term"))).join(disclosing, ["term", "entity"]).groupBy(
         "text_key", "term").agg(F.min("kind").alias("kind")).groupBy("text_key").agg(
         F.collect_list(F.struct("term", "kind")).alias("disclosing"))
     rows = found.drop("terms", "entities")

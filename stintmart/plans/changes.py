@@ -131,9 +131,14 @@ def start_stints(table: deltas.DeltaTable, stints: DataFrame) -> None:
     table.start(stints.select(*STINT_COLUMNS, *[F.lit(None).cast(HELD_SCHEMA[c].dataType).alias(c) for c in [*ORDER, "change_type"]]))
 
 
+def present(held: DataFrame) -> DataFrame:
+    """The stints among merged rows: all but the deleted ones."""
+    return held.where("change_type IS NULL OR change_type <> 'delete'").select(*STINT_COLUMNS)
+
+
 def current_stints(table: deltas.DeltaTable) -> DataFrame:
     """The stints as of the last batch."""
-    return table.read().where("change_type IS NULL OR change_type <> 'delete'").select(*STINT_COLUMNS)
+    return present(table.read())
 
 
 def incremental_fact_stints(stints: DataFrame, changes: DataFrame, work_dir: str, batch: str = "feed") -> DataFrame:
@@ -237,24 +242,6 @@ def run_incremental_fact_stints(spark: SparkSession, data_dir: str) -> DataFrame
     return incremental_fact_stints(stints, changes, tables.new_run_dir(spark, "incremental_fact"))
 
 
-def run_incremental_dim_hold_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
-    stints, changes = _feed(spark, data_dir)
-    out = tables.new_run_dir(spark, "incremental_hold_rooms")
-    previous = tables.sink_overwrite(mart.hold_rooms_from(spark, data_dir, stints), f"{out}/previous")
-    current = tables.sink_overwrite(apply_stint_changes(stints, changes), f"{out}/current_stints")
-
-    def read(name: str) -> DataFrame:
-        return tables.read_table(spark, data_dir, name)
-
-    geocoded = d.geocoded_directory_from(read("office_pages"), read("geocode_cache"), read("gazetteer"),
-                                         read("aor_areas"))
-    refreshed = refresh_dim_hold_rooms(
-        previous, current, touched_codes(stints, changes), mart.load_holdroom_research(read("holdroom_research")),
-        read("holdroom_office_xwalk"), d.dim_ice_offices(geocoded),
-    )
-    return tables.sink_overwrite(refreshed, f"{out}/dim_hold_rooms")
-
-
 def run_facility_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     stints, changes = _feed(spark, data_dir)
     return facility_revision_report(stints, apply_stint_changes(stints, changes))

@@ -127,24 +127,30 @@ def dim_detention_facilities(stints: DataFrame, population: DataFrame, policy: P
     return sort_state_code(out, "detention_facility_state", "detention_facility_code", ["detention_facility_name"])
 
 
+#: What is counted per hold room: distinct values of a column among the rows that meet a condition.
+HOLD_ROOM_COUNTS = {
+    "total_times_used": (m.STINT, "true"),
+    "total_times_used_before_2025": (m.STINT, "in_before_split"),
+    "total_times_used_since_2025": (m.STINT, "in_since_split"),
+    "total_unique_people": (m.PERSON, "true"),
+    "children": (m.PERSON, "is_child"),
+    "elderly_over_70": (m.PERSON, "is_elderly"),
+    "violations_over_12_hours_before_waiver": (m.STINT, "over_12h AND out_before_waiver"),
+    "violations_over_72_hours": (m.STINT, "over_72h"),
+    "violations_over_72_hours_post_waiver": (m.STINT, "over_72h AND out_since_waiver"),
+    "imprisoned_over_7_days": (m.STINT, "over_7d"),
+    "imprisoned_over_30_days": (m.STINT, "over_30d"),
+}
+HOLD_ROOM_USAGE = [*list(HOLD_ROOM_COUNTS)[:9], "average_hours_imprisoned", *list(HOLD_ROOM_COUNTS)[9:]]
+
+
 def hold_room_usage(stints: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per hold room (code, name, state): uses, period split, people, cohorts, breaches and stay length."""
     s = m.with_stint_measures(m.filter_code_suffix(stints, policy), policy)
-    cd = m.count_distinct_where
     return s.groupBy(*FACILITY_KEY).agg(
-        F.count_distinct(m.STINT).alias("total_times_used"),
-        cd(m.STINT, "in_before_split").alias("total_times_used_before_2025"),
-        cd(m.STINT, "in_since_split").alias("total_times_used_since_2025"),
-        m.unique_people().alias("total_unique_people"),
-        cd(m.PERSON, "is_child").alias("children"),
-        cd(m.PERSON, "is_elderly").alias("elderly_over_70"),
-        cd(m.STINT, "over_12h AND out_before_waiver").alias("violations_over_12_hours_before_waiver"),
-        cd(m.STINT, "over_72h").alias("violations_over_72_hours"),
-        cd(m.STINT, "over_72h AND out_since_waiver").alias("violations_over_72_hours_post_waiver"),
+        *[m.count_distinct_where(column, condition).alias(name) for name, (column, condition) in HOLD_ROOM_COUNTS.items()],
         m.mean_hours().alias("average_hours_imprisoned"),
-        cd(m.STINT, "over_7d").alias("imprisoned_over_7_days"),
-        cd(m.STINT, "over_30d").alias("imprisoned_over_30_days"),
-    )
+    ).select(*FACILITY_KEY, *HOLD_ROOM_USAGE)
 
 
 def dim_hold_rooms(stints: DataFrame, research_ref: DataFrame, xwalk: DataFrame, offices: DataFrame,
@@ -156,7 +162,12 @@ def dim_hold_rooms(stints: DataFrame, research_ref: DataFrame, xwalk: DataFrame,
     join after the aggregate: they depend on the code alone, so joining first
     would only repeat every row of a group the same number of times.
     """
-    usage = hold_room_usage(stints, policy)
+    return locate_hold_rooms(hold_room_usage(stints, policy), research_ref, xwalk, offices, policy)
+
+
+def locate_hold_rooms(usage: DataFrame, research_ref: DataFrame, xwalk: DataFrame, offices: DataFrame,
+                      policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The hold-room dimension from the usage of each room: location and provenance added, in order."""
     located = loc.attach_location(
         usage, "detention_facility_code", loc.pick_research(research_ref), loc.pick_office(xwalk, offices), policy
     )

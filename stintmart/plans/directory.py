@@ -131,16 +131,15 @@ def crawl_times(pages: DataFrame) -> DataFrame:
 
 
 def current_office_directory(directory: DataFrame, crawls: DataFrame) -> DataFrame:
-    """Each office (name, city, state; NULL a value) as listed by the latest crawl that lists it."""
-    order = F.struct(F.col("crawl_time"), F.col("crawl_id"))
-    latest = F.max(order).over(Window.partitionBy(*OFFICE_KEY))
-    return (
-        directory.join(crawls, "crawl_id")
-        .withColumn("_latest", latest)
-        .where(order == F.col("_latest"))
-        .select(*DIRECTORY_COLUMNS)
-        .distinct()
-    )
+    """Each office (name, city, state; NULL a value) as listed by the latest crawl that lists it.
+
+    Listings that did not change between crawls become one row first, so an
+    office's window holds its different listings, however many crawls there are.
+    """
+    listings = directory.join(crawls, "crawl_id").groupBy(*DIRECTORY_COLUMNS).agg(
+        F.max(F.struct("crawl_time", "crawl_id")).alias("_listed"))
+    latest = F.max("_listed").over(Window.partitionBy(*OFFICE_KEY))
+    return listings.withColumn("_latest", latest).where(F.col("_listed") == F.col("_latest")).select(*DIRECTORY_COLUMNS)
 
 
 def new_addresses(directory: DataFrame, cache: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ only one of the two tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stintmart.operators import metrics as m
@@ -100,15 +100,21 @@ FROM a JOIN r USING (stint_id)"""
 
 
 def duplicate_flag_audit(stints: DataFrame) -> DataFrame:
-    """Per repeated stint id: how its rows split by duplicate flag and whether they are exact copies."""
-    whole_row = F.struct(*[F.col(f"`{c}`") for c in stints.columns])
-    flag = F.col("likely_duplicate")
-    audit = stints.groupBy(m.STINT).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(flag).alias("flagged"),
-        F.count_if(~flag).alias("unflagged"),
-        F.count_if(flag.isNull()).alias("null_flag"),
-        F.count_distinct(whole_row).alias("distinct_rows"),
+    """Per repeated stint id: how its rows split by duplicate flag and whether they are exact copies.
+
+    Copies are counted first; each distinct row then counts with its number of copies.
+    """
+    flag, copies = F.col("likely_duplicate"), F.col("_copies")
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, copies).otherwise(0))
+
+    audit = stints.groupBy(*[F.col(f"`{c}`") for c in stints.columns]).agg(F.count(F.lit(1)).alias("_copies")).groupBy(m.STINT).agg(
+        F.sum(copies).alias("rows"),
+        rows_where(flag).alias("flagged"),
+        rows_where(~flag).alias("unflagged"),
+        rows_where(flag.isNull()).alias("null_flag"),
+        F.count(F.lit(1)).alias("distinct_rows"),
         (F.count_distinct(m.BOOK_OUT) + F.max(F.col(m.BOOK_OUT).isNull().cast("int"))).alias("distinct_book_outs"),
     )
     return audit.where(F.col("rows") > 1).withColumn("exact_copies_only", F.col("distinct_rows") == 1)

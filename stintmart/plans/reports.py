@@ -13,12 +13,12 @@ raw tables; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stintmart.functions import intervals as iv
 from stintmart.operators import metrics as m
-from stintmart.operators.running import group_rank
+from stintmart.operators.running import running_aggregate
 from stintmart.policy import DEFAULT_POLICY, MICROS_PER_HOUR, Policy
 from stintmart.sources import tables
 
@@ -75,26 +75,19 @@ FROM r GROUP BY code"""
 def nearest_rank_percentiles(values: DataFrame, group: str, value: str, percents=(50, 90, 99)) -> DataFrame:
     """Exact nearest-rank percentiles per group: the k-th smallest value, k = ceil(p/100 * n).
 
-    Ranks come from ``group_rank``, which stays balanced when one group holds
-    most values; a group's size is its largest rank, so the values are read
-    once, and only the rows at the wanted ranks are aggregated.
+    Equal values are counted before anything is ranked, so a value that very
+    many rows share is one row of the ranking. The running counts stay
+    balanced when one group holds most values.
     """
-    ranks = group_rank(values, [group], [value], "_k")
-    counts = ranks.groupBy(group).agg(F.max("_k").alias("n"))
-    ranked = ranks.join(counts, group)
-    wanted = [((F.lit(p) * F.col("n") + 99) / 100).cast("bigint") for p in percents]
-    hits = ranked.where(reduce_or([F.col("_k") == w for w in wanted] + [F.col("_k") == F.col("n")]))
-    aggs = [F.max(F.when(F.col("_k") == w, F.col(value))).alias(f"p{p}") for p, w in zip(percents, wanted)]
-    return hits.groupBy(group).agg(
-        F.max("n").alias("n"), *aggs, F.max(F.when(F.col("_k") == F.col("n"), F.col(value))).alias("max")
-    )
+    counts = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("_rows"))
+    upto = running_aggregate(counts, [group], [value], "_rows", "_upto")
+    sizes = upto.groupBy(group).agg(F.max("_upto").alias("n"), F.max(value).alias("max"))
 
+    def at(percent: int) -> Column:
+        rank = ((F.lit(percent) * F.col("n") + 99) / 100).cast("bigint")
+        return F.max(F.when((F.col("_upto") >= rank) & (F.col("_upto") - F.col("_rows") < rank), F.col(value))).alias(f"p{percent}")
 
-def reduce_or(conds):
-    out = conds[0]
-    for c in conds[1:]:
-        out = out | c
-    return out
+    return upto.join(sizes, group).groupBy(group, "n", "max").agg(*[at(p) for p in percents])
 
 
 def length_of_stay_percentiles(stints: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

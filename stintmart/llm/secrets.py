@@ -61,7 +61,7 @@ def _scan(block: list[str]) -> list[list]:
 
 
 def verdicts(found: DataFrame, example_owners: int = 3) -> DataFrame:
-    """(value, repositories, owners, live) per value of ``found(repository, owner, candidates)``.
+    """(value, places, repositories, owners, live) per value of ``found(repository, owner, candidates)``.
 
     A value held by ``example_owners`` or more owners, in as many repositories,
     is a copied example (one repository can have several owners), and so is one of fewer than six different characters; any other is
@@ -70,9 +70,27 @@ def verdicts(found: DataFrame, example_owners: int = 3) -> DataFrame:
     each = found.select("repository", "owner", F.explode("candidates").alias("c")).select(
         "c.value", "c.varied", "repository", F.struct("owner").alias("owner"))
     return each.groupBy("value").agg(
+        F.count(F.lit(1)).alias("places"),
         F.count_distinct("repository").alias("repositories"), F.count_distinct("owner").alias("owners"),
         F.max("varied").alias("varied")).select(
-        "value", "repositories", "owners", (F.col("varied") & (F.least("owners", "repositories") < example_owners)).alias("live"))
+        "value", "places", "repositories", "owners", (F.col("varied") & (F.least("owners", "repositories") < example_owners)).alias("live"))
+
+
+def judged_places(found: DataFrame, example_owners: int) -> DataFrame:
+    """(row, start, end, live) of every candidate in ``found(row, repository, owner, candidates)``.
+
+    Values that hold at least one in a thousand of all places are few by that
+    rule; their verdicts go to every task, so the places of a very common
+    value stay where they are. Only those of rarer values are shuffled.
+    """
+    values = texts.stage(verdicts(found, example_owners), "verdicts")
+    most = (values.agg(F.sum("places")).first()[0] or 0) / 1000
+    common, rare = (values.where(c).select("value", "live") for c in (F.col("places") >= most, F.col("places") < most))
+    places = found.select("row", F.explode("candidates").alias("c")).select(
+        "row", "c.value", F.col("c.value_start").alias("start"), F.col("c.value_end").alias("end"))
+    marked = places.join(F.broadcast(common), "value", "left")
+    known = marked.where(F.col("live").isNotNull())
+    return known.unionByName(marked.where(F.col("live").isNull()).drop("live").join(rare, "value")).drop("value")
 
 
 def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source", example_owners: int = 3) -> DataFrame:
@@ -87,10 +105,8 @@ def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     found = texts.map_texts(picked, ["doc_id", "repository", "owner"], _scan, _FIELDS)
     # The row number is written with the rows, so later steps agree on it.
     found = texts.stage(found.withColumn("row", F.monotonically_increasing_id()), "secrets")
-    each = found.select("row", F.explode("candidates").alias("c")).select("row", "c.*")
-    judged = each.join(verdicts(found, example_owners), "value").groupBy("row").agg(
-        F.collect_set(F.struct(F.col("value_start").alias("start"), F.col("value_end").alias("end"),
-                               F.when(F.col("live"), 3).otherwise(4).alias("kind"))).alias("judged"))
+    judged = judged_places(found, example_owners).groupBy("row").agg(
+        F.collect_set(F.struct("start", "end", F.when(F.col("live"), 3).otherwise(4).alias("kind"))).alias("judged"))
     base = F.transform("candidates", lambda c: F.struct(c["start"].alias("start"), c["end"].alias("end"), c["kind"].alias("kind")))
     judged_or_none = F.coalesce("judged", spans.no_marks())
     return found.join(judged, "row", "left").select(
@@ -110,10 +126,8 @@ def mask_secrets(docs: DataFrame, owner: str = "source", example_owners: int = 3
     found = texts.map_texts(texts.packed(docs, needed), held, lambda block: _scan(block)[:1], _FIELDS[:1])
     plain = found.where("size(candidates) = 0").select(*texts.unpacked(docs.columns, needed))
     found = texts.stage(found.where("size(candidates) > 0").withColumn("row", F.monotonically_increasing_id()), "secrets")
-    live = verdicts(found.select(F.col("doc_id").alias("repository"), F.col(owner).alias("owner"), "candidates"), example_owners)
-    marks = found.select("row", F.explode("candidates").alias("c")).select("row", "c.*").join(
-        live.where("live"), "value").groupBy("row").agg(F.collect_set(F.struct(
-            F.col("value_start").alias("start"), F.col("value_end").alias("end"), F.lit(0).alias("kind"))).alias("marks"))
+    places = judged_places(found.select("row", F.col("doc_id").alias("repository"), F.col(owner).alias("owner"), "candidates"), example_owners)
+    marks = places.where("live").groupBy("row").agg(F.collect_set(F.struct("start", "end", F.lit(0).alias("kind"))).alias("marks"))
     masked = spans.replace_marked(found.join(marks, "row", "left"), [mask], held)
     return plain.unionByName(spans.with_length(masked.select(*texts.unpacked(docs.columns, needed))))
 

@@ -179,3 +179,19 @@ def test_archives_against_plain_version(spark):
     assert len(found) == len(pages)
     assert {":".join(r.record_id.split(":")[:3]): (r.uri, r.record_type, r.refers_to, r.payload_bytes, r.payload_digest,
                                                     None if r.payload is None else bytes(r.payload)) for r in found} == expected
+
+
+def test_verdicts_on_common_and_rare_values(make_docs):
+    """Credentials made up for the test: a third of all places hold one value of one owner, some rarer ones have several owners."""
+    values = [f"{i:026x}abcdef" for i in range(1_100)]
+    rows = [(i, f"{i} {'0123456789abcdef' * 2}", "own") for i in range(700)]
+    rows += [(1_000 + 4 * i + k, f"see {v} {k}", f"s{k}") for i, v in enumerate(values) for k in range(1 + 3 * (i % 9 == 0))]
+    owners = {}
+    for _, text, source in rows:
+        owners.setdefault(next(w for w in text.split() if len(w) == 32), set()).add(source)
+    live = {v: len(set(v)) >= 6 and len(o) < 3 for v, o in owners.items()}
+    expected = {i: live[next(w for w in text.split() if len(w) == 32)] for i, text, _ in rows}
+    found = secrets.find_secrets(make_docs(rows)).collect()
+    assert {r.doc_id: r.n_live == 1 for r in found} == expected and all(r.n_live + r.n_example == 1 for r in found)
+    masked = secrets.mask_secrets(make_docs(rows)).collect()
+    assert {r.doc_id: "[SECRET]" in r.text for r in masked} == expected

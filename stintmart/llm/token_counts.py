@@ -138,6 +138,29 @@ def edit(tree: Tree, text: str, start: int, end: int, put: str, counter: Counter
     return new, at - begin
 
 
+def joined(tree: Tree, text: str, edits: list[dict]) -> list[tuple[int, int, str]]:
+    """``edits`` from the last to the first, with those that touch the same group of pre-tokens made one."""
+    out: list[tuple[int, int, list[str]]] = []
+    for e in sorted(edits, key=lambda e: (-e["start"], -e["end"])):
+        start = max(0, min(e["start"], len(text)))
+        end, put = max(start, min(e["end"], len(text))), [e["text"] or ""]  # what is put, from its end to its start
+        if out and end <= out[-1][0] and tree.find(max(0, out[-1][0] - CONTEXT))[0] <= tree.find(end)[0]:
+            after, last, later = out.pop()
+            later += [text[end:after], *put]
+            put, end = later, last
+        out.append((start, end, put))
+    return [(start, end, "".join(reversed(put))) for start, end, put in out]
+
+
+def edit_all(tree: Tree, text: str, edits: list[dict], counter: Counter) -> tuple[str, int]:
+    """Apply edits given in places of ``text``; returns the new text and how many characters were encoded again."""
+    encoded = 0
+    for start, end, put in joined(tree, text, edits):
+        text, n = edit(tree, text, start, end, put, counter)
+        encoded += n
+    return text, encoded
+
+
 def with_token_trees(docs: DataFrame, ranks: bytes) -> DataFrame:
     """``docs`` with ``n_tokens`` and ``token_tree``, the tree's node sums (characters, tokens) in a row.
 
@@ -158,7 +181,8 @@ def recount(docs: DataFrame, ranks: bytes) -> DataFrame:
     """Apply the column ``edits`` to ``docs(text, token_tree, edits, ...)`` and bring text, tree and count up to date.
 
     Edits are (start, end, text) in code points of the text before any of
-    them; they must not overlap and are applied from the last to the first.
+    them; they must not overlap and are applied from the last to the first,
+    neighbouring ones together, so that what lies between is encoded once.
     Places outside the text are moved to its ends. ``n_encoded`` says how many
     characters had to be encoded again. A row whose edits are NULL or empty
     passes unchanged.
@@ -172,11 +196,10 @@ def recount(docs: DataFrame, ranks: bytes) -> DataFrame:
             for block in texts.blocks(batch):
                 made = {"text": [], "token_tree": [], "n_tokens": [], "n_encoded": []}
                 for text, flat, edits in zip(*(block.column(c) for c in ("text", "token_tree", "edits"))):
-                    text, encoded = text.as_py(), 0
+                    text, edits, encoded = text.as_py(), edits.as_py(), 0
                     tree = Tree(flat.values.to_numpy().reshape(-1, 2).copy())
-                    for e in sorted(edits.as_py() or (), key=lambda e: (-e["start"], -e["end"])):
-                        text, n = edit(tree, text or "", e["start"], e["end"], e["text"] or "", Counter.of(shared.value))
-                        encoded += n
+                    if edits:
+                        text, encoded = edit_all(tree, text or "", edits, Counter.of(shared.value))
                     for c, v in zip(made, (text, tree.sums.ravel(), tree.tokens, encoded)):
                         made[c].append(v)
                 types = {f.name: f.type for f in block.schema} | {"n_encoded": pa.int64()}

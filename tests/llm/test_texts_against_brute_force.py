@@ -136,6 +136,19 @@ def test_token_trees_follow_edits():
             expected = text[:start] + put + text[end:]
             text, _ = token_counts.edit(tree, text, start, end, put, counter)
             assert text == expected and tree.tokens == len(counter.encoding.encode_ordinary(text))
+    for i in range(300):
+        text = random_text(draw, alphabet, 4000 if i % 10 == 0 else 300)
+        places = sorted(draw.randint(0, len(text)) for _ in range(2 * draw.randint(1, 30)))
+        edits = [{"start": a, "end": b, "text": random_text(draw, alphabet, 5)} for a, b in zip(places[::2], places[1::2]) if a < b]
+        expected = text
+        for e in reversed(edits):
+            expected = expected[:e["start"]] + e["text"] + expected[e["end"]:]
+        tree = token_counts.plant(text, counter)
+        assert token_counts.edit_all(tree, text, draw.sample(edits, len(edits)), counter)[0] == expected
+        assert tree.tokens == len(counter.encoding.encode_ordinary(expected))
+    lines = "".join(f"line {i} of a text\nthe same again\n" for i in range(500))
+    kept, encoded = token_counts.edit_all(token_counts.plant(lines, counter), lines, token_counts.repeated_lines(lines), counter)
+    assert kept.count("the same again") == 1 and encoded <= len(kept)
     long = "some plain words " * 20_000
     assert token_counts.edit(token_counts.plant(long, counter), long, 100_000, 100_005, "x", counter)[1] < 2_000
 

@@ -194,3 +194,17 @@ def test_refresh_goes_on_where_a_stopped_run_ended(spark, sf001, tmp_path, monke
             patch.setattr(d, finished, stop)
         rows = d.run_refresh_office_directory(spark, str(tmp_path)).count()
     assert rows == d.run_geocoded_office_directory(spark, str(tmp_path)).count()
+
+
+def test_current_directory_keeps_each_office_as_last_listed(spark):
+    """An office that moved, one that left the listing, one without a state, and a repeated row."""
+    rows = [("c1", "A", "X", "old"), ("c2", "A", "X", "new"), ("c2", "A", "X", "new"), ("c3", "A", "X", "new"), ("c3", "A", "X", "second"),
+            ("c1", "B", "X", "left"), ("c1", "C", None, "old"), ("c2", "C", None, None), ("c1", "D", "X", "back"), ("c2", "D", "X", "away"),
+            ("c3", "D", "X", "back")]
+    listed = spark.createDataFrame(rows, "crawl_id string, office_name string, state string, address string")
+    others = [c for c in d.DIRECTORY_COLUMNS if c not in listed.columns]
+    crawls = spark.sql("SELECT * FROM VALUES ('c1', 1), ('c2', 2), ('c3', 2) AS t(crawl_id, crawl_time)")
+    current = d.current_office_directory(listed.select("*", *[F.lit("x").alias(c) for c in others]), crawls)
+    assert current.columns == list(d.DIRECTORY_COLUMNS)
+    assert sorted((r.office_name, r.address or "") for r in current.collect()) == [
+        ("A", "new"), ("A", "second"), ("B", "left"), ("C", ""), ("D", "back")]

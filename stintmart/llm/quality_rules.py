@@ -24,12 +24,12 @@ WINDOW = 8
 _SYMBOLS = "#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-#: Rules: a rate in thousandths of a text's counts; the larger, the more like junk.
+#: Rules: a rate in thousandths of a text's counts; the larger, the more like junk. A text without words has no rates.
 RULES = {
-    "symbols_per_word": lambda: 1000 * F.col("n_symbols") / F.col("n_words"),
-    "repeated_lines_per_word": lambda: 1000 * F.col("n_dup_lines") / F.col("n_words"),
-    "repeated_words": lambda: 1000 * F.col("n_repeat_words") / F.col("n_words"),
-    "word_length": lambda: 10 * F.col("word_chars") / F.col("n_words"),
+    "symbols_per_word": lambda: F.try_divide(1000 * F.col("n_symbols"), F.col("n_words")),
+    "repeated_lines_per_word": lambda: F.try_divide(1000 * F.col("n_dup_lines"), F.col("n_words")),
+    "repeated_words": lambda: F.try_divide(1000 * F.col("n_repeat_words"), F.col("n_words")),
+    "word_length": lambda: F.try_divide(10 * F.col("word_chars"), F.col("n_words")),
 }
 
 
@@ -128,7 +128,7 @@ def assess(docs: DataFrame, labels: DataFrame, stratum: str = "lang", false_reje
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     measured = texts.stage(measured.withColumn("base_failed", failed), "quality")
     rates = measured.where("NOT base_failed").select(
-        "doc_id", "stratum", *[F.floor(rate()).cast("int").alias(rule) for rule, rate in RULES.items()])
+        "doc_id", "stratum", *[_capped(F.floor(rate())).cast("int").alias(rule) for rule, rate in RULES.items()])
     good = labels.where("quality = 1").select("doc_id").distinct()
     limits = cutoffs(rates.join(good, "doc_id"), false_rejection)
     too_much = F.lit(False)

@@ -52,6 +52,15 @@ def test_empty_table(operators, odd_docs, name):
     assert operators[name](odd_docs.limit(0)).collect() == []
 
 
+def test_texts_without_words_beside_learned_cutoffs(spark):
+    good = [(i, " ".join(f"w{i}x{j}" for j in range(25)), "ab"[i % 2]) for i in range(6000)]
+    docs = spark.createDataFrame(good + [(7000, "", "a"), (7001, None, "b"), (7002, " \n", None)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(6000)], "doc_id long, quality int")
+    found = quality_rules.assess(docs, labels, false_rejection=0.04).select("doc_id", "base_failed", "kept").collect()
+    assert sorted(r.doc_id for r in found if r.base_failed and not r.kept) == [7000, 7001, 7002]
+    assert len(found) == 6003 and sum(r.kept for r in found) >= 5760
+
+
 def test_one_of_each_keeps_odd_rows_apart(odd_docs):
     kept = simhash.keep_one_of_each(odd_docs)
     assert kept.columns == odd_docs.columns

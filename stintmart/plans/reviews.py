@@ -6,6 +6,7 @@ results, so they are removed only where rows would otherwise be paired twice.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,20 +115,22 @@ def reidentification_risk(stints: DataFrame) -> DataFrame:
     """For every set of personal details, how many people have a combination of values that nobody else has.
 
     A combination belongs to one person if its smallest and greatest person
-    are the same. Both are found once per full combination; all smaller sets
-    are summed up from there.
+    are the same. Both are found once per full combination and written; each
+    smaller set is summed up from there on its own, so that a task holds the
+    combinations of one set only.
     """
     people = m.filter_not_duplicate(stints).where(F.col(m.PERSON).isNotNull()).withColumn("book_in_month", iv.month_start(F.col(m.BOOK_IN)))
-    full = people.groupBy(*DETAILS).agg(F.min(m.PERSON).alias("low"), F.max(m.PERSON).alias("high"))
-    sets = full.cube(*DETAILS).agg(F.grouping_id().alias("left_out"), F.min("low").alias("low"), F.max("high").alias("high"))
-    alone = sets.where("low = high").groupBy("left_out").agg(F.count_distinct("low").alias("alone"))
-    # One bit per detail, the first one highest, set where the detail is left out.
-    named = [(sum(1 << i for i, name in enumerate(reversed(DETAILS)) if name not in s), "+".join(s)) for s in DETAIL_SETS]
-    names = stints.sparkSession.createDataFrame(named, "left_out long, details string")
+    spark = stints.sparkSession
+    full = tables.sink_overwrite(people.groupBy(*DETAILS).agg(F.min(m.PERSON).alias("low"), F.max(m.PERSON).alias("high")),
+                                 tables.new_run_dir(spark, "detail-combinations"))
+
+    def singled_out(details: tuple[str, ...]) -> DataFrame:
+        owners = full.groupBy(*details).agg(F.min("low").alias("low"), F.max("high").alias("high"))
+        return owners.where("low = high").agg(F.lit("+".join(details)).alias("details"), F.count_distinct("low").alias("people"))
+
     total = people.agg(F.count_distinct(m.PERSON).alias("total"))  # one row
-    count = F.coalesce("alone", F.lit(0))
-    return names.join(alone, "left_out", "left").join(F.broadcast(total)).select(
-        "details", count.alias("people"), F.try_divide(count.cast("double"), F.col("total")).alias("share"))
+    return reduce(DataFrame.unionByName, map(singled_out, DETAIL_SETS)).join(F.broadcast(total)).select(
+        "details", "people", F.try_divide(F.col("people").cast("double"), F.col("total")).alias("share"))
 
 
 # ---- runners -------------------------------------------------------------------------------------

@@ -55,3 +55,12 @@ def test_families_at_the_edge_of_the_hour(spark):
 def test_nobody_to_single_out(spark):
     rows = reviews.reidentification_risk(_stints(spark, [("p", "A", 0, 1, {})]).limit(0)).collect()
     assert len(rows) == 31 and {(r.people, r.share) for r in rows} == {(0, None)}
+
+
+def test_each_set_of_details_is_summed_up_on_its_own(spark, sf001):
+    """No row is multiplied by the number of sets, and empty tables give a row per set."""
+    stints = tables.read_table(spark, sf001, "detention_stints")
+    risk = reviews.reidentification_risk(stints)
+    assert "Expand" not in risk._jdf.queryExecution().toString()
+    none = reviews.reidentification_risk(stints.limit(0)).collect()
+    assert len(none) == 31 and {(r.people, r.share) for r in none} == {(0, None)}

@@ -358,11 +358,23 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return labels
 
 
+def transfers_between_facilities(stints: DataFrame) -> DataFrame:
+    """Number of transfers ``w`` from one facility (``src``) to another (``dst``).
+
+    Copies of a path row, and rows that differ in nothing the path is ordered
+    by but the person, lie side by side at one facility. Only the last of them
+    leads to another facility, so they need no removal, and only the columns
+    that order a path are moved.
+    """
+    rows = m.filter_not_duplicate(stints).select(STAY, m.BOOK_IN, m.STINT, m.CODE)
+    led = running.group_lead(rows, [STAY], [m.BOOK_IN, m.STINT, m.CODE], {m.CODE: "to_code"})
+    return led.where(F.col(m.CODE) != F.col("to_code")).groupBy(
+        F.col(m.CODE).alias("src"), F.col("to_code").alias("dst")).agg(F.count(F.lit(1)).cast("double").alias("w"))
+
+
 def transfer_graph_components(stints: DataFrame) -> DataFrame:
     """Facilities grouped into networks connected by transfers; component named by its smallest code."""
-    flows = facility_transfer_flows(stints).where(F.col("from_code") != F.col("to_code"))
-    labels = connected_components(facility_nodes(stints), flows.select(
-        F.col("from_code").alias("src"), F.col("to_code").alias("dst")))
+    labels = connected_components(facility_nodes(stints), transfers_between_facilities(stints))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias(m.CODE), F.col("label").alias("component"), "component_size"
@@ -404,10 +416,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
 
 def facility_transfer_rank(stints: DataFrame) -> DataFrame:
     """PageRank of facilities over the transfer network (weights = transfers between distinct codes)."""
-    flows = facility_transfer_flows(stints).where(F.col("from_code") != F.col("to_code"))
-    edges = flows.select(F.col("from_code").alias("src"), F.col("to_code").alias("dst"),
-                         F.col("transfers").cast("double").alias("w"))
-    ranks = pagerank(facility_nodes(stints), edges)
+    ranks = pagerank(facility_nodes(stints), transfers_between_facilities(stints))
     return ranks.select(F.col("node").alias(m.CODE), "rank")
 
 

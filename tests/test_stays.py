@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql.functions import lit
 
 from stintmart.plans import stays as st
 from stintmart.sources import tables
@@ -85,3 +86,13 @@ def test_pagerank_matches_power_iteration(spark, odd):
     assert sum(got.values()) == pytest.approx(1.0, abs=1e-9)
     for node, i in idx.items():
         assert got[node] == pytest.approx(r[i], abs=1e-9)
+
+
+def test_transfers_between_facilities_need_no_removal_of_copies(spark, odd, sf001):
+    for folder in (odd, sf001):
+        stints = tables.read_table(spark, folder, "detention_stints")
+        flows = st.facility_transfer_flows(stints).where("from_code <> to_code").select("from_code", "to_code", "transfers")
+        copied = stints.unionByName(stints).unionByName(stints.withColumn("state", lit("XX")))
+        found = st.transfers_between_facilities(copied)
+        assert "detention_facility_code" not in found.columns
+        assert sorted(map(tuple, found.collect())) == sorted(map(tuple, flows.collect()))

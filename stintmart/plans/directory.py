@@ -18,8 +18,6 @@ snapshot of the run before as its cache.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -249,28 +247,46 @@ def geocoded_office_directory(current: DataFrame, candidates: DataFrame, areas:
 
 def scan_geo_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """A previous geocoded snapshot as a cache (address and coordinates); no snapshot gives an empty cache."""
-    if tables.is_complete(spark, path):
-        return spark.read.parquet(path).select("address_full", "office_latitude", "office_longitude")
-    return spark.createDataFrame([], "address_full string, office_latitude double, office_longitude double")
+    schema = "address_full string, office_latitude double, office_longitude double"
+    return spark.read.schema(schema).parquet(path) if tables.is_complete(spark, path) else spark.createDataFrame([], schema)
 
 
-def next_snapshot(addresses: DataFrame, cache: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Coordinates of each of ``addresses(address_full)``, and whether the gazetteer had to be asked.
+SNAPSHOT = "crawl_id string, address_full string, looked_up boolean, office_latitude double, office_longitude double"
 
-    An address in the cache keeps the cache's coordinates: the smallest of its
-    complete pairs, or none after a failed lookup, which is not repeated.
-    """
+
+def one_pair_per_address(cache: DataFrame) -> DataFrame:
+    """The smallest complete pair of coordinates of each cached address; none after a failed lookup."""
     lat, lon = F.col("office_latitude").cast("double"), F.col("office_longitude").cast("double")
-    complete = lat.isNotNull() & lon.isNotNull() & ~F.isnan(lat) & ~F.isnan(lon)
-    known = cache.groupBy(F.col("address_full").alias("_known")).agg(
-        F.min(F.when(complete, F.struct(lat.alias("lat"), lon.alias("lon")))).alias("_cached"), F.lit(True).alias("_is_known"))
+    pair = F.min(F.when(_complete(lat, lon), F.struct(lat.alias("lat"), lon.alias("lon")))).alias("pair")
+    return cache.groupBy("address_full").agg(pair).select(
+        "address_full", F.col("pair.lat").alias("office_latitude"), F.col("pair.lon").alias("office_longitude"))
+
+
+def _complete(lat, lon):
+    return lat.isNotNull() & lon.isNotNull() & ~F.isnan(lat) & ~F.isnan(lon)
+
+
+def with_places(addresses: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """What the gazetteer says of each of ``addresses(crawl_id, address_full)``, each taken once."""
     places = gazetteer.groupBy(F.col("address_full").alias("_listed")).agg(
         F.min(F.struct(F.col("latitude").cast("double").alias("lat"), F.col("longitude").cast("double").alias("lon"))).alias("_found"))
-    joined = addresses.distinct().join(known, F.col("address_full").eqNullSafe(F.col("_known")), "left").join(
-        places, F.col("_is_known").isNull() & (F.col("address_full") == F.col("_listed")), "left")
-    asked = F.col("_is_known").isNull()
-    pair = F.when(asked, F.col("_found")).otherwise(F.col("_cached"))
-    return joined.select("address_full", asked.alias("looked_up"), pair["lat"].alias("office_latitude"), pair["lon"].alias("office_longitude"))
+    return addresses.distinct().join(places, F.col("address_full") == F.col("_listed"), "left").select(
+        "crawl_id", "address_full", F.col("_found.lat").alias("found_latitude"), F.col("_found.lon").alias("found_longitude"))
+
+
+def next_snapshot(addresses: DataFrame, cache: DataFrame) -> DataFrame:
+    """Coordinates of each address of a crawl (see ``with_places``), and whether the gazetteer had to be asked.
+
+    An address in the cache, which holds each once, keeps the cache's
+    coordinates, or none after a failed lookup, which is not repeated.
+    """
+    known = cache.select(F.col("address_full").alias("_known"), F.col("office_latitude").alias("_lat"),
+                         F.col("office_longitude").alias("_lon"), F.lit(True).alias("_is_known"))
+    joined = addresses.join(known, F.col("address_full").eqNullSafe(F.col("_known")), "left")
+    asked, complete = F.col("_is_known").isNull(), _complete(F.col("_lat"), F.col("_lon"))
+    kept = lambda found, cached: F.when(asked, F.col(found)).when(complete, F.col(cached))
+    return joined.select("crawl_id", "address_full", asked.alias("looked_up"), kept("found_latitude", "_lat").alias("office_latitude"),
+                         kept("found_longitude", "_lon").alias("office_longitude"))
 
 
 def replay_directory_refreshes(directory: DataFrame, crawls: DataFrame, cache: DataFrame, gazetteer: DataFrame,
@@ -280,19 +296,22 @@ def replay_directory_refreshes(directory: DataFrame, crawls: DataFrame, cache: D
     ``cache`` serves the first run. Every run writes a snapshot of its own under
     ``out_dir``; those that are finished are not made again. As a snapshot holds
     the addresses of its crawl only, one that was unlisted for a run is looked
-    up anew when it returns. The loop runs over crawls, of which there are few.
+    up anew when it returns. The gazetteer is matched with the addresses of all
+    crawls at once, and these are stored by crawl, so a run reads just its own
+    addresses and the last snapshot.
     """
     spark = directory.sparkSession
-    listed = tables.resumed(spark, f"{out_dir}/addresses", lambda: directory.select("crawl_id", "address_full").distinct())
+    # The letter keeps Spark from reading crawl ids made of digits as numbers.
+    listed = spark.read.parquet(tables.finished_attempt(
+        spark, f"{out_dir}/addresses", lambda: with_places(directory.select("crawl_id", "address_full"), gazetteer).withColumn(
+            "part", F.concat(F.lit("c"), "crawl_id")).repartition("part"), partition_by=["part"]))
     order = listed.select("crawl_id").distinct().join(crawls, "crawl_id").orderBy("crawl_time", "crawl_id").collect()
-    runs = []
+    cache, paths = one_pair_per_address(cache), []
     for k, row in enumerate(order):
-        mine = listed.where(F.col("crawl_id") == row.crawl_id).select("address_full")
-        path = tables.finished_attempt(spark, f"{out_dir}/snapshots/{k:06d}", lambda: next_snapshot(mine, cache, gazetteer))
-        cache = scan_geo_snapshot(spark, path)
-        runs.append(spark.read.parquet(path).select(F.lit(row.crawl_id).alias("crawl_id"), "address_full", "looked_up", "office_latitude", "office_longitude"))
-    none = "crawl_id string, address_full string, looked_up boolean, office_latitude double, office_longitude double"
-    return reduce(DataFrame.unionByName, runs) if runs else spark.createDataFrame([], none)
+        mine = listed.where(F.col("part") == f"c{row.crawl_id}")
+        paths.append(tables.finished_attempt(spark, f"{out_dir}/snapshots/{k:06d}", lambda: next_snapshot(mine, cache)))
+        cache = scan_geo_snapshot(spark, paths[-1])
+    return spark.read.schema(SNAPSHOT).parquet(*paths) if paths else spark.createDataFrame([], SNAPSHOT)
 
 
 def office_id(policy: Policy = DEFAULT_POLICY):

@@ -212,6 +212,17 @@ def test_current_directory_keeps_each_office_as_last_listed(spark):
         ("A", "new"), ("A", "second"), ("B", "left"), ("C", ""), ("D", "back")]
 
 
+def test_replay_of_numbered_crawls_is_read_in_one_scan(spark, tmp_path):
+    """Crawl ids made of digits stay texts, and the result does not get a plan of its own per crawl."""
+    directory = spark.createDataFrame([("007", "a"), ("7", "a"), ("7", "b")], "crawl_id string, address_full string")
+    crawls = spark.createDataFrame([("007", 1), ("7", 2)], "crawl_id string, crawl_time int")
+    cache = spark.createDataFrame([], "address_full string, office_latitude double, office_longitude double")
+    places = spark.createDataFrame([("a", 1.0, 2.0)], "address_full string, latitude double, longitude double")
+    found = d.replay_directory_refreshes(directory, crawls, cache, places, str(tmp_path))
+    assert "Union" not in found._jdf.queryExecution().toString()
+    assert sorted(map(tuple, found.collect())) == [("007", "a", True, 1.0, 2.0), ("7", "a", False, 1.0, 2.0), ("7", "b", True, None, None)]
+
+
 def test_parsed_pages_do_not_pile_up():
     """Without Python's search for rings of references, only the page in use stays in memory."""
     page = "<div class='a'>" + "<p>text</p>" * 50 + "</div>"

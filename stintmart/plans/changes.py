@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from stintmart.operators import metrics as m
 from stintmart.operators import running
+from stintmart.operators.relational import split_by_keys
 from stintmart.plans import directory as d
 from stintmart.plans import mart
 from stintmart.policy import DEFAULT_POLICY, Policy
@@ -53,7 +54,9 @@ def merge_changes(stints: DataFrame, last: DataFrame) -> DataFrame:
 
 
 def apply_stint_changes(stints: DataFrame, changes: DataFrame) -> DataFrame:
-    return merge_changes(stints, last_changes(changes))
+    """The stints as of the last change; most rows of a large snapshot have none and stay where they are."""
+    likely, others = split_by_keys(stints, changes, m.STINT)
+    return others.select(*STINT_COLUMNS).unionByName(merge_changes(likely, last_changes(changes)))
 
 
 APPLY_STINT_CHANGES_SQL = """

@@ -205,6 +205,11 @@ RAW_MANIFEST = (
 )
 
 
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write a table of the mart and return it; versions are kept side by side, so their files are packed tightly."""
+    return tables.sink_overwrite(df, path, compression="zstd")
+
+
 def ingest_manifest(spark: SparkSession, manifest: Sequence[tuple[str, str]], out_dir: str,
                     schemas: Mapping[str, T.StructType] | None = None) -> DataFrame:
     """Land each ``(source path, table name)``: read with its declared schema, replace the table.
@@ -221,7 +226,7 @@ def ingest_manifest(spark: SparkSession, manifest: Sequence[tuple[str, str]], ou
             dataset = source.rstrip("/").rsplit("/", 1)[-1].removesuffix(".parquet")
             if dataset in schemas:
                 df = tables.conform(df, schemas[dataset])
-            written = tables.sink_overwrite(df, f"{out_dir}/{table}")
+            written = write_table(df, f"{out_dir}/{table}")
             return (table, written.count(), None)
         except Exception as exc:  # a broken dataset is reported, not fatal
             return (table, None, f"{type(exc).__name__}: {exc}")
@@ -298,27 +303,27 @@ def build_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     def offices() -> DataFrame:
         geocoded = d.geocoded_directory_from(read("office_pages"), read("geocode_cache"), read("gazetteer"),
                                              read("aor_areas"))
-        return tables.sink_overwrite(d.dim_ice_offices(geocoded, policy), f"{out}/dim_ice_offices")
+        return write_table(d.dim_ice_offices(geocoded, policy), f"{out}/dim_ice_offices")
 
     # Lookups and offices are independent of each other: write them side by side.
     _, research_ref, xwalk, office_dim = in_parallel([
-        lambda: tables.sink_overwrite(read("offense_codes"), f"{out}/ref_offense_codes"),
-        lambda: tables.sink_overwrite(load_holdroom_research(read("holdroom_research"), policy),
-                                      f"{out}/ref_holdroom_research"),
-        lambda: tables.sink_overwrite(read("holdroom_office_xwalk"), f"{out}/ref_holdroom_office_xwalk"),
+        lambda: write_table(read("offense_codes"), f"{out}/ref_offense_codes"),
+        lambda: write_table(load_holdroom_research(read("holdroom_research"), policy),
+                            f"{out}/ref_holdroom_research"),
+        lambda: write_table(read("holdroom_office_xwalk"), f"{out}/ref_holdroom_office_xwalk"),
         offices,
     ])
 
     stints = raw("raw_detention_stints")
     in_parallel([
-        lambda: tables.sink_overwrite(fact_stints(stints), f"{out}/fact_stints"),
-        lambda: tables.sink_overwrite(dim_detention_facilities(stints, raw("raw_facility_population"), policy),
-                                      f"{out}/dim_detention_facilities"),
-        lambda: tables.sink_overwrite(dim_hold_rooms(stints, research_ref, xwalk, office_dim, policy),
-                                      f"{out}/dim_hold_rooms"),
+        lambda: write_table(fact_stints(stints), f"{out}/fact_stints"),
+        lambda: write_table(dim_detention_facilities(stints, raw("raw_facility_population"), policy),
+                            f"{out}/dim_detention_facilities"),
+        lambda: write_table(dim_hold_rooms(stints, research_ref, xwalk, office_dim, policy),
+                            f"{out}/dim_hold_rooms"),
     ])
 
-    audit = tables.sink_overwrite(table_audit(spark, out), f"{out}/_audit")
+    audit = write_table(table_audit(spark, out), f"{out}/_audit")
     for row in audit.orderBy("table_name").collect():
         print(f"[build_mart] {row['table_name']}: {row['rows']}", file=sys.stderr)
     return audit

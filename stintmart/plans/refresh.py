@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stintmart.operators import metrics as m
-from stintmart.operators.relational import sort_state_code
+from stintmart.operators.relational import sort_state_code, split_by_keys
 from stintmart.plans import changes as ch
 from stintmart.plans import mart
 from stintmart.policy import DEFAULT_POLICY, Policy
@@ -41,7 +41,7 @@ def first_version(spark: SparkSession, data_dir: str, folder: str, policy: Polic
         raise FileNotFoundError(f"missing required mart inputs: {', '.join(missing)}")
     mart.build_mart(spark, data_dir, f"{folder}/tables", policy)
     for source, name in MORE_RAW.items():
-        tables.read_table(spark, data_dir, source).write.parquet(f"{folder}/tables/{name}")
+        mart.write_table(tables.read_table(spark, data_dir, source), f"{folder}/tables/{name}")
     return _publish(spark, folder, {n: f"{folder}/tables/{n}" for n in (*mart.MART_TABLES, *MORE_RAW.values())})
 
 
@@ -55,20 +55,25 @@ def refresh_facilities(previous: DataFrame, stints: DataFrame, touched: DataFram
     return sort_state_code(kept.unionByName(fresh), "detention_facility_state", m.CODE, ["detention_facility_name"])
 
 
+def changed_stints(stints: DataFrame, changes: DataFrame) -> DataFrame:
+    """Rows of stints that the change feed names."""
+    return split_by_keys(stints, changes, m.STINT)[0].join(changes.select(m.STINT).distinct(), m.STINT, "left_semi")
+
+
 def refresh_mart(spark: SparkSession, previous: str, changes: DataFrame, folder: str, policy: Policy = DEFAULT_POLICY) -> dict[str, str]:
     """Write the next version of the mart: the change feed applied to the stints, and what depends on them."""
     old = open_version(spark, previous)
     read = lambda name: spark.read.parquet(old[name])
     stints = read("raw_detention_stints")
     new = {n: f"{folder}/tables/{n}" for n in ("raw_detention_stints", "fact_stints", "dim_detention_facilities", "dim_hold_rooms")}
-    current = tables.sink_overwrite(ch.apply_stint_changes(stints, changes), new["raw_detention_stints"])
-    replaced = stints.join(changes.select(m.STINT).distinct(), m.STINT, "left_semi").select(m.CODE)
-    touched = tables.sink_overwrite(replaced.unionByName(changes.select(m.CODE)).distinct(), f"{folder}/touched_codes")
+    current = mart.write_table(ch.apply_stint_changes(stints, changes), new["raw_detention_stints"])
+    replaced = changed_stints(stints, changes).select(m.CODE)
+    touched = mart.write_table(replaced.unionByName(changes.select(m.CODE)).distinct(), f"{folder}/touched_codes")
     mart.in_parallel([
-        lambda: tables.sink_overwrite(mart.fact_stints(current), new["fact_stints"]),
-        lambda: tables.sink_overwrite(refresh_facilities(
+        lambda: mart.write_table(mart.fact_stints(current), new["fact_stints"]),
+        lambda: mart.write_table(refresh_facilities(
             read("dim_detention_facilities"), current, touched, read("raw_facility_population"), policy), new["dim_detention_facilities"]),
-        lambda: tables.sink_overwrite(ch.refresh_dim_hold_rooms(
+        lambda: mart.write_table(ch.refresh_dim_hold_rooms(
             read("dim_hold_rooms"), current, touched.where(F.col(m.CODE).isNotNull()), read("ref_holdroom_research"),
             read("ref_holdroom_office_xwalk"), read("dim_ice_offices"), policy), new["dim_hold_rooms"]),
     ])
@@ -101,22 +106,31 @@ def differ(before: DataFrame, after: DataFrame) -> bool:
     return not pairs.where(~F.forall(F.zip_with("_before", "_after", alike), lambda ok: ok)).isEmpty()
 
 
+def checksum(table: DataFrame) -> int | None:
+    """A number that is equal for equal rows in whatever order; doubles are left out, as their last digits may differ.
+
+    Different numbers prove that two tables differ. Equal ones prove nothing.
+    """
+    return table.agg(F.bit_xor(F.xxhash64(*[f.name for f in table.schema if not isinstance(f.dataType, T.DoubleType)]))).first()[0]
+
+
 def audit_refresh(spark: SparkSession, before: dict[str, str], after: dict[str, str], changes: DataFrame) -> DataFrame:
     """Rows of every table before and after a refresh, and whether they differ.
 
-    A shared table cannot differ. Of the stints only those of the change feed
-    are compared, since all others were carried over.
+    A shared table cannot differ. One whose number of rows or checksum changed
+    surely does, so rows are brought together only where both are the same. Of
+    the stints only those of the change feed are then compared, since all
+    others were carried over.
     """
-    ids = changes.select(m.STINT).distinct()
-
     def audit(name: str) -> tuple[str, int, int, bool]:
         old = spark.read.parquet(before[name])
         rows = old.count()
         if before[name] == after[name]:
             return name, rows, rows, False
         new = spark.read.parquet(after[name])
-        part = lambda df: df.select(*new.columns).join(ids, m.STINT, "left_semi") if m.STINT in new.columns else df.select(*new.columns)
-        return name, rows, new.count(), differ(part(old), part(new))
+        old, now = old.select(*new.columns), new.count()
+        part = lambda df: changed_stints(df, changes) if m.STINT in new.columns else df
+        return name, rows, now, rows != now or checksum(old) != checksum(new) or differ(part(old), part(new))
 
     found = mart.in_parallel([lambda name=name: audit(name) for name in after])
     return spark.createDataFrame(found, "table_name string, rows_before long, rows_after long, changed boolean")

@@ -99,6 +99,17 @@ def test_scan_csv_keeps_spaces_newlines_and_zeros(spark, tmp_path):
     assert rows["CHOLD"]["address"] == "9 Elm Rd "
 
 
+def test_rows_split_by_keys(spark):
+    rows = spark.range(20_000).selectExpr("CAST(nullif(id, 7) AS string) AS k", "id AS v", "array(id) AS x")
+    keys = spark.range(0, 40_000, 20).selectExpr("CAST(id AS string) AS k").unionByName(spark.createDataFrame([(None,), ("0",)], "k string"))
+    likely, others = rel.split_by_keys(rows, keys, "k")
+    assert likely.columns == others.columns == rows.columns
+    first, second = ({r.v for r in part.collect()} for part in (likely, others))
+    assert len(first) + len(second) == 20_000 == len(first | second)
+    assert first >= set(range(0, 20_000, 20)) and len(first) < 4000
+    assert [part.count() for part in rel.split_by_keys(rows, keys.limit(0), "k")] == [0, 20_000]
+
+
 def test_relational_helpers(spark):
     df = spark.createDataFrame([("a", 2, "x"), ("a", 1, "y"), (None, 5, "z"), (None, 3, "w"), ("b", 1, "v")],
                                "k string, o int, v string")

@@ -31,6 +31,21 @@ def test_refresh_equals_rebuild(spark, odd, tmp_path):
     assert not any(r.changed for r in refresh.audit_refresh(spark, second, third, feed).collect())
 
 
+def test_rows_are_compared_only_where_sums_agree(spark, tmp_path, monkeypatch):
+    table = lambda name, rows: spark.createDataFrame(rows, "stint_id string, state string, amount double").write.parquet(f"{tmp_path}/{name}") or f"{tmp_path}/{name}"
+    rows = [("a", "TX", 1.0), ("b", None, 2.0), ("b", None, 2.0)]
+    before = table("before", rows)
+    after = {"fewer": table("fewer", rows[:2]), "other": table("other", [("a", "CA", 1.0), *rows[1:]]),
+             "same": table("same", rows[::-1]), "amount": table("amount", [("a", "TX", 1.5), *rows[1:]]), "shared": before}
+    compared, differ = [], refresh.differ
+    monkeypatch.setattr(refresh, "differ", lambda a, b: compared.append(1) or differ(a, b))
+    feed = spark.createDataFrame([("a",), ("b",)], "stint_id string")
+    report = refresh.audit_refresh(spark, dict.fromkeys(after, before), after, feed).collect()
+    assert {r.table_name: (r.rows_before, r.rows_after, r.changed) for r in report} == {
+        "fewer": (3, 2, True), "other": (3, 3, True), "same": (3, 3, False), "amount": (3, 3, True), "shared": (3, 3, False)}
+    assert len(compared) == 2  # "same" and "amount"
+
+
 @pytest.mark.parametrize("after,expected", [
     ([("a", 1.0 + 1e-12), ("a", 1.0), (None, None)], False), ([("a", 1.0), (None, None)], True),
     ([("a", 1.0), ("a", 1.001), (None, None)], True), ([("a", 1.0), ("a", None), (None, None)], True)])

@@ -1,16 +1,17 @@
 """Approximate nearest neighbours by a graph that improves itself.
 
-Every vector starts with neighbours from a small random neighbourhood. Then, as
-neighbours of neighbours are likely neighbours, each round compares the members
-of every vector's list with each other and keeps the best, until hardly a link
-changes. A query walks the finished graph towards ever nearer vectors.
+In each round the vectors meet in groups, and every vector keeps the nearest it
+has met. Groups gather around the middles of neighbourhoods drawn from the graph
+so far, other ones each time. Rounds end when hardly a link changes. A query then
+walks the finished graph, as neighbours of neighbours are likely neighbours.
 
 Vectors are compared by inner product. For the graph they get one more
 coordinate that makes them equally long, so that a large inner product and a
 small distance are the same thing.
 
-Work is dealt out in parts: groups of a bounded number of vectors. A part
-fetches each vector that its lists name once, however many lists name it.
+Groups have a bounded size, and a vector joins one group a round, however many
+there are. On the walk, queries go to the vectors they visit, not the other way
+round, as there are fewer of them.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from stintmart.sources import tables
 _LINKS = "part long, nodes array<long>, others array<long>, scores array<float>"
 _POOL = "part long, node long, others array<long>, scores array<float>, open array<boolean>, x binary"
 _POOL_NAMES = [c.split()[0] for c in _POOL.split(", ")]
-_PART, _LEAF = 8192, 128
+_PART = 8192
 
 
 class Lists:
@@ -68,26 +69,13 @@ def _as_rows(node: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, list[pa
     return node[first], [pa.ListArray.from_arrays(offsets, pa.array(v)) for v in values]
 
 
-def _leaves(x: np.ndarray, draw: np.random.Generator) -> Iterator[np.ndarray]:
-    """Row numbers of ``x`` in groups of near vectors: halved again and again across the line between two of them."""
-    open_ = [np.arange(len(x))]
-    while open_:
-        rows = open_.pop()
-        if len(rows) <= _LEAF:
-            yield rows
-            continue
-        a, b = draw.choice(rows, 2, replace=False)
-        order = np.argsort(x[rows] @ (x[a] - x[b]), kind="stable")
-        open_ += [rows[order[:len(rows) // 2]], rows[order[len(rows) // 2:]]]
-
-
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors stored as packed 32-bit numbers."""
     rows = column.to_pylist()
     return np.frombuffer(b"".join(rows), np.float32).reshape(len(rows), -1)
 
 
-def prepare(rows: DataFrame, tries: int = 3) -> DataFrame:
+def prepare(rows: DataFrame) -> DataFrame:
     """Number the usable rows of ``rows(vec_id, embedding)`` and write them with their equally long, packed vectors."""
     square = F.aggregate("embedding", F.lit(0.0), lambda s, v: s + v.cast("double") * v.cast("double"))
     rows = vectors.usable(rows.select("vec_id", "embedding")).where(F.exists("embedding", lambda v: v != 0))
@@ -97,38 +85,71 @@ def prepare(rows: DataFrame, tries: int = 3) -> DataFrame:
         for batch in batches:
             x = vectors.matrix(batch.column(2)) / longest
             x = np.c_[x, np.sqrt(np.clip(1 - (x * x).sum(1), 0, None))].astype(np.float32) if len(x) else np.empty((0, 1), np.float32)
-            lines = x @ np.random.default_rng(11).standard_normal((x.shape[1], tries)).astype(np.float32)
             yield pa.RecordBatch.from_arrays([
-                *batch.columns, pa.array([v.tobytes() for v in x], pa.binary()), pa.array(x[:, -1]), pa.array(list(lines), pa.list_(pa.float32()))],
-                names=[*batch.schema.names, "x", "added", "lines"])
+                *batch.columns, pa.array([v.tobytes() for v in x], pa.binary()), pa.array(x[:, -1])], names=[*batch.schema.names, "x", "added"])
 
     numbered = rows.select(F.monotonically_increasing_id().alias("node"), "vec_id", "embedding")
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in numbered.schema)
-    return texts.stage(numbered.mapInArrow(run, f"{kinds}, x binary, added float, lines array<float>"), "vectors")
+    return texts.stage(numbered.mapInArrow(run, f"{kinds}, x binary, added float"), "vectors")
 
 
 def _part(node: str | Column, parts: int) -> Column:
     return F.pmod(F.xxhash64(node), F.lit(parts))
 
 
-def _first_links(points: DataFrame, line: int, parts: int, most: int) -> DataFrame:
-    """Links within small groups of vectors that lie near each other along a random line."""
+def _centres(graph: DataFrame, count: int, turn: int, near: int = 16) -> np.ndarray:
+    """The middles of ``count`` neighbourhoods of the graph, drawn anew each ``turn``; at first, of single vectors."""
+    drawn = graph.orderBy(F.xxhash64("node", F.lit(turn)), "node").limit(count)
+    others = F.array().cast("array<long>")
+    if "others" in graph.columns:
+        others = F.slice(F.coalesce("others", others), 1, near)
+    members = drawn.select(F.col("node").alias("centre"), F.explode(F.concat(F.array("node"), others)).alias("node"))
+    rows = graph.select("node", "x").join(F.broadcast(members), "node").orderBy("centre", "node").select("centre", "x").collect()
+    x = np.frombuffer(b"".join(bytes(r.x) for r in rows), np.float32).reshape(len(rows), -1)
+    first = np.flatnonzero(np.r_[True, np.diff([r.centre for r in rows]) != 0])
+    middles = np.add.reduceat(x, first)
+    return middles / np.maximum(np.linalg.norm(middles, axis=1), 1e-9)[:, None]
+
+
+def _dealt(rows: DataFrame, centres: np.ndarray, turn: int) -> DataFrame:
+    """``rows(node, x, ...)`` with the ``cell`` and ``share`` that name each vector's group: the nearest centre's.
+
+    Where more than two parts' worth gather around a centre, they are dealt out to several groups by chance.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches), schema=pa.schema([("node", pa.int64()), ("x", pa.binary()), ("part", pa.int64())]))
-        if not len(table):
-            return
-        x, draw, found = _matrix(table.column("x")), np.random.default_rng(line), []
-        for rows in _leaves(x, draw):
-            score = x[rows] @ x[rows].T
-            np.fill_diagonal(score, -np.inf)
-            k = min(most, len(rows) - 1)
-            near = np.argpartition(-score, k - 1, axis=1)[:, :k] if k else np.empty((len(rows), 0), int)
-            found.append((np.repeat(rows, k), rows[near].ravel(), np.take_along_axis(score, near, 1).ravel()))
-        yield _by_part(table.column("node").to_numpy(), table.column("part").to_numpy(), *map(np.concatenate, zip(*found)))
-
-    dealt = points.repartitionByRange(parts, F.col("lines")[line], "node")
-    return dealt.select("node", "x", _part("node", parts).alias("part")).mapInArrow(run, _LINKS)
+        for batch in batches:
+            cell = (_matrix(batch.column("x")) @ centres.T).argmax(1) if batch.num_rows else np.empty(0)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell.astype(np.int32))], names=[*batch.schema.names, "cell"])
+
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
+    placed = rows.mapInArrow(run, f"{kinds}, cell int")
+    sizes = {r.cell: r["count"] for r in placed.groupBy("cell").count().collect()}
+    shares = F.array(*[F.lit(-(-sizes.get(c, 0) // (2 * _PART)) or 1) for c in range(len(centres))])
+    return placed.withColumn("share", F.pmod(F.xxhash64("node", F.lit(turn)), F.get(shares, F.col("cell"))).cast("int"))
+
+
+def _met(graph: DataFrame, parts: int, degree: int, turn: int) -> DataFrame:
+    """New links from comparing all vectors of each group; only those nearer than a vector's last neighbour."""
+
+    def run(table: pa.Table) -> pa.Table:
+        x, worst, found = _matrix(table.column("x")), table.column("worst").to_numpy(), []
+        k = min(degree, len(x) - 1)
+        for start in range(0, len(x), 512):
+            score = x[start:start + 512] @ x.T
+            score[np.arange(len(score)), np.arange(start, start + len(score))] = -np.inf
+            near = np.argpartition(score, -k, axis=1)[:, -k:] if k else np.empty((len(score), 0), int)
+            value = np.take_along_axis(score, near, 1)
+            a, b = np.nonzero(value > worst[start:start + 512, None])
+            found.append((a + start, near[a, b], value[a, b]))
+        links = map(np.concatenate, zip(*found))
+        return pa.Table.from_batches([_by_part(table.column("node").to_numpy(), table.column("part").to_numpy(), *links)])
+
+    worst = F.lit(-np.inf)
+    if "others" in graph.columns:
+        worst = F.coalesce(F.when(F.size("others") >= degree, F.try_element_at("scores", F.lit(-1))), worst)
+    rows = graph.select("node", "x", worst.cast("float").alias("worst"), _part("node", parts).alias("part"))
+    return _dealt(rows, _centres(graph, parts, turn), turn).groupBy("cell", "share").applyInArrow(run, _LINKS)
 
 
 def _by_part(ids: np.ndarray, part: np.ndarray, node: np.ndarray, other: np.ndarray, score: np.ndarray) -> pa.RecordBatch:
@@ -156,106 +177,23 @@ def _merged(points: DataFrame, links: DataFrame, parts: int, degree: int) -> Dat
         run, "node long, x binary, others array<long>, scores array<float>, fresh array<boolean>"), "graph")
 
 
-def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """A number per pair that looks random but is the same each time."""
-    with np.errstate(over="ignore"):
-        x = (a.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) ^ (b.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))
-        return (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-
-
-def _sampled(node: np.ndarray, other: np.ndarray, fresh: np.ndarray, most: int) -> tuple[np.ndarray, ...]:
-    order = np.lexsort((_mixed(node, other), node))
-    node = node[order]
-    kept = np.arange(len(node)) - np.searchsorted(node, node) < most
-    return node[kept], other[order[kept]], fresh[order[kept]]
-
-
-def _pointing_back(graph: DataFrame, most: int) -> DataFrame:
-    """(node, others, fresh): who names a node; where very many do, a random choice, made before anything is shuffled."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            entries = Lists(batch, "others", "fresh")
-            node, other, fresh = _sampled(entries.values[0], batch.column("node").to_numpy()[entries.row], entries.values[1], most)
-            ids, lists = _as_rows(node, other, fresh)
-            yield pa.RecordBatch.from_arrays([pa.array(ids), *lists], names=["node", "others", "fresh"])
-
-    return graph.select("node", "others", "fresh").mapInArrow(run, "node long, others array<long>, fresh array<boolean>")
-
-
-def _fetched(lists: DataFrame, graph: DataFrame, degree: int) -> DataFrame:
-    """(of, node, x, worst): each vector that a part's lists name, once, with the score a new neighbour must beat."""
-    worst = F.when(F.size("others") >= degree, F.try_element_at("scores", F.lit(-1))).otherwise(-np.inf)
-    return lists.select("part", F.explode("others").alias("node")).distinct().join(
-        graph.select("node", "x", F.coalesce(worst, F.lit(-np.inf)).cast("float").alias("worst")), "node").select(
-        F.col("part").alias("of"), "node", "x", "worst")
-
-
-def _compared(graph: DataFrame, parts: int, degree: int, each: int = 6) -> DataFrame:
-    """New links from comparing the members of every node's list, both its neighbours and those it is a neighbour of.
-
-    A pair counts if one of the two links is new. Each member gets its
-    ``each`` best partners from a list, and only those nearer than its last neighbour.
-    """
-    forward = graph.select("node", "others", "fresh", F.lit(True).alias("forward"))
-    lists = forward.unionByName(_pointing_back(graph, degree).withColumn("forward", F.lit(False))).withColumn("part", _part("node", parts))
-
-    def run(left: pa.Table, right: pa.Table) -> pa.Table:
-        right = right.sort_by("node")
-        ids, worst = right.column("node").to_numpy(), right.column("worst").to_numpy()
-        x = _matrix(right.column("x")) if len(ids) else np.empty((0, 1), np.float32)
-        entries = Lists(left, "others", "fresh")
-        node, forward = left.column("node").to_numpy()[entries.row], left.column("forward").to_numpy()[entries.row]
-        back = _sampled(node[~forward], entries.values[0][~forward], entries.values[1][~forward], degree)
-        node, other, fresh = (np.r_[a[forward], b] for a, b in zip((node, *entries.values), back))
-        order = np.lexsort((~fresh, other, node))
-        node, other, fresh = node[order], other[order], fresh[order]
-        at = np.searchsorted(ids, other)
-        good = np.r_[True, (node[1:] != node[:-1]) | (other[1:] != other[:-1])][:len(node)] & (at < len(ids))
-        good[good] = ids[at[good]] == other[good]
-        node, at, fresh = node[good], at[good], fresh[good]
-        row = np.cumsum(np.r_[0, node[1:] != node[:-1]])[:len(node)]
-        place = np.arange(len(node)) - np.searchsorted(node, node)
-        members = np.full((row[-1] + 1 if len(row) else 0, 2 * degree), -1)
-        is_new = np.zeros(members.shape, bool)
-        members[row, place], is_new[row, place] = at, fresh
-        found = [(np.empty(0, int), np.empty(0, int), np.empty(0, np.float32))]
-        for start in range(0, len(members), 128):
-            m, new = members[start:start + 128], is_new[start:start + 128]
-            score = np.matmul(x[m], x[m].transpose(0, 2, 1))
-            score[~(new[:, :, None] | new[:, None, :])] = -np.inf
-            score[np.broadcast_to((m < 0)[:, None, :], score.shape)] = -np.inf
-            score[:, np.arange(2 * degree), np.arange(2 * degree)] = -np.inf
-            k = min(each, 2 * degree)
-            near = np.argpartition(score, -k, axis=2)[:, :, -k:]
-            value = np.take_along_axis(score, near, 2)
-            limit = np.where(m < 0, np.inf, worst[m])
-            a, b, c = np.nonzero(value > limit[:, :, None])
-            found.append((m[a, b], m[a, near[a, b, c]], value[a, b, c]))
-        a, b, value = map(np.concatenate, zip(*found))
-        best = _best(a, b, value, np.ones(len(a), bool), max(1, degree // 2))
-        return pa.Table.from_batches([_by_part(ids, right.column("home").to_numpy(), *best[:3])])
-
-    fetched = _fetched(lists, graph, degree).withColumn("home", _part("node", parts))
-    return lists.groupBy("part").cogroup(fetched.groupBy("of")).applyInArrow(run, _LINKS)
-
-
-def neighbour_graph(points: DataFrame, degree: int = 48, settled: float = 0.01, tries: int = 3) -> DataFrame:
+def neighbour_graph(points: DataFrame, degree: int = 48, settled: float = 0.05) -> DataFrame:
     """(node, x, others, scores, fresh) from ``prepare``'s rows: about ``degree`` nearest neighbours of each, nearest first.
 
     Rounds end when less than a share ``settled`` of the links is new.
     """
     count = points.count()
-    parts = max(1, -(-count // _PART))
-    links = _first_links(points, 0, parts, degree)
-    for line in range(1, tries):
-        links = links.unionByName(_first_links(points, line, parts, degree // 2))
-    graph = _merged(points, links, parts, degree)
+    if not count:
+        kinds = {"others": "long", "scores": "float", "fresh": "boolean"}
+        return points.select("node", "x", *[F.array().cast(f"array<{kind}>").alias(name) for name, kind in kinds.items()])
+    parts = -(-count // _PART)
+    graph, turn = points, 0
     while True:
+        graph = _merged(graph, _met(graph, parts, degree, turn), parts, degree)
         total, new = graph.agg(F.sum(F.size("others")), F.sum(F.size(F.filter("fresh", lambda f: f)))).first()
-        if not total or new <= settled * total:
+        if parts == 1 or not total or new <= settled * total:
             return graph
-        graph = _merged(graph, _compared(graph, parts, degree), parts, degree)
+        turn += 1
 
 
 def _starts(rows: DataFrame, points: DataFrame, count: int, width: int) -> DataFrame:
@@ -270,11 +208,54 @@ def _starts(rows: DataFrame, points: DataFrame, count: int, width: int) -> DataF
             best = ids[np.argsort(-score, axis=1)[:, :width]]
             others = [np.union1d(np.array((own or [])[:width], np.int64), more) for own, more in zip(batch.column("others").to_pylist(), best)]
             yield pa.RecordBatch.from_arrays([
-                batch.column("part"), batch.column("node"), pa.array([o.astype(np.int64) for o in others], pa.list_(pa.int64())),
-                pa.array([np.full(len(o), -np.inf, np.float32) for o in others], pa.list_(pa.float32())),
-                pa.array([np.ones(len(o), bool) for o in others], pa.list_(pa.bool_())), batch.column("x")], names=_POOL_NAMES)
+                batch.column("part"), batch.column("node"), pa.array([o.astype(np.int64) for o in others], pa.list_(pa.int64())), batch.column("x")],
+                names=["part", "node", "others", "x"])
+
+    return rows.select("part", "node", "others", "x").mapInArrow(run, "part long, node long, others array<long>, x binary")
+
+
+def _visits(pool: DataFrame, lists: DataFrame, shelves: int) -> DataFrame:
+    """(shelf, part, node, x, others): the vectors of each shelf that a query's ``lists`` name and its ``pool`` row does not."""
+
+    def run(table: pa.Table) -> pa.Table:
+        own = table.filter(table.column("x").is_valid()).sort_by("node")
+        queries, known, new = own.column("node").to_numpy(), Lists(own, "others"), table.filter(table.column("x").is_null())
+        named = Lists(new, "others")
+        query = np.r_[known.row, np.searchsorted(queries, new.column("node").to_numpy()[named.row])]
+        other, is_new = np.r_[known.values[0], named.values[0]], np.arange(len(query)) >= len(known.row)
+        order = np.lexsort((is_new, other, query))
+        query, other, is_new = query[order], other[order], is_new[order]
+        kept = np.r_[True, (query[1:] != query[:-1]) | (other[1:] != other[:-1])][:len(query)] & is_new & (other != queries[query])
+        query, other = query[kept], other[kept]
+        order = np.argsort(query * shelves + other % shelves, kind="stable")
+        place, (others,) = _as_rows((query * shelves + other % shelves)[order], other[order])
+        own = own.take(pa.array(place // shelves))
+        return pa.table([pa.array(place % shelves), own.column("part"), own.column("node"), own.column("x"), others],
+                        names=["shelf", "part", "node", "x", "others"])
+
+    return pool.select("part", "node", "x", "others").unionByName(lists, allowMissingColumns=True).groupBy("part").applyInArrow(
+        run, "shelf long, part long, node long, x binary, others array<long>")
+
+
+def _scored(visits: DataFrame, graph: DataFrame, shelves: int, width: int) -> DataFrame:
+    """(part, node, others, scores): the ``width`` nearest vectors of each visit."""
 
-    return rows.select("part", "node", "others", "x").mapInArrow(run, _POOL)
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        right = right.sort_by("node")
+        entries, ids = Lists(left, "others"), right.column("node").to_numpy()
+        row, other, at = entries.row, entries.values[0], np.searchsorted(ids, entries.values[0])
+        score = np.empty(len(row), np.float32)
+        if len(row):
+            q, x = _matrix(left.column("x"))[:, :-1], _matrix(right.column("x"))[:, :-1]
+            for a in range(0, len(row), 1 << 16):
+                score[a:a + (1 << 16)] = np.einsum("ij,ij->i", q[row[a:a + (1 << 16)]], x[at[a:a + (1 << 16)]])
+        row, other, score, _ = _best(row, other, score, np.ones(len(row), bool), width)
+        rows, lists = _as_rows(row, other, score)
+        left = left.take(pa.array(rows))
+        return pa.table([left.column("part"), left.column("node"), *lists], names=["part", "node", "others", "scores"])
+
+    return visits.groupBy("shelf").cogroup(graph.select(F.pmod("node", F.lit(shelves)).alias("shelf"), "node", "x").groupBy("shelf")).applyInArrow(
+        run, "part long, node long, others array<long>, scores array<float>")
 
 
 def _walk(graph: DataFrame, points: DataFrame, queries: DataFrame, width: int, starts: int = 1000) -> DataFrame:
@@ -282,52 +263,32 @@ def _walk(graph: DataFrame, points: DataFrame, queries: DataFrame, width: int, s
 
     Each step visits the neighbours of all nodes on a query's list that have
     not been followed yet; the walk ends when a step finds nothing nearer.
+    Vectors stand on shelves; a query goes once to each shelf where it visits any.
     """
-    parts = max(1, -(-queries.count() // 256))
+    parts, shelves = max(1, -(-queries.count() // 256)), max(8, -(-points.count() // (4 * _PART)))
     own = graph.join(queries, "node", "left_semi").withColumn("part", _part("node", parts))
-    pool = _starts(own, points, starts, width // 2)
 
-    def run(left: pa.Table, right: pa.Table) -> pa.Table:
-        own = left.filter(left.column("x").is_valid())
-        query_order = np.argsort(own.column("node").to_numpy())
-        own = own.take(pa.array(query_order))
-        queries, q = own.column("node").to_numpy(), _matrix(own.column("x"))[:, :-1] if len(own) else None
-        order = np.argsort(right.column("node").to_numpy())
-        ids = right.column("node").to_numpy()[order]
-        x = _matrix(right.column("x"))[order][:, :-1] if len(ids) else np.empty((0, q.shape[1]), np.float32)
-        known = Lists(own, "others", "scores")
-        seen = Lists(left.filter(left.column("x").is_null()), "others")
-        visited = left.filter(left.column("x").is_null()).column("node").to_numpy()[seen.row]
-        # Nodes on the list keep their place; their scores are worked out again with the others, where they are at hand.
-        query = np.r_[known.row, np.searchsorted(queries, visited)]
-        other = np.r_[known.values[0], seen.values[0]]
-        old = np.r_[np.ones(len(known.row), bool), np.zeros(len(visited), bool)]
-        order = np.lexsort((~old, other, query))
-        query, other, old = query[order], other[order], old[order]
-        score = np.r_[known.values[1], np.full(len(visited), -np.inf, np.float32)][order]
-        first = np.r_[True, (query[1:] != query[:-1]) | (other[1:] != other[:-1])][:len(query)] & (other != queries[query])
-        query, other, old, score = query[first], other[first], old[first], score[first]
-        at = np.minimum(np.searchsorted(ids, other), max(0, len(ids) - 1))
-        there = ids[at] == other if len(ids) else np.zeros(len(other), bool)
-        for a in range(0, len(query), 1 << 16):
-            part = np.flatnonzero(there[a:a + (1 << 16)]) + a
-            score[part] = np.einsum("ij,ij->i", q[query[part]], x[at[part]])
-        query, other, score, open_ = _best(query, other, score, ~old, width)
-        rows, lists = _as_rows(query, other, score, open_)
+    def run(table: pa.Table) -> pa.Table:
+        own, new = table.filter(table.column("x").is_valid()).sort_by("node"), table.filter(table.column("x").is_null())
+        queries, known, found = own.column("node").to_numpy(), Lists(own, "others", "scores"), Lists(new, "others", "scores")
+        query = np.r_[known.row, np.searchsorted(queries, new.column("node").to_numpy()[found.row])]
+        best = _best(query, *map(np.concatenate, zip(known.values, found.values)), np.arange(len(query)) >= len(known.row), width)
+        rows, lists = _as_rows(*best)
         own = own.take(pa.array(rows))
         return pa.table([own.column("part"), own.column("node"), *lists, own.column("x")], names=_POOL_NAMES)
 
+    begun = texts.stage(_starts(own, points, starts, width // 2), "starts")
+    none = {"others": F.array().cast("array<long>"), "scores": F.array().cast("array<float>")}
+    pool, lists = begun.withColumns(none), begun.drop("x")
     while True:
-        pool = texts.stage(pool, "walk")
-        # A query's list travels with what its open nodes lead to: the nodes themselves first, to be scored.
+        found = _scored(_visits(pool, lists, shelves), graph, shelves, width)
+        pool = texts.stage(pool.select("part", "node", "x", "others", "scores").unionByName(found, allowMissingColumns=True).groupBy(
+            "part").applyInArrow(run, _POOL), "walk")
         ahead = pool.select("part", F.col("node").alias("query"), F.explode(F.filter(
             F.arrays_zip("others", "open"), lambda s: s["open"])).alias("s")).select("part", "query", F.col("s.others").alias("node"))
         if ahead.isEmpty():
             return pool.select("node", "others")
-        lists = ahead.join(graph.select("node", "others"), "node").select(
-            "part", F.col("query").alias("node"), F.concat(F.coalesce("others", F.array().cast("array<long>")), F.array("node")).alias("others"))
-        left = pool.unionByName(lists, allowMissingColumns=True)
-        pool = left.groupBy("part").cogroup(_fetched(lists, graph, width).groupBy("of")).applyInArrow(run, _POOL)
+        lists = ahead.join(graph.select("node", "others"), "node").select("part", F.col("query").alias("node"), "others")
 
 
 def nearest(rows: DataFrame, is_query: Column, count: int = 20, degree: int = 48) -> DataFrame:

@@ -42,6 +42,23 @@ def test_recall(spark, case):
     assert hits / (10 * len(found)) > 0.95
 
 
+@pytest.mark.parametrize("case", ["directions", "lengths", "copies"])
+def test_recall_over_many_groups(spark, case, monkeypatch):
+    monkeypatch.setattr(neighbours, "_PART", 200)
+    test_recall(spark, case)
+
+
+def test_a_vector_joins_one_group_a_round(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_PART", 50)
+    x = np.random.default_rng(3).standard_normal((1000, 8)).astype(np.float32)
+    x[::2] = x[0]  # half of all rows are one vector: more than a group may hold
+    points = neighbours.prepare(spark.createDataFrame([(i, v, "", 0) for i, v in enumerate(x.tolist())], SCHEMA)).select("node", "x")
+    for parts in (5, 20):
+        dealt = neighbours._dealt(points, neighbours._centres(points, parts, 0), 0).select("node", "cell", "share").collect()
+        sizes = np.unique([(r.cell, r.share) for r in dealt], axis=0, return_counts=True)[1]
+        assert len(dealt) == len({r.node for r in dealt}) == 1000 and len(sizes) >= 5 and max(sizes) <= 150
+
+
 def test_few_and_odd_rows(spark):
     bad = [None, [], [0.0, 0.0], [None, 1.0], [float("nan"), 1.0], [float("inf"), 1.0], [1.0]]
     good = [(5, [1.0, 0.0]), (6, [0.5, 0.5]), (7, [0.5, -0.5]), (10, [3.0, 1.0]), (8, [-1.0, 0.0])]

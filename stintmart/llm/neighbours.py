@@ -297,7 +297,7 @@ def nearest(rows: DataFrame, is_query: Column, count: int = 20, degree: int = 48
     Every row of ``rows(vec_id, embedding)`` is indexed; a query's own row is no
     candidate. Scores are those of the original vectors, in double precision;
     ties go to the smaller vec_id. The search is approximate: ``degree`` and
-    the length of a query's list, twice ``count`` or ``degree``, trade time for recall.
+    the length of a query's list, twice the larger of ``count`` and ``degree``, trade time for recall.
 
     Vectors that are NULL, empty, zero, of an unusual length or hold NULL or
     non-finite entries take no part. Rows that repeat are candidates of their
@@ -306,7 +306,7 @@ def nearest(rows: DataFrame, is_query: Column, count: int = 20, degree: int = 48
     points = prepare(rows)
     graph = neighbour_graph(points, max(degree, count))
     queries = points.where(is_query).select("node")
-    found = _walk(graph, points, queries, max(2 * count, degree)).select(F.col("node").alias("query"), F.explode("others").alias("node"))
+    found = _walk(graph, points, queries, 2 * max(count, degree)).select(F.col("node").alias("query"), F.explode("others").alias("node"))
     product = F.aggregate(F.zip_with("q", "embedding", lambda a, b: a.cast("double") * b.cast("double")), F.lit(0.0), lambda s, v: s + v)
     scored = found.join(points.select(F.col("node").alias("query"), F.col("vec_id").alias("query_id"), F.col("embedding").alias("q")), "query").join(
         points.select("node", "vec_id", "embedding"), "node").select("query", "query_id", "vec_id", product.alias("score"), "node")
